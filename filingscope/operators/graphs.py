@@ -44,14 +44,22 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Score vectors up to this many nodes (16 bytes a row) are broadcast to the
+# tasks holding the links; larger graphs join by shuffle.
+BROADCAST_NODE_LIMIT = 2_000_000
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
+             tolerance: float = 1e-10, max_rounds: int = 1000,
+             checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank over an undirected graph, iterated to its fixed point.
 
     ``nodes(node)`` and ``edges(a, b, w)`` with each undirected edge listed
     once.  Nodes without edges spread their score evenly over all nodes.
     Iterates until the L1 change of the scores is below ``tolerance``; it
-    raises rather than return an unconverged result.
+    raises rather than return an unconverged result.  Each round is cached and
+    every ``checkpoint_every`` rounds the scores are checkpointed, so lineage
+    (and recomputation after a lost executor) stays bounded.
     """
     n = nodes.count()
     if n == 0:
@@ -61,29 +69,46 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     out_weight = directed.groupBy("a").agg(F.sum("w").alias("__out"))
     links = _checkpoint(directed.join(out_weight, "a")
                         .select("a", "b", (F.col("w") / F.col("__out")).alias("p")))
-    ranks = _checkpoint(
+    static = _checkpoint(
         nodes.join(out_weight.select(F.col("a").alias("node"), F.lit(False).alias("__d")),
                    "node", "left")
-        .select("node", F.col("__d").isNull().alias("dangling"),
-                F.lit(1.0 / n).alias("score")))
-    dangling = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        contrib = (links.join(ranks.select(F.col("node").alias("a"), "score"), "a")
+        .select("node", F.col("__d").isNull().alias("dangling")))
+    small = n <= BROADCAST_NODE_LIMIT
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    ranks = static.select("node", F.lit(1.0 / n).alias("score")).cache()
+    dangling = static.where("dangling").count() / n
+    cached = [ranks]
+    for round_no in range(1, max_rounds + 1):
+        # Each round refers to the previous scores once, so the plan grows
+        # linearly between checkpoints.
+        contrib = (links.join(side(ranks.select(F.col("node").alias("a"), "score")), "a")
                    .groupBy("b").agg(F.sum(F.col("p") * F.col("score")).alias("__in")))
-        new = (ranks.join(contrib, F.col("node") == F.col("b"), "left")
-               .select("node", "dangling",
+        new = (static.join(side(contrib), F.col("node") == F.col("b"), "left")
+               .select("node",
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.coalesce("__in", F.lit(0.0)) + F.lit(dangling / n))
-                        ).alias("score"),
-                       F.col("score").alias("__old")))
-        new = _checkpoint(new)
-        delta, dangling = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("__old"))),
-            F.sum(F.when(F.col("dangling"), F.col("score")))).first()
+                        ).alias("score")))
+        if round_no % checkpoint_every == 0:
+            new = _checkpoint(new)
+        else:
+            new = new.cache()
+        delta, dangling = (new.join(side(ranks.select("node", F.col("score").alias("__old"))),
+                                    "node")
+                           .join(side(static), "node")
+                           .agg(F.sum(F.abs(F.col("score") - F.col("__old"))),
+                                F.sum(F.when(F.col("dangling"), F.col("score")))).first())
         dangling = dangling or 0.0
-        ranks = new.drop("__old")
+        if round_no % checkpoint_every == 0:
+            for old in cached:
+                old.unpersist()
+            cached = []
+        cached.append(new)
+        ranks = new
         if delta < tolerance:
-            return ranks.select("node", "score")
+            return ranks
     raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
 
