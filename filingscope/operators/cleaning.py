@@ -64,16 +64,19 @@ def keep_low_volume_requests(logs: DataFrame, clients: DataFrame,
     return logs.join(clients, _client_day_condition(logs, clients, per_day), "left_semi")
 
 
-def project_requests(logs: DataFrame) -> DataFrame:
-    """The seven ``processed_logs`` columns, adding the request timestamp."""
+def project_requests(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The seven ``processed_logs`` columns, adding the request timestamp.
+
+    Columns named in ``keep`` (such as ``line_id``) follow the seven.
+    """
     return logs.select(
         "ip_address", "access_date", "access_time",
         whole_time("access_date", "access_time").alias("whole_time"),
-        "cik", "accession", "extention").select(*PROCESSED_LOGS_COLUMNS)
+        "cik", "accession", "extention", *keep).select(*PROCESSED_LOGS_COLUMNS, *keep)
 
 
 def clean_logs(logs: DataFrame, request_limit: int = REQUEST_LIMIT,
-               per_day: bool = True) -> DataFrame:
+               per_day: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed log lines -> ``processed_logs``.  Repeated requests stay repeated.
 
     The per-client counts are built over every line, the row filters run
@@ -83,4 +86,4 @@ def clean_logs(logs: DataFrame, request_limit: int = REQUEST_LIMIT,
     clients = low_volume_clients(
         requests_per_client(logs, per_day, request_limit), request_limit)
     kept = drop_failed_requests(drop_crawlers(logs)).where(F.col("ip_address").isNotNull())
-    return project_requests(keep_low_volume_requests(kept, clients, per_day))
+    return project_requests(keep_low_volume_requests(kept, clients, per_day), keep)

@@ -20,7 +20,8 @@ def enrich_filings(filing: DataFrame, company: DataFrame) -> DataFrame:
     return filing.join(names, "cik", "inner").select(*FILING_COMPLETE_COLUMNS)
 
 
-def enrich_requests(processed_logs: DataFrame, filing_complete: DataFrame) -> DataFrame:
+def enrich_requests(processed_logs: DataFrame, filing_complete: DataFrame,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Inner join on (cik, accession); unmatched and NULL-keyed requests drop out.
 
     Both sides grow with the data, so no broadcast is forced: adaptive
@@ -28,4 +29,5 @@ def enrich_requests(processed_logs: DataFrame, filing_complete: DataFrame) -> Da
     otherwise splits the partitions of very popular filings (skew join).
     """
     fc = filing_complete.select("cik", "accession", "filing_date", "form", "name")
-    return processed_logs.join(fc, ["cik", "accession"], "inner").select(*BASE_TABLE_COLUMNS)
+    return processed_logs.join(fc, ["cik", "accession"], "inner").select(
+        *BASE_TABLE_COLUMNS, *keep)

@@ -51,6 +51,13 @@ def base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_requests(processed_logs(spark, tables_dir), filing_complete(spark, tables_dir))
 
 
+def base_table_with_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """base_table plus the ``line_id`` of the log line behind each row."""
+    keep = ("line_id",)
+    return enrich_requests(clean_logs(typed_log(spark, tables_dir), keep=keep),
+                           filing_complete(spark, tables_dir), keep=keep)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the same building blocks.
 
