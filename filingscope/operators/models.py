@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from filingscope.functions import is_clock_time
 
-ROWS = F.count(F.lit(1))
+def _rows():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 CLIENT_FEATURES = [
     "lines", "days", "max_day_lines", "lines_per_day", "error_share", "crawler_share",
@@ -35,11 +37,11 @@ def client_features(logs: DataFrame) -> DataFrame:
     over days and hours, error and flag shares, breadth of filings."""
     rows = logs.where(F.col("ip_address").isNotNull())
     hour = F.when(is_clock_time("access_time"), F.substring("access_time", 1, 2).cast("int"))
-    per_day = (rows.groupBy("ip_address", "access_date").agg(ROWS.alias("__n"))
+    per_day = (rows.groupBy("ip_address", "access_date").agg(_rows().alias("__n"))
                .groupBy("ip_address").agg(F.max("__n").alias("max_day_lines"),
                                           F.count(F.lit(1)).alias("days")))
     stats = rows.groupBy("ip_address").agg(
-        ROWS.cast("double").alias("lines"),
+        _rows().cast("double").alias("lines"),
         _share(F.col("code") >= 400).alias("error_share"),
         _share(F.col("crawler") == 1).alias("crawler_share"),
         _share(F.col("idx") == 1).alias("index_share"),
@@ -134,7 +136,7 @@ def company_daily_counts(base_table: DataFrame, first_day: str, last_day: str) -
     every day of it, zero days included."""
     rows = base_table.where(F.col("access_date").between(
         F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
-    counts = rows.groupBy("cik", "access_date").agg(ROWS.alias("requests"))
+    counts = rows.groupBy("cik", "access_date").agg(_rows().alias("requests"))
     grid = (rows.select("cik").distinct()
             .select("cik", F.explode(F.sequence(F.to_date(F.lit(first_day)),
                                                 F.to_date(F.lit(last_day)))).alias("access_date")))

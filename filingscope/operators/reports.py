@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS = F.count(F.lit(1))
+def _rows():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _ranked_top(counts: DataFrame, order: list, k: int) -> DataFrame:
@@ -22,7 +24,7 @@ def _ranked_top(counts: DataFrame, order: list, k: int) -> DataFrame:
 
 def top_companies(base_table: DataFrame, k: int = 10) -> DataFrame:
     """Companies with the most human requests; ties by cik ascending."""
-    counts = base_table.groupBy("cik").agg(ROWS.alias("requests"), F.first("name").alias("name"))
+    counts = base_table.groupBy("cik").agg(_rows().alias("requests"), F.first("name").alias("name"))
     return _ranked_top(counts, [F.desc("requests"), F.asc("cik")], k) \
         .select("rank", "cik", "name", "requests")
 
@@ -30,7 +32,7 @@ def top_companies(base_table: DataFrame, k: int = 10) -> DataFrame:
 def top_filings(base_table: DataFrame, k: int = 10) -> DataFrame:
     """Filings (cik, accession) with the most requests; ties by cik, accession."""
     counts = base_table.groupBy("cik", "accession").agg(
-        ROWS.alias("requests"), F.first("form").alias("form"),
+        _rows().alias("requests"), F.first("form").alias("form"),
         F.first("filing_date").alias("filing_date"), F.first("name").alias("name"))
     return _ranked_top(counts, [F.desc("requests"), F.asc("cik"), F.asc("accession")], k) \
         .select("rank", "cik", "accession", "form", "filing_date", "name", "requests")
@@ -39,7 +41,7 @@ def top_filings(base_table: DataFrame, k: int = 10) -> DataFrame:
 def top_forms(base_table: DataFrame, k: int = 10) -> DataFrame:
     """Form types by requests; a NULL form is its own group; ties by form, NULL last."""
     counts = base_table.groupBy("form").agg(
-        ROWS.alias("requests"),
+        _rows().alias("requests"),
         F.count_distinct("cik", "accession").alias("filings"))
     return _ranked_top(counts, [F.desc("requests"), F.asc_nulls_last("form")], k) \
         .select("rank", "form", "requests", "filings")
@@ -48,7 +50,7 @@ def top_forms(base_table: DataFrame, k: int = 10) -> DataFrame:
 def top_companies_per_day(base_table: DataFrame, k: int = 5) -> DataFrame:
     """Per access_date, the k companies with the most requests that day."""
     counts = base_table.groupBy("access_date", "cik").agg(
-        ROWS.alias("requests"), F.first("name").alias("name"))
+        _rows().alias("requests"), F.first("name").alias("name"))
     w = Window.partitionBy("access_date").orderBy(F.desc("requests"), F.asc("cik"))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
@@ -61,7 +63,7 @@ def requests_per_industry(base_table: DataFrame, company: DataFrame,
     sic = company.select("cik", "sic")
     joined = base_table.select("cik", "ip_address").join(sic, "cik", "left")
     counts = joined.groupBy("sic").agg(
-        ROWS.alias("requests"), F.count_distinct("cik").alias("companies"),
+        _rows().alias("requests"), F.count_distinct("cik").alias("companies"),
         F.count_distinct("ip_address").alias("clients"))
     # The industry list is a fixed code table (a few dozen rows).
     desc = F.broadcast(industry.select("sic", "industry_desc"))
@@ -74,7 +76,7 @@ def requests_per_state(base_table: DataFrame, company: DataFrame) -> DataFrame:
     joined = base_table.select("cik", "ip_address").join(
         company.select("cik", "state_inc"), "cik", "left")
     return joined.groupBy("state_inc").agg(
-        ROWS.alias("requests"), F.count_distinct("cik").alias("companies"),
+        _rows().alias("requests"), F.count_distinct("cik").alias("companies"),
         F.count_distinct("ip_address").alias("clients"))
 
 
@@ -85,14 +87,14 @@ def unique_clients_per_company(base_table: DataFrame) -> DataFrame:
         F.first("name").alias("name"),
         F.count_distinct("ip_address").alias("clients"),
         F.count_distinct("ip_address", day_key).alias("client_days"),
-        ROWS.alias("requests"))
+        _rows().alias("requests"))
 
 
 def requests_per_hour(base_table: DataFrame) -> DataFrame:
     """Requests and clients per (access_date, hour of whole_time)."""
     return (base_table.withColumn("hour", F.hour("whole_time").cast("int"))
             .groupBy("access_date", "hour")
-            .agg(ROWS.alias("requests"), F.count_distinct("ip_address").alias("clients")))
+            .agg(_rows().alias("requests"), F.count_distinct("ip_address").alias("clients")))
 
 
 AGE_BANDS = [  # (band, lowest age in days, highest age in days)
@@ -113,14 +115,14 @@ def filing_age_at_request(base_table: DataFrame) -> DataFrame:
             cond = cond & (age <= high)
         band = band.when(cond, F.lit(name))
     return (base_table.withColumn("age_band", band).groupBy("age_band")
-            .agg(ROWS.alias("requests"),
+            .agg(_rows().alias("requests"),
                  F.count_distinct("cik", "accession").alias("filings")))
 
 
 def company_daily_rank(base_table: DataFrame) -> DataFrame:
     """Each company's rank per day by requests, with its rank the calendar day before."""
     counts = (base_table.where(F.col("access_date").isNotNull())
-              .groupBy("access_date", "cik").agg(ROWS.alias("requests")))
+              .groupBy("access_date", "cik").agg(_rows().alias("requests")))
     w = Window.partitionBy("access_date").orderBy(F.desc("requests"), F.asc("cik"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     prev = ranked.select(F.date_add("access_date", 1).alias("access_date"), "cik",
@@ -132,7 +134,7 @@ def company_daily_rank(base_table: DataFrame) -> DataFrame:
 def daily_kpis(base_table: DataFrame) -> DataFrame:
     """Requests, distinct clients, companies and filings per access_date."""
     return base_table.groupBy("access_date").agg(
-        ROWS.alias("requests"), F.count_distinct("ip_address").alias("clients"),
+        _rows().alias("requests"), F.count_distinct("ip_address").alias("clients"),
         F.count_distinct("cik").alias("companies"),
         F.count_distinct("cik", "accession").alias("filings"))
 
@@ -143,7 +145,7 @@ def form_mix_per_day(base_table: DataFrame) -> DataFrame:
     The day total is a window sum over the small (day, form) counts, not over
     the requests themselves.
     """
-    counts = base_table.groupBy("access_date", "form").agg(ROWS.alias("requests"))
+    counts = base_table.groupBy("access_date", "form").agg(_rows().alias("requests"))
     day_total = F.sum("requests").over(Window.partitionBy("access_date"))
     return counts.select("access_date", "form", "requests",
                          (F.col("requests") / day_total).alias("share"))
@@ -152,7 +154,7 @@ def form_mix_per_day(base_table: DataFrame) -> DataFrame:
 def popular_documents(base_table: DataFrame, k: int = 3) -> DataFrame:
     """Per company, the k most requested ``extention`` values (ties by text)."""
     counts = (base_table.where(F.col("extention").isNotNull())
-              .groupBy("cik", "extention").agg(ROWS.alias("requests")))
+              .groupBy("cik", "extention").agg(_rows().alias("requests")))
     w = Window.partitionBy("cik").orderBy(F.desc("requests"), F.asc("extention"))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select("cik", "rank", "extention", "requests"))
@@ -180,7 +182,7 @@ def company_rolling_requests(base_table: DataFrame, first_day: str, last_day: st
     """
     start, end = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
     rows = base_table.where(F.col("access_date").isNotNull())
-    daily = rows.groupBy("cik", "access_date").agg(ROWS.alias("n"))
+    daily = rows.groupBy("cik", "access_date").agg(_rows().alias("n"))
     spread = daily.select(
         "cik", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))).alias("__off"), "n",
         "access_date")
@@ -218,7 +220,7 @@ def days_to_first_request(filing_complete: DataFrame, base_table: DataFrame,
 def filing_counts_per_company(filing: DataFrame) -> DataFrame:
     """Kept filings per (cik, form, filing year)."""
     return (filing.withColumn("filing_year", F.year("filing_date").cast("int"))
-            .groupBy("cik", "form", "filing_year").agg(ROWS.alias("filings")))
+            .groupBy("cik", "form", "filing_year").agg(_rows().alias("filings")))
 
 
 def co_filer_accessions(filing: DataFrame) -> DataFrame:
@@ -228,6 +230,6 @@ def co_filer_accessions(filing: DataFrame) -> DataFrame:
     that can co-sign a filing, so collecting it per accession is safe.
     """
     return (filing.groupBy("accession")
-            .agg(ROWS.alias("__rows"), F.count_distinct("cik").alias("filers"),
+            .agg(_rows().alias("__rows"), F.count_distinct("cik").alias("filers"),
                  F.array_sort(F.collect_set("cik")).alias("ciks"))
             .where(F.col("__rows") >= 2).select("accession", "filers", "ciks"))

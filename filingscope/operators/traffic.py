@@ -14,7 +14,9 @@ from filingscope.functions import clean_text, is_clock_time, parse_date, parse_i
 from filingscope.operators.cleaning import REQUEST_LIMIT, STATUS_LIMIT, requests_per_client
 from filingscope.schemas import LOG_FIELDS, LOG_INT_FIELDS
 
-ROWS = F.count(F.lit(1))
+def _rows():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _with_client_day_lines(logs: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def high_volume_clients(logs: DataFrame, request_limit: int = REQUEST_LIMIT) ->
     valid_time = F.when(is_clock_time("access_time"), F.col("access_time"))
     stats = (logs.where(F.col("ip_address").isNotNull())
              .groupBy("ip_address", "access_date")
-             .agg(ROWS.alias("requests"),
+             .agg(_rows().alias("requests"),
                   F.count(F.when(F.col("crawler") == 1, 1)).alias("crawler_lines"),
                   F.count(F.when(F.col("code") >= STATUS_LIMIT, 1)).alias("error_lines"),
                   F.count_distinct("cik", "accession").alias("filings"),
@@ -62,7 +64,7 @@ def traffic_filter_summary(logs: DataFrame, request_limit: int = REQUEST_LIMIT)
             .otherwise(F.lit("kept")))
     lines = lines.withColumn("__rule", rule)
     return lines.groupBy("access_date").agg(
-        ROWS.alias("lines"),
+        _rows().alias("lines"),
         *[F.count(F.when(F.col("__rule") == r, 1)).alias(r) for r in (*RULES, "kept")])
 
 
@@ -79,7 +81,7 @@ def status_code_summary(logs: DataFrame) -> DataFrame:
     """Lines and distinct clients per (access_date, status class)."""
     return (logs.withColumn("status_class", status_class(F.col("code")))
             .groupBy("access_date", "status_class")
-            .agg(ROWS.alias("lines"), F.count_distinct("ip_address").alias("clients")))
+            .agg(_rows().alias("lines"), F.count_distinct("ip_address").alias("clients")))
 
 
 def unmatched_requests(processed_logs: DataFrame, filing_complete: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def unmatched_requests(processed_logs: DataFrame, filing_complete: DataFrame) ->
              .when(F.col("__known").isNull(), F.lit("unknown_accession"))
              .otherwise(F.lit("other_filer")))
     return (flagged.withColumn("cause", cause).groupBy("access_date", "cause")
-            .agg(ROWS.alias("requests"), F.count_distinct("ip_address").alias("clients")))
+            .agg(_rows().alias("requests"), F.count_distinct("ip_address").alias("clients")))
 
 
 def file_day(file_name) -> F.Column:
@@ -113,7 +115,7 @@ def late_lines(logs: DataFrame) -> DataFrame:
     late = F.col("access_date") < day
     return (logs.withColumn("file_day", file_day(F.col("file_name")))
             .groupBy("file_name", "file_day")
-            .agg(ROWS.alias("lines"),
+            .agg(_rows().alias("lines"),
                  F.count(F.when(late, 1)).alias("late_lines"),
                  F.max(F.when(late, lag_days)).cast("int").alias("days_late_max"),
                  F.count(F.when(F.col("access_date") > day, 1)).alias("future_lines"),
@@ -128,7 +130,7 @@ def redelivered_files(raw: DataFrame) -> DataFrame:
     distinct field tuple in one aggregate, and any tuple whose two counts
     differ marks the file as changed.
     """
-    deliveries = (raw.groupBy("file_name", "loaded_at").agg(ROWS.alias("__lines")))
+    deliveries = (raw.groupBy("file_name", "loaded_at").agg(_rows().alias("__lines")))
     per_file = (deliveries.groupBy("file_name")
                 .agg(F.count(F.lit(1)).cast("int").alias("deliveries"),
                      F.min("loaded_at").alias("first_loaded_at"),

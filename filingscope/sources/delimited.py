@@ -35,23 +35,30 @@ def read_access_logs(spark: SparkSession, path: str) -> DataFrame:
     return (raw
             .withColumn("file_name", F.regexp_extract(
                 F.col("_metadata.file_path"), r"([^/]+)$", 1))
+            .withColumn("loaded_at", F.col("_metadata.file_modification_time")
+                        .cast("timestamp_ntz"))
             .withColumn("line_id", F.monotonically_increasing_id())
-            .select("line_id", "file_name", *LOG_FIELDS))
+            .select("line_id", "file_name", "loaded_at", *LOG_FIELDS))
 
 
-def read_dimension(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_dimension(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A pipe-separated dimension file with one header line; ``\\N`` is NULL.
 
-    ``line_no`` increases with the position of a line within its file, so that
-    "first copy wins" has a stable order; ``source_file`` names the file.
-    Spark's CSV reader also maps an empty field to NULL.
+    Fields bind by position to ``schema``; integer columns are read with the
+    tolerant integer rule (junk becomes NULL, the line stays).  ``line_no``
+    increases with the position of a line within its file, so that "first copy
+    wins" has a stable order.  Spark's CSV reader also maps an empty field to
+    NULL.
     """
-    df = (spark.read.schema(_all_strings(columns))
+    names = [f.name for f in schema.fields]
+    df = (spark.read.schema(_all_strings(names))
           .options(sep="|", header=True, quote="", escape="", nullValue=r"\N",
                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
           .csv(path))
-    return (df.withColumn("source_file", F.col("_metadata.file_path"))
-            .withColumn("line_no", F.monotonically_increasing_id()))
+    typed = [parse_int(F.col(f.name), "bigint").alias(f.name)
+             if isinstance(f.dataType, T.LongType | T.IntegerType) else F.col(f.name)
+             for f in schema.fields]
+    return df.select(*typed, F.monotonically_increasing_id().alias("line_no"))
 
 
 def read_extract(spark: SparkSession, path: str, columns: list[str],
