@@ -35,16 +35,20 @@ def null_if_token(c: Column | str, token: str) -> Column:
     return F.nullif(_col(c), F.lit(token))
 
 
-def parse_int(c: Column | str, type_name: str = "int") -> Column:
-    """Text to integer, keeping the integer part; junk or overflow gives NULL."""
-    text = F.rtrim(_col(c))
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+def parse_int(c: Column | str, type_name: str = "int", trimmed: bool = False) -> Column:
+    """Text to integer, keeping the integer part; junk or overflow gives NULL.
+
+    One regular expression validates the text; the integer part is the text
+    before the dot.  Pass ``trimmed=True`` when trailing spaces are already gone.
+    """
+    text = _col(c) if trimmed else F.rtrim(_col(c))
+    digits = F.substring_index(text, ".", 1)
     return F.when(text.rlike(INTEGER_TEXT), digits.try_cast(type_name))
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(c: Column | str, trimmed: bool = False) -> Column:
     """``YYYY-M-D`` text to a date; other forms and impossible dates give NULL."""
-    text = F.rtrim(_col(c))
+    text = _col(c) if trimmed else F.rtrim(_col(c))
     return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 

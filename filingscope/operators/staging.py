@@ -32,17 +32,21 @@ def type_log_fields(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_
     fields keep the integer part of ``[sign]digits[.digits]`` (else NULL, also
     on overflow); ``access_date`` reads ``YYYY-M-D`` as a real calendar date.
     Columns named in ``keep`` pass through first, unchanged.
+
+    Cleaning is its own projection, so each field is trimmed once and the
+    parsers read the cleaned column.
     """
+    cleaned = lines.select(*[F.col(c) for c in keep],
+                           *[clean_text(name).alias(name) for name in LOG_FIELDS])
     typed = []
     for name in LOG_FIELDS:
-        text = clean_text(name)
         if name in LOG_INT_FIELDS:
-            typed.append(parse_int(text, LOG_INT_FIELDS[name]).alias(name))
+            typed.append(parse_int(name, LOG_INT_FIELDS[name], trimmed=True).alias(name))
         elif name == "access_date":
-            typed.append(parse_date(text).alias(name))
+            typed.append(parse_date(name, trimmed=True).alias(name))
         else:
-            typed.append(text.alias(name))
-    return lines.select(*[F.col(c) for c in keep], *typed)
+            typed.append(F.col(name))
+    return cleaned.select(*[F.col(c) for c in keep], *typed)
 
 
 def stage_request_log(raw: DataFrame) -> DataFrame:

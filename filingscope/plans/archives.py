@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingscope.sinks.tables import append_table, write_table
 from filingscope.sources.archives import archive_lines, typed_archive_lines, unreadable_archives
-from filingscope.sources.tables import read_table
+from filingscope.sources.tables import read_table, spread
 
 
 def read_zipped_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw data lines of every readable archive, with archive, member and position."""
-    return archive_lines(read_table(spark, tables_dir, "log_archive"))
+    return archive_lines(spread(read_table(spark, tables_dir, "log_archive")))
 
 
 def unreadable_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def ingest_log_archives_job(spark: SparkSession, tables_dir: str,
     With ``log_table``, appends the rows to that typed log table (partitioned
     by access_date); with ``quarantine``, records the unreadable archives.
     """
-    archives = read_table(spark, tables_dir, "log_archive")
+    archives = spread(read_table(spark, tables_dir, "log_archive"))
     rows = typed_archive_lines(archives)
     if log_table:
         append_table(rows, log_table, ["access_date"])

@@ -24,31 +24,58 @@ LOG_FIRST_DAY = "2016-01-01"
 LOG_LAST_DAY = "2016-01-14"
 
 
+_PLANS: dict[tuple, object] = {}
+
+
+def _reused(kind: str, spark: SparkSession, tables_dir: str, tables: tuple[str, ...], build):
+    """Build a plan once per session and set of table versions.
+
+    Plans are lazy and immutable, so jobs over the same tables can share them;
+    this saves rebuilding (and re-analysing) the same plan for every report.
+    """
+    stamps = tuple(id(read_table(spark, tables_dir, t)) for t in tables)
+    key = (kind, spark.sparkContext.applicationId, tables_dir, stamps)
+    if key not in _PLANS:
+        _PLANS[key] = build()
+    return _PLANS[key]
+
+
+LOG_TABLES = ("request_log",)
+DIMENSION_TABLES = ("industry", "form", "company", "filing")
+
+
 def typed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current log lines, typed (the staged log table)."""
-    return stage_request_log(read_table(spark, tables_dir, "request_log"))
+    return _reused("typed_log", spark, tables_dir, LOG_TABLES,
+                   lambda: stage_request_log(read_table(spark, tables_dir, "request_log")))
 
 
 def dimensions(spark: SparkSession, tables_dir: str) -> LoadedDimensions:
     """The four dimensions after key and reference checks."""
-    return load_dimensions(*(read_table(spark, tables_dir, t)
-                             for t in ("industry", "form", "company", "filing")))
+    return _reused("dimensions", spark, tables_dir, DIMENSION_TABLES,
+                   lambda: load_dimensions(*(read_table(spark, tables_dir, t)
+                                             for t in DIMENSION_TABLES)))
 
 
 def processed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful human requests with their timestamp."""
-    return clean_logs(typed_log(spark, tables_dir))
+    return _reused("processed_logs", spark, tables_dir, LOG_TABLES,
+                   lambda: clean_logs(typed_log(spark, tables_dir)))
 
 
 def filing_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept filings with their company's name."""
-    dims = dimensions(spark, tables_dir)
-    return enrich_filings(dims.filing, dims.company)
+    def build():
+        dims = dimensions(spark, tables_dir)
+        return enrich_filings(dims.filing, dims.company)
+    return _reused("filing_complete", spark, tables_dir, DIMENSION_TABLES, build)
 
 
 def base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful human requests for known filings, with filing and company details."""
-    return enrich_requests(processed_logs(spark, tables_dir), filing_complete(spark, tables_dir))
+    return _reused("base_table", spark, tables_dir, LOG_TABLES + DIMENSION_TABLES,
+                   lambda: enrich_requests(processed_logs(spark, tables_dir),
+                                           filing_complete(spark, tables_dir)))
 
 
 def base_table_with_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,44 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+_READS: dict[tuple[str, str], tuple[int, DataFrame]] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).getModificationTime()
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table.  Parquet keeps filters and column pruning at the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One stored table.  Parquet keeps filters and column pruning at the scan.
+
+    The scan (file listing and schema) is reused within a session until the
+    dataset's modification time changes, so jobs composed of several readers
+    do not list the same files again.
+    """
+    path = table_path(tables_dir, name)
+    key = (spark.sparkContext.applicationId, path)
+    stamp = _modified(spark, path)
+    hit = _READS.get(key)
+    if hit is None or hit[0] != stamp:
+        hit = (stamp, spark.read.parquet(path))
+        _READS[key] = hit
+    return hit[1]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than the session has cores.
+
+    A small dataset stored as one Parquet row group is read by one task; the
+    per-line work after it (text parsing, unpacking) would then run on one
+    core.  Large inputs already arrive in many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Tables:
