@@ -14,6 +14,7 @@ from filingscope.operators import graphs, reports
 from filingscope.operators.dimensions import load_outcomes
 from filingscope.operators.integrity import cascade_delete, cascade_update
 from filingscope.plans.common import DIMENSIONS_SQL, dimensions, filing_complete, with_blocks
+from filingscope.session import scratch_dir
 from filingscope.sinks.tables import write_table
 
 
@@ -111,6 +112,45 @@ def co_filer_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.co_filer_groups(dims.company, dims.filing)
 
 
+def create_tables_job(spark: SparkSession, tables_dir: str, database: str | None = None,
+                      location: str | None = None) -> DataFrame:
+    """Declare the database and its typed tables (each only when absent), then
+    load the typed log, the kept dimensions and the derived tables into them.
+
+    Returns each declared table with its row count.  Without ``database`` and
+    ``location``, a new database is declared under the shared checkpoint folder.
+    """
+    import uuid
+
+    from filingscope.plans.common import base_table, processed_logs, typed_log
+    from filingscope.sinks.tables import append_to_table, create_tables
+
+    database = database or f"filingscope_{uuid.uuid4().hex[:8]}"
+    location = location or scratch_dir(spark, database)
+    declared = create_tables(spark, database, location)
+    dims = dimensions(spark, tables_dir)
+    loads = {
+        "request_log": typed_log(spark, tables_dir),
+        "company_extract": extract_company(dims.company),
+        "filing_extract": dims.filing.select("accession", "cik", "filing_date", "form"),
+        "processed_logs": processed_logs(spark, tables_dir),
+        "industry": dims.industry, "form": dims.form, "company": dims.company,
+        "filing": dims.filing, "filing_complete": filing_complete(spark, tables_dir),
+        "base_table": base_table(spark, tables_dir),
+    }
+    for name, rows in loads.items():
+        columns = spark.table(f"{database}.{name}").columns
+        append_to_table(rows.select(*columns), f"{database}.{name}")
+    counts = None
+    for row in declared.collect():
+        part = spark.table(f"{database}.{row['table_name']}").agg(
+            F.count(F.lit(1)).alias("rows")).select(
+            F.lit(database).alias("database"), F.lit(row["table_name"]).alias("table_name"),
+            "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 def extract_company(company: DataFrame, width: int = 40) -> DataFrame:
     """The company extract the daily job reads: key and name cut to ``width``
     characters (not bytes), trailing spaces dropped; NULL stays NULL."""
