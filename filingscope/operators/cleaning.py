@@ -64,6 +64,18 @@ def keep_low_volume_requests(logs: DataFrame, clients: DataFrame,
     return logs.join(clients, _client_day_condition(logs, clients, per_day), "left_semi")
 
 
+def drop_high_volume_requests(logs: DataFrame, heavy: DataFrame,
+                              per_day: bool = True) -> DataFrame:
+    """Anti join: drop lines whose client-day is in ``heavy``.
+
+    For lines with an address this equals keeping the low-volume client-days,
+    but the side to match is the few heavy client-days rather than all of
+    them: adaptive execution broadcasts it once measured small, and the log
+    lines are then filtered where they are read instead of being shuffled.
+    """
+    return logs.join(heavy, _client_day_condition(logs, heavy, per_day), "left_anti")
+
+
 def project_requests(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The seven ``processed_logs`` columns, adding the request timestamp.
 
@@ -79,11 +91,11 @@ def clean_logs(logs: DataFrame, request_limit: int = REQUEST_LIMIT,
                per_day: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed log lines -> ``processed_logs``.  Repeated requests stay repeated.
 
-    The per-client counts are built over every line, the row filters run
-    before the semi join so fewer rows are shuffled, and the whole plan is one
-    query for Catalyst to optimise.
+    The per-client counts are built over every line (a two-phase aggregate),
+    the row filters run first, and lines of heavy client-days are removed by
+    an anti join; the whole plan is one query for Catalyst to optimise.
     """
-    clients = low_volume_clients(
-        requests_per_client(logs, per_day, request_limit), request_limit)
+    counts = requests_per_client(logs, per_day, request_limit)
+    heavy = counts.where(F.col("requests") >= request_limit).drop("requests", "below_limit")
     kept = drop_failed_requests(drop_crawlers(logs)).where(F.col("ip_address").isNotNull())
-    return project_requests(keep_low_volume_requests(kept, clients, per_day), keep)
+    return project_requests(drop_high_volume_requests(kept, heavy, per_day), keep)
