@@ -11,6 +11,8 @@ the tests compare the Spark jobs with; each job module appends its own final
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filingscope.operators.cleaning import clean_logs
@@ -18,6 +20,7 @@ from filingscope.operators.dimensions import LoadedDimensions, load_dimensions
 from filingscope.operators.enrichment import enrich_filings, enrich_requests
 from filingscope.operators.staging import stage_request_log
 from filingscope.schemas import LOG_FIELDS, LOG_INT_FIELDS
+from filingscope.session import checkpoint_dir
 from filingscope.sources.tables import read_table
 
 LOG_FIRST_DAY = "2016-01-01"
@@ -51,10 +54,19 @@ def typed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimensions(spark: SparkSession, tables_dir: str) -> LoadedDimensions:
-    """The four dimensions after key and reference checks."""
-    return _reused("dimensions", spark, tables_dir, DIMENSION_TABLES,
-                   lambda: load_dimensions(*(read_table(spark, tables_dir, t)
-                                             for t in DIMENSION_TABLES)))
+    """The four dimensions after key and reference checks.
+
+    The kept tables are checkpointed once per session (they are small next to
+    the log and nearly every job joins them), so later plans scan them instead
+    of repeating the load; the rejected lines stay a lazy plan.
+    """
+    def build() -> LoadedDimensions:
+        dims = load_dimensions(*(read_table(spark, tables_dir, t) for t in DIMENSION_TABLES))
+        checkpoint_dir(spark)
+        kept = {name: getattr(dims, name).checkpoint(eager=True)
+                for name in ("industry", "form", "company", "filing")}
+        return replace(dims, **kept)
+    return _reused("dimensions", spark, tables_dir, DIMENSION_TABLES, build)
 
 
 def processed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
