@@ -20,14 +20,22 @@ def enrich_filings(filing: DataFrame, company: DataFrame) -> DataFrame:
     return filing.join(names, "cik", "inner").select(*FILING_COMPLETE_COLUMNS)
 
 
+# Filing tables up to this many rows (about 100 bytes each) are broadcast to
+# the tasks holding the requests; larger ones are joined by shuffle.
+BROADCAST_FILINGS_LIMIT = 1_000_000
+
+
 def enrich_requests(processed_logs: DataFrame, filing_complete: DataFrame,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), broadcast_filings: bool = False) -> DataFrame:
     """Inner join on (cik, accession); unmatched and NULL-keyed requests drop out.
 
-    Both sides grow with the data, so no broadcast is forced: adaptive
-    execution broadcasts ``filing_complete`` when it is measured small, and
-    otherwise splits the partitions of very popular filings (skew join).
+    Both sides grow with the data.  Pass ``broadcast_filings`` only after
+    checking the filing table's size (see ``BROADCAST_FILINGS_LIMIT``): the
+    requests then stay where they are.  Otherwise the join shuffles, and
+    adaptive execution splits the partitions of very popular filings.
     """
     fc = filing_complete.select("cik", "accession", "filing_date", "form", "name")
+    if broadcast_filings:
+        fc = F.broadcast(fc)
     return processed_logs.join(fc, ["cik", "accession"], "inner").select(
         *BASE_TABLE_COLUMNS, *keep)

@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingscope.operators.cleaning import clean_logs
 from filingscope.operators.dimensions import LoadedDimensions, load_dimensions
-from filingscope.operators.enrichment import enrich_filings, enrich_requests
+from filingscope.operators.enrichment import (
+    BROADCAST_FILINGS_LIMIT,
+    enrich_filings,
+    enrich_requests,
+)
 from filingscope.operators.staging import stage_request_log
 from filingscope.schemas import LOG_FIELDS, LOG_INT_FIELDS
 from filingscope.session import checkpoint_dir
-from filingscope.sources.tables import read_table
+from filingscope.sources.tables import read_table, spread
 
 LOG_FIRST_DAY = "2016-01-01"
 LOG_LAST_DAY = "2016-01-14"
@@ -50,7 +54,7 @@ DIMENSION_TABLES = ("industry", "form", "company", "filing")
 def typed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current log lines, typed (the staged log table)."""
     return _reused("typed_log", spark, tables_dir, LOG_TABLES,
-                   lambda: stage_request_log(read_table(spark, tables_dir, "request_log")))
+                   lambda: stage_request_log(spread(read_table(spark, tables_dir, "request_log"))))
 
 
 def dimensions(spark: SparkSession, tables_dir: str) -> LoadedDimensions:
@@ -76,25 +80,33 @@ def processed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filing_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept filings with their company's name."""
+    """Kept filings with their company's name (checkpointed once per session)."""
     def build():
         dims = dimensions(spark, tables_dir)
-        return enrich_filings(dims.filing, dims.company)
+        return enrich_filings(dims.filing, dims.company).checkpoint(eager=True)
     return _reused("filing_complete", spark, tables_dir, DIMENSION_TABLES, build)
 
 
+def filings_fit_broadcast(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether filing_complete is small enough to broadcast (its row count is checked)."""
+    return _reused("filings_fit_broadcast", spark, tables_dir, DIMENSION_TABLES,
+                   lambda: filing_complete(spark, tables_dir).count() <= BROADCAST_FILINGS_LIMIT)
+
+
 def base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful human requests for known filings, with filing and company details."""
     return _reused("base_table", spark, tables_dir, LOG_TABLES + DIMENSION_TABLES,
                    lambda: enrich_requests(processed_logs(spark, tables_dir),
-                                           filing_complete(spark, tables_dir)))
+                                           filing_complete(spark, tables_dir),
+                                           broadcast_filings=filings_fit_broadcast(spark, tables_dir)))
 
 
 def base_table_with_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """base_table plus the ``line_id`` of the log line behind each row."""
     keep = ("line_id",)
     return enrich_requests(clean_logs(typed_log(spark, tables_dir), keep=keep),
-                           filing_complete(spark, tables_dir), keep=keep)
+                           filing_complete(spark, tables_dir), keep=keep,
+                           broadcast_filings=filings_fit_broadcast(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
