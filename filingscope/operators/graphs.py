@@ -50,16 +50,20 @@ BROADCAST_NODE_LIMIT = 2_000_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-10, max_rounds: int = 1000,
-             checkpoint_every: int = 10) -> DataFrame:
+             tolerance: float = 1e-12, max_rounds: int = 2000,
+             rounds_per_check: int = 25) -> DataFrame:
     """Weighted PageRank over an undirected graph, iterated to its fixed point.
 
     ``nodes(node)`` and ``edges(a, b, w)`` with each undirected edge listed
     once.  Nodes without edges spread their score evenly over all nodes.
-    Iterates until the L1 change of the scores is below ``tolerance``; it
-    raises rather than return an unconverged result.  Each round is cached and
-    every ``checkpoint_every`` rounds the scores are checkpointed, so lineage
-    (and recomputation after a lost executor) stays bounded.
+
+    Because that spread is uniform, like the random jump, the scores are
+    proportional to the solution of x = (1 - d) / N + d * P'x, where P' drops
+    the nodes without edges; x needs no global sum per round, so
+    ``rounds_per_check`` rounds run as one lazy plan between checkpoints, and
+    one sum normalises x at the end.  Iterates until the L1 change of x over a
+    round is below ``tolerance``; it raises rather than return an unconverged
+    result.
     """
     n = nodes.count()
     if n == 0:
@@ -69,46 +73,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     out_weight = directed.groupBy("a").agg(F.sum("w").alias("__out"))
     links = _checkpoint(directed.join(out_weight, "a")
                         .select("a", "b", (F.col("w") / F.col("__out")).alias("p")))
-    static = _checkpoint(
-        nodes.join(out_weight.select(F.col("a").alias("node"), F.lit(False).alias("__d")),
-                   "node", "left")
-        .select("node", F.col("__d").isNull().alias("dangling")))
+    static = _checkpoint(nodes.select("node").distinct())
     small = n <= BROADCAST_NODE_LIMIT
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    ranks = static.select("node", F.lit(1.0 / n).alias("score")).cache()
-    dangling = static.where("dangling").count() / n
-    cached = [ranks]
-    for round_no in range(1, max_rounds + 1):
-        # Each round refers to the previous scores once, so the plan grows
-        # linearly between checkpoints.
-        contrib = (links.join(side(ranks.select(F.col("node").alias("a"), "score")), "a")
-                   .groupBy("b").agg(F.sum(F.col("p") * F.col("score")).alias("__in")))
-        new = (static.join(side(contrib), F.col("node") == F.col("b"), "left")
-               .select("node",
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("__in", F.lit(0.0)) + F.lit(dangling / n))
-                        ).alias("score")))
-        if round_no % checkpoint_every == 0:
-            new = _checkpoint(new)
-        else:
-            new = new.cache()
-        delta, dangling = (new.join(side(ranks.select("node", F.col("score").alias("__old"))),
-                                    "node")
-                           .join(side(static), "node")
-                           .agg(F.sum(F.abs(F.col("score") - F.col("__old"))),
-                                F.sum(F.when(F.col("dangling"), F.col("score")))).first())
-        dangling = dangling or 0.0
-        if round_no % checkpoint_every == 0:
-            for old in cached:
-                old.unpersist()
-            cached = []
-        cached.append(new)
-        ranks = new
+    zeros = static.select("node", F.lit(0.0).alias("__in"))
+
+    def step(x: DataFrame) -> DataFrame:
+        # One aggregate per round: every node's incoming share, nodes without
+        # incoming links included through a zero row.
+        contrib = (links.join(side(x.select(F.col("node").alias("a"), "x")), "a")
+                   .select(F.col("b").alias("node"), (F.col("p") * F.col("x")).alias("__in")))
+        return (contrib.unionByName(zeros).groupBy("node").agg(F.sum("__in").alias("__in"))
+                .select("node", (F.lit((1 - damping) / n)
+                                 + F.lit(damping) * F.col("__in")).alias("x")))
+
+    x = _checkpoint(static.select("node", F.lit(1.0 / n).alias("x")))
+    done = 0
+    while done < max_rounds:
+        for _ in range(rounds_per_check - 1):
+            x = step(x)
+        before = _checkpoint(x)
+        x = _checkpoint(step(before))
+        done += rounds_per_check
+        delta = (x.join(side(before.select("node", F.col("x").alias("__old"))), "node")
+                 .agg(F.sum(F.abs(F.col("x") - F.col("__old")))).first()[0])
         if delta < tolerance:
-            return ranks
+            total = x.agg(F.sum("x")).first()[0]
+            return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
     raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
 
