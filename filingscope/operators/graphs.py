@@ -1,8 +1,8 @@
 """Graphs between companies: looked at together, and filing together.
 
-Iterative algorithms run as a loop of DataFrame joins and aggregates.  Each
-round's result is checkpointed into the shared checkpoint folder, so the plan
-stays short and a lost executor recomputes at most one round.
+Iterative algorithms run as a loop of DataFrame joins and aggregates, with
+results checkpointed into the shared checkpoint folder at fixed intervals, so
+plans stay short and a lost executor recomputes at most one interval.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from filingscope.operators.staging import type_log_fields
@@ -28,11 +29,22 @@ from filingscope.sinks.tables import replace_partitions
 TYPED_COLUMNS = [f.name for f in TYPED_LOG_SCHEMA.fields]
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return fs.exists(hadoop_path)
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """A finished (non-partitioned) write: its ``_SUCCESS`` marker exists."""
+    return _exists(spark, path + "/_SUCCESS")
+
+
+def _staged_schema(typed: DataFrame) -> T.StructType:
+    """Schema of the staged table as read back: file_name is the partition column."""
+    fields = [f for f in typed.schema.fields if f.name != "file_name"]
+    return T.StructType([*fields, T.StructField("file_name", T.StringType())])
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, work_dir: str) -> list[str]:
@@ -45,10 +57,10 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, work_dir: str)
     if not files:
         return []
     staged = f"{work_dir.rstrip('/')}/merge/batch={batch_id}"
-    if not _table_exists(spark, staged):
+    if not _complete(spark, staged):
         combined = typed
-        if _table_exists(spark, table_dir):
-            earlier = (spark.read.parquet(table_dir)
+        if _exists(spark, table_dir):
+            earlier = (spark.read.schema(_staged_schema(typed)).parquet(table_dir)
                        .where(F.col("file_name").isin(files) & (F.col("batch_id") < batch_id)))
             combined = earlier.unionByName(typed)
         latest = combined.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
