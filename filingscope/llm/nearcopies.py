@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.texthash import blocks, mix, shingle_sets, shingles
-from filingscope.llm.workers import map_batches
+from filingscope.llm.workers import map_batches, shared_rows
 from filingscope.operators.graphs import connected_components
 from filingscope.session import scratch_dir
 from filingscope.tasks import ship_by_value
@@ -91,31 +91,6 @@ def shingle_index(documents: DataFrame, common: np.ndarray, percent: int) -> Dat
                        "doc_id long, n long, key long, group long, prefix array<long>", index)
 
 
-def _shared(tokens: DataFrame) -> DataFrame:
-    """The rows of ``tokens(token, group, place)`` whose token several groups have."""
-    names = ["token", "group", "place"]
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last row so far is held back: whether it counts depends on the next.
-        held, counts = [np.empty(0, np.int64)] * 3, False
-        for batch in batches:
-            rows = [np.append(old, column.to_numpy(zero_copy_only=False))
-                    for old, column in zip(held, batch.columns, strict=True)]
-            if not len(rows[0]):
-                continue
-            new = np.append(True, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1]))
-            rows = [column[new] for column in rows]
-            same = rows[0][1:] == rows[0][:-1]
-            shared = np.append(counts, same) | np.append(same, False)
-            yield pa.RecordBatch.from_arrays([pa.array(column[:-1][shared[:-1]]) for column in rows], names)
-            held, counts = [column[-1:] for column in rows], bool(shared[-1])
-        if counts:
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in held], names)
-
-    return (tokens.repartition("token").sortWithinPartitions("token", "group")
-            .mapInArrow(keep, "token long, group long, place long"))
-
-
 def _least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(F.lit(percent) * (a + b) / (100 + percent))
 
@@ -189,7 +164,7 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = PERCEN
     one = F.lit(1).cast("long")
     length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     crowded = classes.groupBy("group").agg(F.count(one).alias("sets")).where(F.col("sets") > 1)
-    members = (_shared(tokens).join(classes, "group").select("token", "class", "n", "place", one.alias("weight"))
+    members = (shared_rows(tokens).join(classes, "group").select("token", "class", "n", "place", one.alias("weight"))
                # Sets of one group share the whole prefix.
                .unionByName(classes.join(crowded, "group").select(
                    F.col("group").alias("token"), "class", "n", (length - 1).cast("long").alias("place"),

@@ -20,6 +20,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters; all other characters count as letters.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _PAD = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -66,8 +68,9 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.
         row = stop
 
 
-def prefix_sums(data: np.ndarray, table: np.ndarray = _BYTE) -> np.ndarray:
+def prefix_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """Running polynomial sums, from which `span_hashes` takes any span's hash."""
+    table = _LOWER if lower else _BYTE
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(table[data] * _power_table(len(data))[0], out=sums[1:])
     return sums
@@ -79,9 +82,13 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without white space), and each row's first word."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, and each row's first word.
+
+    ``between`` says for each byte value whether it separates words.
+    """
+    inside = ~between[data]
     edges = offsets[1:-1]
     edges = edges[edges < len(data)]
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
@@ -96,7 +103,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, A-Z taken as a-z if `lower`, and each row's first word."""
     starts, stops, rows = word_spans(data, offsets)
-    return span_hashes(prefix_sums(data, _LOWER if lower else _BYTE), starts, stops), rows
+    return span_hashes(prefix_sums(data, lower), starts, stops), rows
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

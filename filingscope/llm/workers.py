@@ -6,8 +6,10 @@ import sys
 import types
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filingscope.tasks import ship_by_value
 
@@ -34,4 +36,39 @@ def map_batches(frame: DataFrame, schema: str,
     return frame.mapInArrow(run, schema)
 
 
+def shared_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows whose first column's value is followed by several
+    different values of the second.  All columns are of type long.
+
+    One sort by all columns and one pass in bounded memory, however often a
+    value occurs.
+    """
+    names = rows.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The rows of the last pair of values are held back: whether they count
+        # depends on the next pair.
+        held, counts = [np.empty(0, np.int64)] * len(names), False
+        for batch in batches:
+            table = [np.append(old, column.to_numpy(zero_copy_only=False))
+                     for old, column in zip(held, batch.columns, strict=True)]
+            if not len(table[0]):
+                continue
+            new = np.append(True, np.any([column[1:] != column[:-1] for column in table], axis=0))
+            table = [column[new] for column in table]
+            starts = np.flatnonzero(np.append(True, (table[0][1:] != table[0][:-1]) | (table[1][1:] != table[1][:-1])))
+            first = table[0][starts]
+            same = first[1:] == first[:-1]
+            shared = np.append(counts, same) | np.append(same, False)
+            chosen = np.repeat(shared, np.diff(np.append(starts, len(table[0]))))
+            chosen[starts[-1]:] = False
+            yield pa.RecordBatch.from_arrays([pa.array(column[chosen]) for column in table], names)
+            held, counts = [column[starts[-1]:] for column in table], bool(shared[-1])
+        if counts:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in held], names)
+
+    return (rows.select(*[F.col(name).cast("long") for name in names]).repartition(names[0])
+            .sortWithinPartitions(*names).mapInArrow(keep, ", ".join(f"{name} long" for name in names)))
+
+
 ship_by_value(__name__)
