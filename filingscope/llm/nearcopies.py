@@ -206,6 +206,15 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = PERCEN
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def drop_near_copies(spark: SparkSession, documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The documents without those that have a near copy of smaller id; all
+    columns stay.  Of rows with the same id one stays, rows without an id all do."""
+    kept = near_copies(spark, documents, percent).where(F.col("doc_id") == F.col("component_id"))
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    once = documents.dropDuplicates(["doc_id"]).join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    return once.select(*columns).unionByName(documents.where(F.col("doc_id").isNull()))
+
+
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all stored documents that are copies or near copies of each other."""
     return near_copies(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))
