@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.texthash import blocks, mix, shingle_sets, shingles
-from filingscope.llm.workers import map_batches, shared_rows
+from filingscope.llm.workers import brief_shuffles, map_batches, shared_rows
 from filingscope.operators.graphs import connected_components
 from filingscope.session import scratch_dir
 from filingscope.tasks import ship_by_value
@@ -96,9 +96,12 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
 
 
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs that can still reach the threshold: what they share so far and the
-    most they can share after the last common place suffice."""
-    rest = F.least(F.col("na") - F.max("pa") - 1, F.col("nb") - F.max("pb") - 1)
+    """Pairs that can still reach the threshold: what their prefixes share and the
+    most that can follow suffice.  What follows stands after the last common
+    place of both, and outside the prefix that ends first."""
+    behind = lambda n: F.ceil(F.lit(percent) * n / 100) - 1
+    rest = F.least(F.col("na") - F.max("pa") - 1, F.col("nb") - F.max("pb") - 1,
+                   behind(F.greatest("na", "nb")))
     return (pairs.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
             .groupBy("a", "b", "na", "nb").agg((F.sum("weight") + rest).alias("most"))
             .where(F.col("most") >= _least_overlap(F.col("na"), F.col("nb"), percent)).select("a", "b"))
@@ -152,6 +155,14 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = PERCEN
     null, empty and blank texts have none and link with nothing.  Copies always
     link; a row without an id takes the component of its copies, if any.
     """
+    with brief_shuffles(spark):
+        index, named = _named_classes(spark, documents, percent)
+    return (index.select("doc_id", "n", "key").join(named, ["n", "key"], "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def _named_classes(spark: SparkSession, documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The shingle index, and the component of every distinct set: ``n, key, component_id``."""
     folder = scratch_dir(spark, "nearcopies")
     shingle_index(documents, common_shingles(documents), percent).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
@@ -200,10 +211,9 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = PERCEN
     rest = _confirmed(documents, classes, _promising(facing.join(right, ["token", "cb"]), percent), percent,
                       f"{folder}/rest")
     components = _components(links.unionByName(rest))
-    named = (classes.join(components, "class", "left")
-             .select("n", "key", F.coalesce("component", "class").alias("component_id")))
-    return (index.select("doc_id", "n", "key").join(named, ["n", "key"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    (classes.join(components, "class", "left").select("n", "key", F.coalesce("component", "class").alias("component_id"))
+     .write.parquet(f"{folder}/named"))
+    return index, spark.read.parquet(f"{folder}/named")
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.texthash import blocks, prefix_sums, span_hashes
-from filingscope.llm.workers import map_batches, shared_rows
+from filingscope.llm.workers import brief_shuffles, map_batches, shared_rows
 from filingscope.session import scratch_dir
 from filingscope.tasks import ship_by_value
 
@@ -94,23 +94,21 @@ def suffix_entries(texts: DataFrame, length: int) -> DataFrame:
 
 
 class SuffixFamily:
-    """Sorted suffix arrays of all batches so far, as bucketed tables in ``folder``.
+    """Sorted suffix arrays of all batches so far, as tables in the warehouse.
 
     Tables are bucketed and sorted by pick, so scanning one against another
-    moves no data.  ``close`` forgets the tables' names; their files stay.
+    moves no data.  ``close`` drops them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, length: int) -> None:
-        self._spark, self._folder, self._length = spark, folder, length
+    def __init__(self, spark: SparkSession, length: int) -> None:
+        self._spark, self._length = spark, length
         self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._levels: list[tuple[int, str]] = []  # (batches held, table)
-        self._names: list[str] = []
 
     def _store(self, entries: DataFrame) -> str:
         name = f"suffixes_{uuid.uuid4().hex}"
         (entries.repartition(self._buckets, "pick").write.bucketBy(self._buckets, "pick").sortBy("pick")
-         .option("path", f"{self._folder}/{name}").saveAsTable(name))
-        self._names.append(name)
+         .saveAsTable(name))
         return name
 
     def _merge_equal(self) -> None:
@@ -118,6 +116,7 @@ class SuffixFamily:
             (size, left), (_, right) = self._levels[-2:]
             merged = self._store(self._spark.table(left).unionByName(self._spark.table(right)))
             self._levels[-2:] = [(2 * size, merged)]
+            self._drop(left, right)
 
     def add(self, texts: DataFrame) -> DataFrame:
         """Index a batch; returns the entries, old and new, whose pick it shares."""
@@ -132,9 +131,13 @@ class SuffixFamily:
         self._levels.append((1, name))
         return found
 
+    def _drop(self, *names: str) -> None:
+        for name in names:
+            self._spark.sql(f"DROP TABLE {name}")
+
     def close(self) -> None:
-        for name in self._names:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._drop(*[name for _, name in self._levels])
+        self._levels = []
 
 
 def _finish(text: bytes, covers: list, length: int) -> tuple[int, int, bytes]:
@@ -152,19 +155,13 @@ def _finish(text: bytes, covers: list, length: int) -> tuple[int, int, bytes]:
     return removed, spans, b"".join([*pieces, text[free:]])
 
 
-def repeated_passages(spark: SparkSession, documents: DataFrame, length: int = LENGTH,
-                      batches: int = BATCHES) -> DataFrame:
-    """Remove each byte covered by a ``length``-byte string that also starts elsewhere.
-
-    Returns per row of ``documents``: ``doc_id, n_bytes, n_removed, n_spans,
-    kept_sha256`` and the remaining bytes ``kept``.  Strings are judged on the
-    input, lie within one text and may overlap; a removed passage is removed
-    everywhere.  A null text counts as empty.
-    """
+def _marked_texts(spark: SparkSession, documents: DataFrame, length: int, batches: int) -> DataFrame:
+    """``doc_id, text_key, text`` with the runs that repeat as a ``whole`` and
+    those that are ``open``, both as [first window, windows]."""
     folder = scratch_dir(spark, "repeats")
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", text_key(F.col("text")))
-    family = SuffixFamily(spark, folder, length)
+    family = SuffixFamily(spark, length)
     for i in range(batches):
         part = texts.where(F.pmod("text_key", F.lit(batches)) == i).select("text_key", "text")
         family.add(part).write.parquet(f"{folder}/found/batch={i}")
@@ -188,8 +185,21 @@ def repeated_passages(spark: SparkSession, documents: DataFrame, length: int = L
         "doc_id", "text_key", "text", F.when(F.col("copied"), F.when(
             F.octet_length("text") >= length, F.array(F.array(F.lit(0).cast("long"), (
                 F.octet_length("text") - length + 1).cast("long")))).otherwise(F.array())).otherwise(F.col("whole"))
-        .alias("whole"), "open").write.parquet(f"{folder}/marked")
-    marked = spark.read.parquet(f"{folder}/marked")
+        .alias("whole"), "open").write.option("compression", "zstd").parquet(f"{folder}/marked")
+    return spark.read.parquet(f"{folder}/marked")
+
+
+def repeated_passages(spark: SparkSession, documents: DataFrame, length: int = LENGTH,
+                      batches: int = BATCHES) -> DataFrame:
+    """Remove each byte covered by a ``length``-byte string that also starts elsewhere.
+
+    Returns per row of ``documents``: ``doc_id, n_bytes, n_removed, n_spans,
+    kept_sha256`` and the remaining bytes ``kept``.  Strings are judged on the
+    input, lie within one text and may overlap; a removed passage is removed
+    everywhere.  A null text counts as empty.
+    """
+    with brief_shuffles(spark):
+        marked = _marked_texts(spark, documents, length, batches)
 
     def windows(batch: pa.RecordBatch) -> Iterator[dict]:
         runs = batch.column(2).to_pylist()

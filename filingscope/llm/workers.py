@@ -5,15 +5,37 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.tasks import ship_by_value
 
 
+_CLEAN = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes a query's shuffle files as soon as it ends.
+
+    For jobs in steps that store each result: nothing reads those files again,
+    and otherwise they would fill the disks until the driver happens to clean up.
+    """
+    before = spark.conf.get(_CLEAN, None)
+    spark.conf.set(_CLEAN, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN)
+        else:
+            spark.conf.set(_CLEAN, before)
+
+
 def worker_state(name: str, make: Callable[[], object]) -> object:
     """A value that outlives the task in a reused Python worker, made on first use."""
     store = sys.modules.setdefault("filingscope_worker_state", types.ModuleType("filingscope_worker_state"))
