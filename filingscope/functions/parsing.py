@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # An integer field: optional sign, digits, optionally a dot and digits.
 # The integer part is the value, so "304.0" reads as 304.
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A date field: four-digit year, one- or two-digit month and day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # A clock time: HH:MM:SS, hour 00-23, minute and second 00-59.
-CLOCK_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:

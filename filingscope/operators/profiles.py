@@ -84,8 +84,8 @@ def upsert_company_profiles(company: DataFrame, profiles: DataFrame,
     exists = company.select("cik").withColumn("__exists", F.lit(True))
     merged = merged.join(exists, "cik", "left")
     known = F.col("__exists").isNotNull()
-    sic_text = F.trim(F.col("__p_sic"))
-    new_sic = F.when(sic_text.rlike("^[0-9]+$"), sic_text.try_cast("bigint"))
+    sic_text = F.col("__p_sic")
+    new_sic = F.when(sic_text.rlike(r"^[0-9]+\z"), sic_text.try_cast("bigint"))
     kept_sic = industry.select(F.col("sic").alias("__sic")).withColumn("__sic_ok", F.lit(True))
     merged = merged.join(kept_sic, new_sic == F.col("__sic"), "left")
     out = []

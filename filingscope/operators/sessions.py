@@ -18,9 +18,10 @@ def client_sessions(processed_logs: DataFrame, gap_seconds: int = SESSION_GAP_SE
     """
     rows = processed_logs.where(F.col("whole_time").isNotNull())
     order = Window.partitionBy("ip_address").orderBy("whole_time")
-    gap = (F.unix_timestamp(F.col("whole_time").cast("timestamp"))
-           - F.unix_timestamp(F.lag("whole_time").over(order).cast("timestamp")))
-    starts = rows.withColumn("__start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    # Times have no zone; their difference must not depend on the session's.
+    gap = F.col("whole_time") - F.lag("whole_time").over(order)
+    longest = F.make_dt_interval(secs=F.lit(gap_seconds))
+    starts = rows.withColumn("__start", F.when(gap.isNull() | (gap > longest), 1).otherwise(0))
     numbered = starts.withColumn(
         "__session", F.sum("__start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("ip_address", "__session").agg(

@@ -115,7 +115,7 @@ def co_filer_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def create_tables_job(spark: SparkSession, tables_dir: str, database: str | None = None,
                       location: str | None = None) -> DataFrame:
     """Declare the database and its typed tables (each only when absent), then
-    load the typed log, the kept dimensions and the derived tables into them.
+    replace their contents by the typed log, the kept dimensions and the derived tables.
 
     Returns each declared table with its row count.  Without ``database`` and
     ``location``, a new database is declared under the shared checkpoint folder.
@@ -123,7 +123,7 @@ def create_tables_job(spark: SparkSession, tables_dir: str, database: str | None
     import uuid
 
     from filingscope.plans.common import base_table, processed_logs, typed_log
-    from filingscope.sinks.tables import append_to_table, create_tables
+    from filingscope.sinks.tables import overwrite_table, create_tables
 
     database = database or f"filingscope_{uuid.uuid4().hex[:8]}"
     location = location or scratch_dir(spark, database)
@@ -140,7 +140,7 @@ def create_tables_job(spark: SparkSession, tables_dir: str, database: str | None
     }
     for name, rows in loads.items():
         columns = spark.table(f"{database}.{name}").columns
-        append_to_table(rows.select(*columns), f"{database}.{name}")
+        overwrite_table(rows.select(*columns), f"{database}.{name}")
     counts = None
     for row in declared.collect():
         part = spark.table(f"{database}.{row['table_name']}").agg(

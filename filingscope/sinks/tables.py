@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df`` (a new snapshot)."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -34,7 +34,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace a catalog table's contents, matching columns by position."""
-    df.write.insertInto(table, overwrite=True)
+    df.write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
 
 
 def append_to_table(df: DataFrame, table: str) -> None:

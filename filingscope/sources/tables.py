@@ -4,17 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "request_log", "log_archive", "company", "filing", "form", "industry",
-    "profile_page", "scrape_key", "client_label",
-)
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-_READS: dict[tuple[str, str], tuple[int, DataFrame]] = {}
+_READS: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
 
 
 def _modified(spark: SparkSession, path: str) -> int:
@@ -27,16 +21,17 @@ def _modified(spark: SparkSession, path: str) -> int:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table.  Parquet keeps filters and column pruning at the scan.
 
-    The scan (file listing and schema) is reused within a session until the
-    dataset's modification time changes, so jobs composed of several readers
-    do not list the same files again.
+    While neither the list of files, in all partitions, nor the dataset's
+    modification time changes, a session gets the same DataFrame again, so
+    plans built on it can be shared.
     """
     path = table_path(tables_dir, name)
     key = (spark.sparkContext.applicationId, path)
-    stamp = _modified(spark, path)
+    fresh = spark.read.parquet(path)
+    stamp = (_modified(spark, path), hash(tuple(sorted(fresh.inputFiles()))))
     hit = _READS.get(key)
     if hit is None or hit[0] != stamp:
-        hit = (stamp, spark.read.parquet(path))
+        hit = (stamp, fresh)
         _READS[key] = hit
     return hit[1]
 
@@ -52,16 +47,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).request_log``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)

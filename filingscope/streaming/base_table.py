@@ -21,42 +21,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingscope.plans.daily import (
-    LATE_DAYS,
-    file_name_bounds,
     publish_days,
     read_published,
     rows_for_days,
 )
-from filingscope.streaming.staging import merge_batch, read_staged
+from filingscope.streaming.staging import merge_batch, path_exists, read_staged
+
+LATE_DAYS = 2
+
+
+def _dates(rows: DataFrame) -> set[dt.date]:
+    return {r[0] for r in rows.select("access_date").distinct().collect() if r[0] is not None}
 
 
 def _published_days(spark: SparkSession, out: str) -> set[dt.date]:
-    try:
-        return {r[0] for r in spark.read.parquet(f"{out}/base_table")
-                .select("access_date").distinct().collect()}
-    except Exception:
+    return _dates(read_published(spark, out)) if path_exists(spark, f"{out}/base_table") else set()
+
+
+def _dates_of_files(spark: SparkSession, staged_dir: str, files: list[str]) -> set[dt.date]:
+    if not files or not path_exists(spark, staged_dir):
         return set()
+    return _dates(read_staged(spark, staged_dir).where(F.col("file_name").isin(files)))
 
 
 def publish_complete_days(spark: SparkSession, staged_dir: str, filing_complete: DataFrame,
                           output_dir: str, through: dt.date | None,
-                          days: set[dt.date] | None = None,
-                          late_days: int = LATE_DAYS) -> list[dt.date]:
+                          changed: set[dt.date] = frozenset()) -> list[dt.date]:
     """Publish every staged day up to ``through`` (all when None) that is not
-    published yet, or exactly ``days`` when given."""
+    published yet, and again those published days that are ``changed``."""
     out = output_dir.rstrip("/")
     staged = read_staged(spark, staged_dir)
-    if days is None:
-        present = {r[0] for r in staged.select("access_date").distinct().collect()
-                   if r[0] is not None}
-        days = {d for d in present if through is None or d <= through}
-        days -= _published_days(spark, out)
+    published = _published_days(spark, out)
+    days = {d for d in _dates(staged) if through is None or d <= through} - published
+    days |= published & changed
     if not days:
         return []
-    # The staged table is partitioned by file name: read only the files that
-    # can hold lines of these days.
-    low, high = file_name_bounds(sorted(days), late_days)
-    staged = staged.where((F.col("file_name") >= low) & (F.col("file_name") < high))
     publish, _, _ = rows_for_days(staged, filing_complete, days)
     publish_days(spark, publish, None, None, days, out)
     return sorted(days)
@@ -73,12 +72,15 @@ def base_table_stream(lines: DataFrame, filing_complete: DataFrame, output_dir:
         spark = batch.sparkSession
         batch = batch.cache()
         newest = batch.agg(F.max("loaded_at")).first()[0]
+        # Dates that the batch's files held before and hold now.
+        files = [r[0] for r in batch.select("file_name").distinct().collect()]
+        changed = _dates_of_files(spark, staged_dir, files)
         merge_batch(batch, batch_id, staged_dir, checkpoint)
+        changed |= _dates_of_files(spark, staged_dir, files)
         batch.unpersist()
         if newest is not None:
             through = newest.date() - dt.timedelta(days=late_days + 2)
-            publish_complete_days(spark, staged_dir, filing_complete, out, through,
-                                  late_days=late_days)
+            publish_complete_days(spark, staged_dir, filing_complete, out, through, changed)
 
     writer = lines.writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", os.path.join(checkpoint, "query"))

@@ -30,7 +30,8 @@ def counted_lines(lines: DataFrame) -> DataFrame:
 def partial_counts(lines: DataFrame) -> DataFrame:
     """Lines per (cik, calendar hour, client) of one batch."""
     return (counted_lines(lines)
-            .withColumn("hour_start", F.date_trunc("hour", "whole_time").cast("timestamp_ntz"))
+            .withColumn("hour_start", F.concat(
+                F.left(F.col("whole_time").cast("string"), F.lit(13)), F.lit(":00:00")).cast("timestamp_ntz"))
             .groupBy("cik", "hour_start", "ip_address").agg(F.count(F.lit(1)).alias("lines")))
 
 

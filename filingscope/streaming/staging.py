@@ -29,7 +29,7 @@ from filingscope.sinks.tables import replace_partitions
 TYPED_COLUMNS = [f.name for f in TYPED_LOG_SCHEMA.fields]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,7 +38,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _complete(spark: SparkSession, path: str) -> bool:
     """A finished (non-partitioned) write: its ``_SUCCESS`` marker exists."""
-    return _exists(spark, path + "/_SUCCESS")
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def _staged_schema(typed: DataFrame) -> T.StructType:
@@ -59,7 +59,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, work_dir: str)
     staged = f"{work_dir.rstrip('/')}/merge/batch={batch_id}"
     if not _complete(spark, staged):
         combined = typed
-        if _exists(spark, table_dir):
+        if path_exists(spark, table_dir):
             earlier = (spark.read.schema(_staged_schema(typed)).parquet(table_dir)
                        .where(F.col("file_name").isin(files) & (F.col("batch_id") < batch_id)))
             combined = earlier.unionByName(typed)
