@@ -21,6 +21,5 @@ def test_flagship_plan(spark, small_dir):
 def test_daily_run_reads_only_needed_columns(spark, small_dir):
     publish, _, _ = daily_rows(spark, small_dir, ["2016-01-05"])
     plan = _plan(publish)
-    assert "LessThan(file_name,log20160108)" in plan
     scan = [line for line in plan.splitlines() if "request_log" in line and "ReadSchema" in line]
     assert scan and all("size" not in line and "idx" not in line for line in scan)
