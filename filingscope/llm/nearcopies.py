@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.texthash import blocks, mix, shingle_sets, shingles
-from filingscope.llm.workers import brief_shuffles, map_batches, shared_rows
+from filingscope.llm.workers import in_steps, map_batches, shared_rows
 from filingscope.operators.graphs import connected_components
 from filingscope.session import scratch_dir
 from filingscope.tasks import ship_by_value
@@ -155,7 +155,7 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = PERCEN
     null, empty and blank texts have none and link with nothing.  Copies always
     link; a row without an id takes the component of its copies, if any.
     """
-    with brief_shuffles(spark):
+    with in_steps(spark):
         index, named = _named_classes(spark, documents, percent)
     return (index.select("doc_id", "n", "key").join(named, ["n", "key"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))

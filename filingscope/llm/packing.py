@@ -28,7 +28,7 @@ LENGTH = 2048
 # partly filled, so larger blocks would save well under one sequence in a hundred.
 BLOCK = 16_384
 _WEIGHTS = (1.0, 0.01, 0.01)  # of tokens, documents and attention cost in the norm
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 300_000  # per Python worker, about 100 MB
 
 
 class WordEncoder:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.texthash import blocks, prefix_sums, span_hashes
-from filingscope.llm.workers import brief_shuffles, map_batches, shared_rows
+from filingscope.llm.workers import in_steps, map_batches, shared_rows
 from filingscope.session import scratch_dir
 from filingscope.tasks import ship_by_value
 
@@ -198,7 +198,7 @@ def repeated_passages(spark: SparkSession, documents: DataFrame, length: int = L
     input, lie within one text and may overlap; a removed passage is removed
     everywhere.  A null text counts as empty.
     """
-    with brief_shuffles(spark):
+    with in_steps(spark):
         marked = _marked_texts(spark, documents, length, batches)
 
     def windows(batch: pa.RecordBatch) -> Iterator[dict]:

@@ -1,7 +1,7 @@
 """Hashes of words, shingles and byte windows for many texts at once.
 
 All functions work on the UTF-8 bytes of an Arrow string column, in blocks of
-about a megabyte, so memory stays bounded whatever the batch holds (a single
+a quarter megabyte, so memory stays bounded whatever the batch holds (a single
 longer text forms a block of its own).  Hashes are 64-bit and depend only on
 the bytes hashed, so every task and every run computes the same ones.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from filingscope.tasks import ship_by_value
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.zeros(256, bool)

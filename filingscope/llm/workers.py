@@ -15,25 +15,31 @@ from pyspark.sql import functions as F
 from filingscope.tasks import ship_by_value
 
 
-_CLEAN = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 @contextmanager
-def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this block, Spark deletes a query's shuffle files as soon as it ends.
+def in_steps(spark: SparkSession) -> Iterator[None]:
+    """Settings for jobs in steps that store each result.
 
-    For jobs in steps that store each result: nothing reads those files again,
-    and otherwise they would fill the disks until the driver happens to clean up.
+    Spark deletes a query's shuffle files as soon as it ends: nothing reads them
+    again, and they would fill the disks until the driver happens to clean up.
+    Batches for Python are small, as their rows hold whole texts or sets.
     """
-    before = spark.conf.get(_CLEAN, None)
-    spark.conf.set(_CLEAN, "true")
+    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_CLEAN)
-        else:
-            spark.conf.set(_CLEAN, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def worker_state(name: str, make: Callable[[], object]) -> object:
