@@ -32,7 +32,7 @@ from filingscope.tasks import ship_by_value
 
 WORDS = 5
 PERCENT = 75
-PIVOTS = 6
+PIVOTS = 12
 _BUCKET_BITS = 18  # shingles are counted by so many bits of their hash
 
 
