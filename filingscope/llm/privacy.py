@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.texthash import blocks, prefix_sums, span_hashes, word_hashes, word_spans
@@ -168,12 +168,22 @@ def revealing_terms(spark: SparkSession, documents: DataFrame) -> DataFrame | No
     return None if terms.isEmpty() else terms
 
 
-def _with_term_spans(documents: DataFrame) -> DataFrame:
-    """Add ``__terms``: [start, end, remove] of each revealing word, in characters."""
+def _text_key() -> Column:
+    """Names a text by its content, so copies share what is found about them."""
+    return F.xxhash64("text", F.length("text")).alias("text_key")
+
+
+def _term_spans(documents: DataFrame) -> DataFrame:
+    """``text_key, terms``: [start, end, remove] of each revealing word, in
+    characters, for the texts that have any.
+
+    The result is stored: joins then know its size, and texts need no shuffle
+    while it is small.
+    """
     spark = documents.sparkSession
     terms = revealing_terms(spark, documents)
     if terms is None:
-        return documents.withColumn("__terms", F.lit(None).cast("array<array<long>>"))
+        return spark.range(0).select(F.col("id").alias("text_key"), F.lit(None).cast("array<array<long>>").alias("terms"))
     wanted = np.unpackbits(np.frombuffer(_bitmap(terms.select("term")), np.uint8)).view(bool)
 
     def locate(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -184,20 +194,20 @@ def _with_term_spans(documents: DataFrame) -> DataFrame:
             where = np.searchsorted(rows, hit, "right") - 1
             characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))  # before each byte
             first = characters[offsets[where]]
-            yield {"__text": batch.column(0).take(pa.array(where + row)), "term": hashes[hit].view(np.int64),
+            yield {"text_key": batch.column(0).take(pa.array(where + row)), "term": hashes[hit].view(np.int64),
                    "start": characters[starts[hit]] - first, "end": characters[stops[hit]] - first}
 
-    key = F.xxhash64("text", F.length("text"))
-    spans = (map_batches(documents.select(key.alias("__text"), "text").distinct(),
-                         "__text long, term long, start long, end long", locate)
-             .join(terms, "term").groupBy("__text")
-             .agg(F.sort_array(F.collect_list(F.array("start", "end", F.col("remove").cast("long")))).alias("__terms")))
-    return documents.withColumn("__text", key).join(spans, "__text", "left").drop("__text")
+    folder = scratch_dir(spark, "privacy")
+    (map_batches(documents.select(_text_key(), "text"), "text_key long, term long, start long, end long", locate)
+     .join(terms, "term").groupBy("text_key")
+     .agg(F.sort_array(F.collect_set(F.array("start", "end", F.col("remove").cast("long")))).alias("terms"))
+     .write.parquet(f"{folder}/spans"))
+    return spark.read.parquet(f"{folder}/spans")
 
 
-def _all_spans(text: str, terms: list | None) -> list[tuple[int, str, int]]:
+def _all_spans(personal: list, terms: list | None) -> list[tuple[int, str, int]]:
     """Personal spans, and those of revealing words that touch none of them."""
-    spans = [(start, KINDS[kind], end) for start, kind, end in personal_spans(text)]
+    spans = [(start, KINDS[kind], end) for start, kind, end in personal]
     words = [(start, "removed" if remove else "generalised", end) for start, end, remove in terms or ()
              if not any(s < end and start < e for s, _, e in spans)]
     return sorted(spans + words, key=lambda span: span[0]) if words else spans
@@ -208,7 +218,11 @@ def find_private(documents: DataFrame) -> DataFrame:
     ``base_sha256`` of the personal spans and ``spans``, all spans as
     ``kind:start:end``, comma-joined.  A null or empty text has none."""
     def find(batch: pa.RecordBatch) -> Iterator[dict]:
-        rows = [_all_spans(text or "", terms) for text, terms in zip(
+        yield {"doc_id": batch.column(0), "text_key": batch.column(1), "personal": pa.array(
+            [personal_spans(text or "") for text in batch.column(2).to_pylist()], pa.list_(pa.list_(pa.int64())))}
+
+    def describe(batch: pa.RecordBatch) -> Iterator[dict]:
+        rows = [_all_spans(personal, terms) for personal, terms in zip(
             batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
         base = [[span for span in spans if span[1] in KINDS] for spans in rows]
         spell = lambda spans: ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
@@ -219,9 +233,11 @@ def find_private(documents: DataFrame) -> DataFrame:
                                        pa.string()),
                "spans": pa.array([spell(spans) for spans in rows], pa.string())}
 
+    found = map_batches(documents.select(F.col("doc_id").cast("long"), _text_key(), "text"),
+                        "doc_id long, text_key long, personal array<array<long>>", find)
     return map_batches(
-        _with_term_spans(documents.select(F.col("doc_id").cast("long"), "text")).select("doc_id", "text", "__terms"),
-        "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string", find)
+        found.join(_term_spans(documents), "text_key", "left").select("doc_id", "personal", "terms"),
+        "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string", describe)
 
 
 def sanitize(documents: DataFrame) -> DataFrame:
@@ -233,20 +249,20 @@ def sanitize(documents: DataFrame) -> DataFrame:
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cleaned = []
-            for value, terms in zip(batch.column(text).to_pylist(), batch.column(len(columns)).to_pylist(),
-                                    strict=True):
+            arrays, cleaned = batch.column(0).flatten(), []
+            for value, terms in zip(arrays[text].to_pylist(), batch.column(1).to_pylist(), strict=True):
                 parts, free = [], 0
-                for start, kind, end in _all_spans(value or "", terms):
+                for start, kind, end in _all_spans(personal_spans(value or ""), terms):
                     if start >= free:
                         parts += [value[free:start], {"removed": "", "generalised": "[term]"}.get(kind, f"[{kind}]")]
                     free = max(free, end)
                 cleaned.append("".join([*parts, value[free:]]) if parts else value)
-            arrays = batch.columns[:-1]
-            arrays[text] = pa.array(cleaned, batch.column(text).type)
+            arrays[text] = pa.array(cleaned, arrays[text].type)
             yield pa.RecordBatch.from_arrays(arrays, columns)
 
-    return _with_term_spans(documents).select(*columns, "__terms").mapInArrow(clean, documents.schema)
+    rows = documents.select(F.struct(*[F.col(f"`{name}`") for name in columns]).alias("row"), _text_key())
+    return (rows.join(_term_spans(documents), "text_key", "left").select("row", "terms")
+            .mapInArrow(clean, documents.schema))
 
 
 def private_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
