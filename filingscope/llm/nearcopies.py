@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.llm.texthash import blocks, mix, shingle_sets, shingles
@@ -91,20 +91,21 @@ def shingle_index(documents: DataFrame, common: np.ndarray, percent: int) -> Dat
                        "doc_id long, n long, key long, group long, prefix array<long>", index)
 
 
-def _least_overlap(a: Column, b: Column, percent: int) -> Column:
-    return F.ceil(F.lit(percent) * (a + b) / (100 + percent))
-
-
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs that can still reach the threshold: what their prefixes share and the
-    most that can follow suffice.  What follows stands after the last common
-    place of both, and outside the prefix that ends first."""
-    behind = lambda n: F.ceil(F.lit(percent) * n / 100) - 1
-    rest = F.least(F.col("na") - F.max("pa") - 1, F.col("nb") - F.max("pb") - 1,
-                   behind(F.greatest("na", "nb")))
+    """Pairs that can still reach the threshold.
+
+    Sets that need k common shingles share one among the first size - k + 1 of
+    both, so only those count.  What they share there and the most that can
+    follow the last common place must suffice.
+    """
+    needed = F.ceil(F.lit(percent) * (F.col("na") + F.col("nb")) / (100 + percent))
     return (pairs.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-            .groupBy("a", "b", "na", "nb").agg((F.sum("weight") + rest).alias("most"))
-            .where(F.col("most") >= _least_overlap(F.col("na"), F.col("nb"), percent)).select("a", "b"))
+            # A row of weight w stands for w common shingles that end at its place.
+            .where((F.col("pa") - F.col("weight") < F.col("na") - needed)
+                   & (F.col("pb") - F.col("weight") < F.col("nb") - needed))
+            .groupBy("a", "b", "na", "nb").agg((F.sum("weight") + F.least(
+                F.col("na") - F.max("pa"), F.col("nb") - F.max("pb")) - 1).alias("most"))
+            .where(F.col("most") >= needed).select("a", "b"))
 
 
 def _confirmed(documents: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int, folder: str) -> DataFrame:
