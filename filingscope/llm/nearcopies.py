@@ -91,20 +91,23 @@ def shingle_index(documents: DataFrame, common: np.ndarray, percent: int) -> Dat
                        "doc_id long, n long, key long, group long, prefix array<long>", index)
 
 
-def _promising(pairs: DataFrame, percent: int) -> DataFrame:
+def _promising(pairs: DataFrame, percent: int, depth: float = 1.0) -> DataFrame:
     """Pairs that can still reach the threshold.
 
-    Sets that need k common shingles share one among the first size - k + 1 of
-    both, so only those count.  What they share there and the most that can
-    follow the last common place must suffice.
+    Sets that need m common shingles share at least k of them among the first
+    size - m + k of both, so only those count.  What they share there and the
+    most that can follow must suffice.  A larger k rejects more pairs but reads
+    more rows; ``depth`` is its share of the largest k that prefixes allow.
     """
     needed = F.ceil(F.lit(percent) * (F.col("na") + F.col("nb")) / (100 + percent))
+    largest = needed - F.ceil(F.lit(percent) * F.greatest("na", "nb") / 100) + 1
+    k = F.greatest(F.lit(1), F.floor(largest * depth))
+    # A row of weight w stands for w common shingles that end at its place.
+    early = lambda place, size: F.col(place) - F.col("weight") + 1 < F.col(size) - needed + k
+    following = F.least(F.col("na") - F.max("pa") - 1, F.col("nb") - F.max("pb") - 1, needed - k)
     return (pairs.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-            # A row of weight w stands for w common shingles that end at its place.
-            .where((F.col("pa") - F.col("weight") < F.col("na") - needed)
-                   & (F.col("pb") - F.col("weight") < F.col("nb") - needed))
-            .groupBy("a", "b", "na", "nb").agg((F.sum("weight") + F.least(
-                F.col("na") - F.max("pa"), F.col("nb") - F.max("pb")) - 1).alias("most"))
+            .where(early("pa", "na") & early("pb", "nb"))
+            .groupBy("a", "b", "na", "nb").agg((F.sum("weight") + following).alias("most"))
             .where(F.col("most") >= needed).select("a", "b"))
 
 
@@ -209,7 +212,7 @@ def _named_classes(spark: SparkSession, documents: DataFrame, percent: int) -> t
     right = placed.select("token", F.col("class").alias("b"), F.col("n").alias("nb"), F.col("place").alias("pb"),
                           F.col("component").alias("cb"))
     facing = left.join(right.select("token", "cb").distinct(), "token").where(F.col("ca") < F.col("cb"))
-    rest = _confirmed(documents, classes, _promising(facing.join(right, ["token", "cb"]), percent), percent,
+    rest = _confirmed(documents, classes, _promising(facing.join(right, ["token", "cb"]), percent, 0.5), percent,
                       f"{folder}/rest")
     components = _components(links.unionByName(rest))
     (classes.join(components, "class", "left").select("n", "key", F.coalesce("component", "class").alias("component_id"))
