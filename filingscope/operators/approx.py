@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,9 +26,14 @@ ship_by_value(__name__)
 
 
 def approx_unique_clients_per_company(base_table: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per company (HLL++, relative s.d. ``rsd``)."""
+    """Estimated distinct clients per company (relative s.d. ``rsd``).
+
+    The sketches list the clients of small companies and grow only for large
+    ones, so many companies fit in a task.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))  # in bits, of a full sketch
     return base_table.groupBy("cik").agg(
-        F.greatest(F.approx_count_distinct("ip_address", rsd), F.lit(1)).cast("bigint")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("ip_address", size)), F.lit(1)).cast("bigint")
         .alias("clients_estimate"))
 
 

@@ -13,24 +13,19 @@ from pyspark.sql import functions as F
 from filingscope.session import checkpoint_dir
 
 
-def client_day_baskets(base_table: DataFrame) -> DataFrame:
-    """Distinct (ip_address, access_date, cik) of requests with a known date.
+def co_requested_pairs(base_table: DataFrame) -> DataFrame:
+    """(cik_a < cik_b, client_days): client-days that asked for both companies.
 
     A basket is one client's companies on one day.  Because the cleaning rule
     keeps only client-days with fewer than 50 lines, a basket holds at most
     49 companies: that bound is what makes pairing within a basket safe.
     """
-    return (base_table.where(F.col("access_date").isNotNull())
-            .select("ip_address", "access_date", "cik").distinct())
-
-
-def co_requested_pairs(base_table: DataFrame) -> DataFrame:
-    """(cik_a < cik_b, client_days): baskets holding both companies."""
-    b = client_day_baskets(base_table)
-    left = b.select("ip_address", "access_date", F.col("cik").alias("cik_a"))
-    right = b.select("ip_address", "access_date", F.col("cik").alias("cik_b"))
-    pairs = left.join(right, ["ip_address", "access_date"]).where(F.col("cik_a") < F.col("cik_b"))
-    return pairs.groupBy("cik_a", "cik_b").agg(F.count(F.lit(1)).alias("client_days"))
+    baskets = (base_table.where(F.col("access_date").isNotNull()).groupBy("ip_address", "access_date")
+               .agg(F.sort_array(F.collect_set("cik")).alias("ciks")))
+    later = F.slice("ciks", F.col("place") + 2, F.size("ciks"))
+    return (baskets.select("ciks", F.posexplode("ciks").alias("place", "cik_a"))
+            .select("cik_a", F.explode(later).alias("cik_b"))
+            .groupBy("cik_a", "cik_b").agg(F.count(F.lit(1)).alias("client_days")))
 
 
 def co_requested_companies(base_table: DataFrame, min_client_days: int = 3) -> DataFrame:

@@ -19,19 +19,6 @@ def _rows():
     return F.count(F.lit(1))
 
 
-def _with_client_day_lines(logs: DataFrame) -> DataFrame:
-    """Each line with the line count of its client-day (NULL when no address).
-
-    The counts are a two-phase aggregate; the join back is a left join on
-    (address, date) that adaptive execution splits when one client-day is hot.
-    """
-    counts = requests_per_client(logs).select(
-        F.col("ip_address").alias("__ip"), F.col("access_date").alias("__day"),
-        F.col("requests").alias("__client_lines"))
-    cond = (F.col("ip_address") == F.col("__ip")) & F.col("access_date").eqNullSafe(F.col("__day"))
-    return logs.join(counts, cond, "left").drop("__ip", "__day")
-
-
 def high_volume_clients(logs: DataFrame, request_limit: int = REQUEST_LIMIT) -> DataFrame:
     """Client-days at or above the limit and what they asked for."""
     valid_time = F.when(is_clock_time("access_time"), F.col("access_time"))
@@ -46,26 +33,26 @@ def high_volume_clients(logs: DataFrame, request_limit: int = REQUEST_LIMIT) ->
     return stats.where(F.col("requests") >= request_limit)
 
 
-RULES = ("no_address", "crawler", "failed", "volume")
-
-
 def traffic_filter_summary(logs: DataFrame, request_limit: int = REQUEST_LIMIT) -> DataFrame:
     """Per access_date, lines charged to the first cleaning rule they fail.
 
     Rules in order: no_address, crawler (flag not 0, NULL included), failed
     (status NULL or >= 400), volume (client-day at or above the limit);
     otherwise kept.  ``lines`` equals the sum of the five counts.
+
+    Lines are counted per client-day first; the volume rule then needs no join.
     """
-    lines = _with_client_day_lines(logs)
-    rule = (F.when(F.col("ip_address").isNull(), F.lit("no_address"))
-            .when(F.coalesce(F.col("crawler") != 0, F.lit(True)), F.lit("crawler"))
-            .when(F.coalesce(F.col("code") >= STATUS_LIMIT, F.lit(True)), F.lit("failed"))
-            .when(F.col("__client_lines") >= request_limit, F.lit("volume"))
-            .otherwise(F.lit("kept")))
-    lines = lines.withColumn("__rule", rule)
-    return lines.groupBy("access_date").agg(
-        _rows().alias("lines"),
-        *[F.count(F.when(F.col("__rule") == r, 1)).alias(r) for r in (*RULES, "kept")])
+    crawler = F.coalesce(F.col("crawler") != 0, F.lit(True))
+    failed = ~crawler & F.coalesce(F.col("code") >= STATUS_LIMIT, F.lit(True))
+    client_days = logs.groupBy("ip_address", "access_date").agg(
+        _rows().alias("all"), F.count_if(crawler).alias("crawlers"), F.count_if(failed).alias("failures"))
+    known, heavy = F.col("ip_address").isNotNull(), F.col("all") >= request_limit
+    rest = F.col("all") - F.col("crawlers") - F.col("failures")
+    charged = {"no_address": (~known, F.col("all")), "crawler": (known, F.col("crawlers")),
+               "failed": (known, F.col("failures")), "volume": (known & heavy, rest), "kept": (known & ~heavy, rest)}
+    return client_days.groupBy("access_date").agg(
+        F.sum("all").alias("lines"),
+        *[F.sum(F.when(where, n).otherwise(0)).alias(rule) for rule, (where, n) in charged.items()])
 
 
 def status_class(code) -> F.Column:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingscope.session import scratch_dir
 from filingscope.sinks.tables import append_table, write_table
 from filingscope.sources.archives import archive_lines, typed_archive_lines, unreadable_archives
-from filingscope.sources.tables import read_table, spread
+from filingscope.sources.tables import path_exists, read_table, spread
 
 
 def read_zipped_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,13 +25,17 @@ def ingest_log_archives_job(spark: SparkSession, tables_dir: str,
                             quarantine: str | None = None) -> DataFrame:
     """Typed rows of every readable archive, keyed by (archive_name, line_number).
 
-    With ``log_table``, appends the rows to that typed log table (partitioned
-    by access_date); with ``quarantine``, records the unreadable archives.
+    Appends the rows to the typed log table ``log_table`` (partitioned by
+    access_date) and records the unreadable archives in ``quarantine``; both are
+    new shared folders if not given.  Archives that the log table already holds
+    are not appended again.  Returns the log table.
     """
     archives = spread(read_table(spark, tables_dir, "log_archive"))
-    rows = typed_archive_lines(archives)
-    if log_table:
-        append_table(rows, log_table, ["access_date"])
-    if quarantine:
-        write_table(unreadable_archives(archives), quarantine)
-    return rows
+    log_table = log_table or scratch_dir(spark, "archived-log")
+    new, schema = archives, typed_archive_lines(archives).schema
+    if path_exists(spark, log_table):
+        held = spark.read.schema(schema).parquet(log_table).select("archive_name").distinct()
+        new = archives.join(held, "archive_name", "left_anti")
+    append_table(typed_archive_lines(new), log_table, ["access_date"])
+    write_table(unreadable_archives(archives), quarantine or scratch_dir(spark, "quarantine"))
+    return spark.read.schema(schema).parquet(log_table).select(*schema.names)

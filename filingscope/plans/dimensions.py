@@ -15,21 +15,23 @@ from filingscope.operators.dimensions import load_outcomes
 from filingscope.operators.integrity import cascade_delete, cascade_update
 from filingscope.plans.common import DIMENSIONS_SQL, dimensions, filing_complete, with_blocks
 from filingscope.session import scratch_dir
-from filingscope.sinks.tables import write_table
+from filingscope.sinks.tables import stored, write_table
+from filingscope.sinks.text import export_delimited
 
 
 def load_dimensions_job(spark: SparkSession, tables_dir: str,
                         output_dir: str | None = None) -> DataFrame:
     """Kept and rejected line counts per dimension table.
 
-    With ``output_dir``, also publishes the four kept tables and the rejected
-    lines (table_name, line_no, reason) there, parents first.
+    Writes the four kept tables and the rejected lines (table_name, line_no,
+    reason), parents first.  Like all jobs here that write, it uses
+    ``output_dir`` or else a new folder under the shared checkpoint folder.
     """
     dims = dimensions(spark, tables_dir)
-    if output_dir:
-        for name in ("industry", "form", "company", "filing"):
-            write_table(getattr(dims, name), f"{output_dir}/{name}")
-        write_table(dims.rejects, f"{output_dir}/rejects")
+    out = output_dir or scratch_dir(spark, "dimensions")
+    for name in ("industry", "form", "company", "filing"):
+        write_table(getattr(dims, name), f"{out}/{name}")
+    write_table(dims.rejects, f"{out}/rejects")
     return load_outcomes(dims)
 
 
@@ -46,8 +48,10 @@ def dimension_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions(spark, tables_dir).rejects
 
 
-def build_filing_complete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filing_complete(spark, tables_dir)
+def build_filing_complete_job(spark: SparkSession, tables_dir: str,
+                              output_dir: str | None = None) -> DataFrame:
+    """Store the kept filings with their company's name."""
+    return stored(filing_complete(spark, tables_dir), output_dir or scratch_dir(spark, "filing-complete"))
 
 
 def cascade_delete_industry_job(spark: SparkSession, tables_dir: str,
@@ -56,7 +60,7 @@ def cascade_delete_industry_job(spark: SparkSession, tables_dir: str,
     """Delete the kept industries with sic below ``below_sic``, their companies
     and those companies' filings; count what remains and what went.
 
-    With ``output_dir``, writes the three tables after the delete.
+    Writes the three tables after the delete.
     """
     dims = dimensions(spark, tables_dir)
     doomed = dims.industry.where(F.col("sic") < below_sic).select("sic")
@@ -64,10 +68,10 @@ def cascade_delete_industry_job(spark: SparkSession, tables_dir: str,
         dims.industry, dims.company, "sic", doomed)
     _, _, filing_left, filing_gone = cascade_delete(
         dims.company, dims.filing, "cik", company_gone.select("cik"))
-    if output_dir:
-        write_table(industry_left, f"{output_dir}/industry")
-        write_table(company_left, f"{output_dir}/company")
-        write_table(filing_left, f"{output_dir}/filing")
+    out = output_dir or scratch_dir(spark, "after-delete")
+    industry_left = stored(industry_left, f"{out}/industry")
+    company_left = stored(company_left, f"{out}/company")
+    filing_left = stored(filing_left, f"{out}/filing")
 
     def counts(name, left, gone):
         return (left.select(F.lit(1).alias("__left"), F.lit(0).alias("__gone"))
@@ -87,16 +91,15 @@ def cascade_update_sic_job(spark: SparkSession, tables_dir: str, below_sic: int
     """Renumber kept industries with sic below ``below_sic`` to sic + ``offset``
     and carry the change to their companies.  Returns (cik, sic) per company.
 
-    With ``output_dir``, writes the updated industry and company tables.
+    Writes the updated industry and company tables.
     """
     dims = dimensions(spark, tables_dir)
     mapping = dims.industry.where(F.col("sic") < below_sic).select(
         F.col("sic").alias("old"), (F.col("sic") + offset).alias("new"))
     industry, company = cascade_update(dims.industry, dims.company, "sic", mapping)
-    if output_dir:
-        write_table(industry, f"{output_dir}/industry")
-        write_table(company, f"{output_dir}/company")
-    return company.select("cik", "sic")
+    out = output_dir or scratch_dir(spark, "after-update")
+    write_table(industry, f"{out}/industry")
+    return stored(company, f"{out}/company").select("cik", "sic")
 
 
 def co_filer_accessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +160,12 @@ def extract_company(company: DataFrame, width: int = 40) -> DataFrame:
     return company.select("cik", fixed_width("name", width).alias("name"))
 
 
-def extract_company_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_company(dimensions(spark, tables_dir).company)
+def extract_company_job(spark: SparkSession, tables_dir: str,
+                        output_dir: str | None = None) -> DataFrame:
+    """The company extract, also written as headerless comma-separated text."""
+    extract = extract_company(dimensions(spark, tables_dir).company)
+    export_delimited(extract, output_dir or scratch_dir(spark, "company-extract"))
+    return extract
 
 
 # ---------------------------------------------------------------------------

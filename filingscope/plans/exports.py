@@ -1,7 +1,8 @@
 """Export jobs: the delimited text handed to the serving store and extracts.
 
-Each job returns the export's lines as a ``line`` column; ``write_*`` helpers
-put them in their own folder.  ``*_SQL`` constants state the same lines.
+Each job replaces its own export folder, ``output_dir`` or else a new one under
+the session's shared checkpoint folder, and returns the lines as a ``line``
+column.  ``*_SQL`` constants state the same lines.
 """
 
 from __future__ import annotations
@@ -9,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filingscope.plans.common import BASE_TABLE_SQL, base_table, filing_complete, with_blocks
-from filingscope.sinks.text import base_table_lines, filing_complete_lines
+from filingscope.session import scratch_dir
+from filingscope.sinks.text import base_table_lines, exported, filing_complete_lines
 
 
-def export_filing_complete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filing_complete_lines(filing_complete(spark, tables_dir))
+def export_filing_complete_job(spark: SparkSession, tables_dir: str,
+                               output_dir: str | None = None) -> DataFrame:
+    return exported(filing_complete_lines(filing_complete(spark, tables_dir)),
+                    output_dir or scratch_dir(spark, "export-filing-complete"))
 
 
-def export_base_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return base_table_lines(base_table(spark, tables_dir))
+def export_base_table_job(spark: SparkSession, tables_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    return exported(base_table_lines(base_table(spark, tables_dir)),
+                    output_dir or scratch_dir(spark, "export-base-table"))
 
 
 def _sql_field(expr: str, kind: str = "text") -> str:

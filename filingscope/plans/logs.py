@@ -1,6 +1,6 @@
 """Jobs over the log alone: staging, cleaning and traffic reports.
 
-Each ``*_job(spark, tables_dir)`` returns a lazy DataFrame; ``*_SQL``
+Each ``*_job(spark, tables_dir)`` returns a DataFrame; ``*_SQL``
 constants state the same result in SQL over the stored tables.
 """
 
@@ -17,22 +17,30 @@ from filingscope.plans.common import (
     TYPED_LOG_SQL,
     filing_complete,
     processed_logs,
-    sql_whole_time,
     typed_log,
     with_blocks,
 )
 from filingscope.schemas import LOG_FIELDS, LOG_INT_FIELDS
+from filingscope.session import scratch_dir
+from filingscope.sinks.tables import stored
 from filingscope.sources.tables import read_table
 
 
-def stage_request_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed log lines of each file's latest delivery."""
-    return typed_log(spark, tables_dir)
+def stage_request_log_job(spark: SparkSession, tables_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    """Store the typed log lines of each file's latest delivery, by access_date.
 
+    Like all jobs that write, it uses ``output_dir`` or else a new folder under
+    the session's shared checkpoint folder.
+    """
+    return stored(typed_log(spark, tables_dir), output_dir or scratch_dir(spark, "request_log"),
+                  ["access_date"])
 
-def clean_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """processed_logs: successful human requests with their timestamp."""
-    return processed_logs(spark, tables_dir)
+
+def clean_logs_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store processed_logs: successful human requests with their timestamp, by access_date."""
+    return stored(processed_logs(spark, tables_dir), output_dir or scratch_dir(spark, "processed_logs"),
+                  ["access_date"])
 
 
 def requests_per_client_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,5 +188,3 @@ PARSE_FAILURES_SQL = with_blocks(TYPED_LOG_SQL, " UNION ALL ".join(
     f"SELECT '{n}' AS field_name, count(*) FILTER (WHERE {p}) AS present, "
     f"count(*) FILTER (WHERE {p} AND NOT {r}) AS unreadable FROM current_lines"
     for n in traffic.PARSED_FIELDS for p, r in [_sql_reading(n)]))
-
-__all__ = ["sql_whole_time", "LOG_FIELDS"]

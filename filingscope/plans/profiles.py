@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filingscope.operators import profiles
-from filingscope.plans.common import DIMENSIONS_SQL, dimensions, with_blocks
-from filingscope.sinks.text import export_lines, profile_lines
+from filingscope.plans.common import dimensions
+from filingscope.session import scratch_dir
+from filingscope.sinks.tables import stored
+from filingscope.sinks.text import export_lines, exported, profile_lines
 from filingscope.sources.tables import read_table
 
 
@@ -21,17 +23,22 @@ def extract_class_text_job(spark: SparkSession, tables_dir: str,
 
 def build_company_profiles_job(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None) -> DataFrame:
-    """Named profile fields per fetched page; with ``output_dir``, also writes
-    them as headerless pipe-separated lines there."""
-    result = profiles.build_company_profiles(read_table(spark, tables_dir, "profile_page"))
-    if output_dir:
-        export_lines(profile_lines(result), output_dir)
+    """Named profile fields per fetched page, also written as headerless
+    pipe-separated lines to ``output_dir`` or else a new shared folder."""
+    result = _company_profiles(spark, tables_dir)
+    export_lines(profile_lines(result), output_dir or scratch_dir(spark, "profiles"))
     return result
 
 
-def export_company_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pipe-separated lines the company file is loaded from."""
-    return profile_lines(build_company_profiles_job(spark, tables_dir))
+def _company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.build_company_profiles(read_table(spark, tables_dir, "profile_page"))
+
+
+def export_company_profiles_job(spark: SparkSession, tables_dir: str,
+                                output_dir: str | None = None) -> DataFrame:
+    """Write and return the pipe-separated lines the company file is loaded from."""
+    return exported(profile_lines(_company_profiles(spark, tables_dir)),
+                    output_dir or scratch_dir(spark, "export-profiles"))
 
 
 def profile_urls_job(spark: SparkSession, tables_dir: str,
@@ -41,14 +48,12 @@ def profile_urls_job(spark: SparkSession, tables_dir: str,
 
 def upsert_company_profiles_job(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None) -> DataFrame:
-    """The company table with each company's newest profile merged in; with
-    ``output_dir``, writes the merged table there in one job."""
+    """Store the company table with each company's newest profile merged in, in
+    one commit, at ``output_dir`` or else in a new shared folder."""
     dims = dimensions(spark, tables_dir)
     merged = profiles.upsert_company_profiles(
-        dims.company, build_company_profiles_job(spark, tables_dir), dims.industry)
-    if output_dir:
-        merged.write.mode("overwrite").parquet(output_dir)
-    return merged
+        dims.company, _company_profiles(spark, tables_dir), dims.industry)
+    return stored(merged, output_dir or scratch_dir(spark, "company"))
 
 
 PROFILE_URLS_SQL = """
@@ -56,5 +61,3 @@ SELECT CAST(regexp_extract(trim(cik), '^([0-9]+)', 1) AS BIGINT) AS cik,
        'https://registry.example.test/company/detail?cik='
          || CAST(CAST(regexp_extract(trim(cik), '^([0-9]+)', 1) AS BIGINT) AS VARCHAR) || '&view=full' AS url
 FROM scrape_key WHERE regexp_matches(trim(cik), '^[0-9]+(\\.[0-9]+)?$')"""
-
-__all__ = ["DIMENSIONS_SQL", "with_blocks"]

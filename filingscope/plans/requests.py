@@ -18,12 +18,25 @@ from filingscope.plans.common import (
     filing_complete,
     with_blocks,
 )
-
-
-def build_base_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every successful human request for a known filing, with the filing's
-    date and form and the company name."""
-    return base_table(spark, tables_dir)
+from filingscope.session import scratch_dir
+from filingscope.sinks.tables import stored
+from filingscope.sinks.text import base_table_lines, export_lines, filing_complete_lines
+
+
+def build_base_table_job(spark: SparkSession, tables_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """Store every successful human request for a known filing, with the
+    filing's date and form and the company name.
+
+    Writes the table ``base_table`` by access_date, and the delimited text of
+    ``base_table`` and ``filing_complete`` under ``export``, to ``output_dir``
+    or else a new folder under the session's shared checkpoint folder.
+    """
+    out = (output_dir or scratch_dir(spark, "requests")).rstrip("/")
+    rows = stored(base_table(spark, tables_dir), f"{out}/base_table", ["access_date"])
+    export_lines(base_table_lines(rows), f"{out}/export/base_table")
+    export_lines(filing_complete_lines(filing_complete(spark, tables_dir)), f"{out}/export/filing_complete")
+    return rows
 
 
 def top_companies_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -6,14 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of a partition together, so that not every task writes a
+    file for every partition; adaptive execution splits the large ones."""
+    return df.hint("rebalance", *[F.col(name) for name in partition_by])
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df`` (a new snapshot)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = (_gathered(df, partition_by) if partition_by else df).write
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``."""
     writer = df.write.mode("append")
@@ -28,7 +41,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     Spark's dynamic partition overwrite stages the new files and swaps each
     partition in at commit, so a job stopped mid-write leaves the old data.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
