@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from filingscope.tasks import ship_by_value
 
 KINDS = ("email", "ip", "card", "phone")
 NEAR = 5            # words on either side of an entity that count as next to it
-SUPPORT = 3         # different surroundings, on either side, that must show a term next to an entity
+SUPPORT = 3         # different texts, or surroundings in a text, that must show a term next to an entity
 GENERALISE, REMOVE = 0.9, 0.95
 _FILTER_BITS = 22   # the words of interest are preselected by a bitmap of 2**22 bits
 
@@ -40,6 +41,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_WORD = re.compile(r"[^ \t-\r]+")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,22 +87,38 @@ def _hashes(texts: list[str]) -> np.ndarray:
 
 
 def _neighbours(batch: pa.RecordBatch) -> Iterator[dict]:
-    """Each word near an entity on its line: entity, term and both surroundings, hashed."""
-    entities, terms, left, right = [], [], [], []
-    for text in batch.column(0).to_pylist():
+    """Per text, entity and word near it on its line, all hashed: how often the
+    word stands there, and in how many different surroundings.  Words that hold
+    part of a personal span do not count; term 0 is the entity itself."""
+    keys, entities, terms, counts, surroundings = [], [], [], [], []
+    for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
         spans = personal_spans(text or "")
-        for start, kind, end in spans:
-            before = text[max(text.rfind("\n", 0, start) + 1, start - 40 * NEAR):start]
-            line = text.find("\n", end)
-            after = text[end:min(len(text) if line < 0 else line, end + 40 * NEAR)]
-            before, after = before.split()[-NEAR:], after.split()[:NEAR]
-            for word in {w.translate(_TO_LOWER) for w in before + after}:
-                if not _DIGIT.search(word) and "@" not in word:
-                    entities.append(KINDS[kind] + text[start:end])
-                    terms.append(word)
-                    left.append(" ".join(before))
-                    right.append(" ".join(after))
-    yield {"entity": _hashes(entities), "term": _hashes(terms), "before": _hashes(left), "after": _hashes(right)}
+        if not spans:
+            continue
+        words = [m.span() for m in _WORD.finditer(text)]
+        starts = [start for start, _ in words]
+        held = [(bisect_right(starts, start) - 1, bisect_left(starts, end)) for start, _, end in spans]
+        personal = {i for first, stop in held for i in range(first, stop)}
+        beside: dict[tuple[str, str], tuple[set, set]] = {}
+        for (start, kind, end), (first, stop) in zip(spans, held, strict=True):
+            left, right = max(0, first - NEAR), min(len(words), stop + NEAR)
+            left = max(left, bisect_left(starts, text.rfind("\n", starts[left], start)))
+            line = text.find("\n", end, words[right - 1][1])
+            right = right if line < 0 else bisect_left(starts, line)
+            around, entity = text[starts[left]:words[right - 1][1]], KINDS[kind] + text[start:end]
+            near = {i: text[slice(*words[i])].translate(_TO_LOWER) for i in range(left, right) if i not in personal}
+            for place, term in [(first, ""), *near.items()]:
+                places, seen = beside.setdefault((entity, term), (set(), set()))
+                places.add(start if not term else place)
+                seen.add(around)
+        for (entity, term), (places, seen) in beside.items():
+            keys.append(key)
+            entities.append(entity)
+            terms.append(term)
+            counts.append(len(places))
+            surroundings.append(len(seen))
+    yield {"text_key": pa.array(keys, pa.int64()), "entity": _hashes(entities), "term": _hashes(terms),
+           "n": pa.array(counts, pa.int64()), "surroundings": pa.array(surroundings, pa.int64())}
 
 
 _TO_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
@@ -131,17 +149,18 @@ def revealing_terms(spark: SparkSession, documents: DataFrame) -> DataFrame | No
     """``term`` (hash of the lower-cased word) and ``remove`` (else generalise)
     of every word that reveals an entity; None if there is none.
 
-    Occurrences count by how many different words precede and follow the entity,
-    whichever is less, so copies of a passage, also with a word changed, do not
-    make its words suspicious.
+    Copies of a text count once next to an entity, so they alone do not make its
+    words suspicious.  Different texts count each, also where they share the line
+    that holds the entity, as a signature does.
     """
     folder = scratch_dir(spark, "privacy")
-    near = map_batches(documents.select("text"), "entity long, term long, before long, after long", _neighbours)
+    near = map_batches(documents.select(_text_key(), "text"),
+                       "text_key long, entity long, term long, n long, surroundings long", _neighbours)
     near.distinct().write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    seen = F.least(F.countDistinct("before"), F.countDistinct("after"))
-    (near.groupBy("entity", "term").agg(seen.alias("together")).where(F.col("together") >= SUPPORT)
-     .join(near.groupBy("entity").agg(seen.alias("entities")), "entity")
+    (near.where(F.col("term") != 0).groupBy("entity", "term")
+     .agg(F.sum("n").alias("together"), F.sum("surroundings").alias("seen")).where(F.col("seen") >= SUPPORT)
+     .join(near.where(F.col("term") == 0).groupBy("entity").agg(F.sum("n").alias("entities")), "entity")
      .write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
     if pairs.isEmpty():

@@ -124,6 +124,19 @@ def test_word_beside_one_address_is_revealing(spark):
     assert "zorro" not in clean[0] and "[email]" in clean[0] and clean[9] == rows[9][1] and clean[60] is None
 
 
+@pytest.mark.parametrize("line", ["zorro84 me@mail.example", "Contact zorro84 at me@mail.example {}",
+                                  "{} me@mail.example @zorro84"])
+def test_revealing_word_in_fixed_wording(spark, line):
+    # Invented mail address and nickname.
+    dice = random.Random(3)
+    prose = lambda n: " ".join("".join(dice.choices("abcdefgh", k=5)) for _ in range(n))
+    rows = [(i, prose(20) + "\n" + line.format(prose(3)) + "\n" + prose(20)) for i in range(6)]
+    rows += [(i, prose(60) + " Contact at") for i in range(6, 200)]
+    clean = {r[0]: r[1] for r in privacy.sanitize(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("zorro" in text for text in clean.values())
+    assert all(clean[i].startswith(rows[i][1][:119]) for i in range(200))
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 7), ["a", "b", None][i % 3]) for i in range(3000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
