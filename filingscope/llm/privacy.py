@@ -149,38 +149,62 @@ def revealing_terms(spark: SparkSession, documents: DataFrame) -> DataFrame | No
     """``term`` (hash of the lower-cased word) and ``remove`` (else generalise)
     of every word that reveals an entity; None if there is none.
 
-    Copies of a text count once next to an entity, so they alone do not make its
-    words suspicious.  Different texts count each, also where they share the line
-    that holds the entity, as a signature does.
+    Everything is counted over distinct texts, so copies neither make a word
+    suspicious nor hide one.  Different texts count each, also where they share
+    the line that holds the entity, as a signature does.
     """
     folder = scratch_dir(spark, "privacy")
     near = map_batches(documents.select(_text_key(), "text"),
                        "text_key long, entity long, term long, n long, surroundings long", _neighbours)
     near.distinct().write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    (near.where(F.col("term") != 0).groupBy("entity", "term")
+    (documents.groupBy(_text_key()).agg(F.count(F.lit(1)).alias("copies"), F.max(F.length("text")).alias("size"))
+     .write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
+    characters = texts.agg(F.sum("size")).first()[0] or 1
+
+    def shown(total: int) -> Column:
+        content = F.log2(F.lit(float(total)) / F.col("entities"))
+        return 1 - F.log2(F.col("n") / F.col("together")) / content
+
+    # Words that stand next to too many other entities need no count over all
+    # texts: n is at least what is seen here, and there are fewer words than characters.
+    words = near.where(F.col("term") != 0)
+    least = words.groupBy("term", "text_key").agg(F.max("n").alias("n")).groupBy("term").agg(F.sum("n").alias("n"))
+    (words.groupBy("entity", "term")
      .agg(F.sum("n").alias("together"), F.sum("surroundings").alias("seen")).where(F.col("seen") >= SUPPORT)
      .join(near.where(F.col("term") == 0).groupBy("entity").agg(F.sum("n").alias("entities")), "entity")
+     .join(least, "term").where(shown(characters) >= GENERALISE).drop("n")
      .write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
     if pairs.isEmpty():
         return None
     wanted = np.unpackbits(np.frombuffer(_bitmap(pairs.select("term")), np.uint8)).view(bool)
 
-    def count(batch: pa.RecordBatch) -> Iterator[dict]:
-        for _, offsets, data in blocks(batch.column(0)):
-            words = word_hashes(data, offsets)[0].view(np.int64)
-            terms, counts = np.unique(words[wanted[_bit(words)]], return_counts=True)
-            yield {"term": np.append(terms, 0), "n": np.append(counts, 0), "words": np.append(
-                np.zeros(len(terms), np.int64), len(words))}
+    # Texts that may have copies are counted by themselves, so that one of each is added up.
+    copied = np.unpackbits(np.frombuffer(_bitmap(
+        texts.where(F.col("copies") > 1).select("text_key")), np.uint8)).view(bool)
 
-    (map_batches(documents.select("text"), "term long, n long, words long", count)
+    def count(batch: pa.RecordBatch) -> Iterator[dict]:
+        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        alone = ~copied[_bit(keys)]
+        for row, offsets, data in blocks(batch.column(1)):
+            words, firsts = word_hashes(data, offsets)
+            words, single = words.view(np.int64), alone[row:row + len(offsets) - 1]
+            groups = [(None, words[np.repeat(single, np.diff(firsts))])]
+            groups += [(keys[row + i], words[firsts[i]:firsts[i + 1]]) for i in np.flatnonzero(~single)]
+            for key, held in groups:
+                terms, counts = np.unique(held[wanted[_bit(held)]], return_counts=True)
+                yield {"text_key": pa.array([key] * (len(terms) + 1), pa.int64()), "term": np.append(terms, 0),
+                       "n": np.append(counts, 0), "words": np.append(np.zeros(len(terms), np.int64), len(held))}
+
+    once = lambda name: F.when(F.col("text_key").isNull(), F.sum(name)).otherwise(F.max(name)).alias(name)
+    (map_batches(documents.select(_text_key(), "text"), "text_key long, term long, n long, words long", count)
+     .groupBy("text_key", "term").agg(once("n"), once("words"))
      .groupBy("term").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).write.parquet(f"{folder}/counts"))
     counts = spark.read.parquet(f"{folder}/counts")
     total = counts.agg(F.sum("words")).first()[0]
-    content = F.log2(F.lit(float(total)) / F.col("entities"))
-    shown = 1 - F.log2(F.greatest("n", "together") / F.col("together")) / content
-    (pairs.join(counts.drop("words"), "term").groupBy("term").agg(F.max(shown).alias("shown"))
+    (pairs.join(counts.drop("words"), "term").groupBy("term").agg(F.max(shown(total)).alias("shown"))
      .where(F.col("shown") >= GENERALISE).select("term", (F.col("shown") >= REMOVE).alias("remove"))
      .write.parquet(f"{folder}/terms"))
     terms = spark.read.parquet(f"{folder}/terms")

@@ -137,6 +137,18 @@ def test_revealing_word_in_fixed_wording(spark, line):
     assert all(clean[i].startswith(rows[i][1][:119]) for i in range(200))
 
 
+def test_copies_do_not_change_what_is_revealing(spark):
+    # Invented mail address, nickname and ordinary word.
+    dice = random.Random(4)
+    prose = lambda n: " ".join("".join(dice.choices("abcdefgh", k=5)) for _ in range(n))
+    texts = [f"{prose(20)} zorro {prose(1)} me@mail.example ordinary {prose(20)}" for _ in range(4)] * 50
+    texts += [f"{prose(40)} ordinary" for _ in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    clean = [r[0] for r in privacy.sanitize(documents).select("text").collect()]
+    assert not any("zorro" in text for text in clean)
+    assert all("ordinary" in text for text in clean)
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 7), ["a", "b", None][i % 3]) for i in range(3000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
