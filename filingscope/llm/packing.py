@@ -24,8 +24,8 @@ from filingscope.llm.workers import map_batches, worker_state
 from filingscope.tasks import ship_by_value
 
 LENGTH = 2048
-# Pieces packed together in memory.  A block leaves at most a few sequences
-# partly filled, so larger blocks would save well under one sequence in a hundred.
+# Pieces packed together in memory.  Every block holds the whole table's mix of
+# lengths, so larger blocks would save well under one sequence in a hundred.
 BLOCK = 16_384
 _WEIGHTS = (1.0, 0.01, 0.01)  # of tokens, documents and attention cost in the norm
 _CACHED_WORDS = 300_000  # per Python worker, about 100 MB
@@ -155,7 +155,8 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, documents: int | None =
     """Add ``sequence_id`` and ``offset`` to every piece.
 
     ``documents`` and ``attention`` limit the documents and the attention cost
-    of a sequence; by default neither binds before the tokens do.
+    of a sequence; by default neither binds before the tokens do.  Pieces are
+    first spread by a hash, so that long and short ones meet however they are stored.
     """
     documents, attention = documents or length, attention or length * length
 
@@ -184,7 +185,9 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, documents: int | None =
             yield flush()
 
     schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    return pieces.mapInArrow(pack, f"{schema}, sequence_id long, offset long")
+    spread = F.xxhash64(*[F.col(f"`{name}`") for name in pieces.columns])
+    return (pieces.repartition(spread).sortWithinPartitions(spread)
+            .mapInArrow(pack, f"{schema}, sequence_id long, offset long"))
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = LENGTH, **limits) -> DataFrame:

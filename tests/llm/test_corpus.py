@@ -176,6 +176,15 @@ def test_packing_round_trip(spark, documents, texts):
         assert list(part.offset) == [0, *part.length.cumsum()[:-1]] and part.length.sum() <= 2048
 
 
+def test_long_and_short_pieces_stored_apart_share_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK", 200)
+    pieces = spark.range(2000, numPartitions=4).selectExpr("id AS doc_id", "IF(id < 1000, 1300L, 700L) AS length")
+    packed = packing.pack_pieces(pieces).toPandas()
+    assert sorted(packed.doc_id) == list(range(2000))
+    assert packed.groupby("sequence_id").length.sum().max() <= 2048
+    assert packed.sequence_id.nunique() <= 1100  # 1000 at best, 1500 if the lengths never meet
+
+
 def test_fingerprints_follow_the_text(spark, documents, texts):
     found = fingerprints.edited_fingerprints(documents).toPandas().set_index("doc_id")
     keys = sorted(texts)
