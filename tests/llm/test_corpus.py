@@ -176,6 +176,13 @@ def test_packing_round_trip(spark, documents, texts):
         assert list(part.offset) == [0, *part.length.cumsum()[:-1]] and part.length.sum() <= 2048
 
 
+def test_best_fit_keeps_every_limit():
+    bins, _ = packing.best_fit(np.full(6, 10), tokens=100, documents=2, attention=10_000)
+    assert sorted(np.bincount(bins)) == [2, 2, 2]
+    bins, offsets = packing.best_fit(np.array([50, 50, 10, 10]), tokens=100, documents=100, attention=2600)
+    assert bins[0] != bins[1] and sorted(bins[2:]) == [0, 1] and list(offsets) == [0, 0, 50, 50]
+
+
 def test_long_and_short_pieces_stored_apart_share_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK", 200)
     pieces = spark.range(2000, numPartitions=4).selectExpr("id AS doc_id", "IF(id < 1000, 1300L, 700L) AS length")
