@@ -22,6 +22,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Everything in ASCII but letters; all other characters count as letters.
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+# Everything in ASCII but letters and digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _PAD = np.uint64(0x5851F42D4C957F2D)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filingscope.tasks import ship_by_value
 
@@ -22,15 +23,19 @@ _STEP_SETTINGS = {
 
 
 @contextmanager
-def in_steps(spark: SparkSession) -> Iterator[None]:
+def in_steps(spark: SparkSession, split_bytes: int | None = None) -> Iterator[None]:
     """Settings for jobs in steps that store each result.
 
     Spark deletes a query's shuffle files as soon as it ends: nothing reads them
     again, and they would fill the disks until the driver happens to clean up.
     Batches for Python are small, as their rows hold whole texts or sets.
+    ``split_bytes`` sets how much stored data a task reads at most.
     """
-    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
-    for name, value in _STEP_SETTINGS.items():
+    settings = dict(_STEP_SETTINGS)
+    if split_bytes is not None:
+        settings["spark.sql.files.maxPartitionBytes"] = str(split_bytes)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
@@ -53,7 +58,7 @@ def worker_state(name: str, make: Callable[[], object]) -> object:
 def map_batches(frame: DataFrame, schema: str,
                 function: Callable[[pa.RecordBatch], Iterator[dict]]) -> DataFrame:
     """Apply ``function`` to every Arrow batch; it yields dicts of output columns."""
-    names = [part.split()[0] for part in schema.split(",")]
+    names = T.StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
