@@ -49,7 +49,7 @@ def profile_urls(keys: DataFrame, template: str = PROFILE_URL_TEMPLATE) -> DataF
     digits; its value is the integer part.
     """
     text = F.trim(F.col("cik"))
-    value = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"),
+    value = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?\z"),
                    F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("bigint"))
     return (keys.select(value.alias("cik")).where(F.col("cik").isNotNull())
             .select("cik", profile_url(F.col("cik"), template).alias("url")))

@@ -15,7 +15,8 @@ from filingscope.operators.dimensions import load_outcomes
 from filingscope.operators.integrity import cascade_delete, cascade_update
 from filingscope.plans.common import DIMENSIONS_SQL, dimensions, filing_complete, with_blocks
 from filingscope.session import scratch_dir
-from filingscope.sinks.tables import stored, write_table
+from filingscope.sinks.snapshots import commit_tables
+from filingscope.sinks.tables import stored
 from filingscope.sinks.text import export_delimited
 
 
@@ -23,15 +24,13 @@ def load_dimensions_job(spark: SparkSession, tables_dir: str,
                         output_dir: str | None = None) -> DataFrame:
     """Kept and rejected line counts per dimension table.
 
-    Writes the four kept tables and the rejected lines (table_name, line_no,
-    reason), parents first.  Like all jobs here that write, it uses
-    ``output_dir`` or else a new folder under the shared checkpoint folder.
+    Commits the four kept tables and the rejected lines (table_name, line_no,
+    reason) together (see ``sinks.snapshots``).  Like all jobs here that write,
+    it uses ``output_dir`` or else a new folder under the shared checkpoint folder.
     """
     dims = dimensions(spark, tables_dir)
-    out = output_dir or scratch_dir(spark, "dimensions")
-    for name in ("industry", "form", "company", "filing"):
-        write_table(getattr(dims, name), f"{out}/{name}")
-    write_table(dims.rejects, f"{out}/rejects")
+    commit_tables(spark, output_dir or scratch_dir(spark, "dimensions"), industry=dims.industry, form=dims.form,
+                  company=dims.company, filing=dims.filing, rejects=dims.rejects)
     return load_outcomes(dims)
 
 
@@ -60,7 +59,7 @@ def cascade_delete_industry_job(spark: SparkSession, tables_dir: str,
     """Delete the kept industries with sic below ``below_sic``, their companies
     and those companies' filings; count what remains and what went.
 
-    Writes the three tables after the delete.
+    Commits the three tables after the delete together.
     """
     dims = dimensions(spark, tables_dir)
     doomed = dims.industry.where(F.col("sic") < below_sic).select("sic")
@@ -68,10 +67,8 @@ def cascade_delete_industry_job(spark: SparkSession, tables_dir: str,
         dims.industry, dims.company, "sic", doomed)
     _, _, filing_left, filing_gone = cascade_delete(
         dims.company, dims.filing, "cik", company_gone.select("cik"))
-    out = output_dir or scratch_dir(spark, "after-delete")
-    industry_left = stored(industry_left, f"{out}/industry")
-    company_left = stored(company_left, f"{out}/company")
-    filing_left = stored(filing_left, f"{out}/filing")
+    left = commit_tables(spark, output_dir or scratch_dir(spark, "after-delete"),
+                         industry=industry_left, company=company_left, filing=filing_left)
 
     def counts(name, left, gone):
         return (left.select(F.lit(1).alias("__left"), F.lit(0).alias("__gone"))
@@ -81,9 +78,9 @@ def cascade_delete_industry_job(spark: SparkSession, tables_dir: str,
                         F.coalesce("remaining", F.lit(0)).cast("bigint").alias("remaining"),
                         F.coalesce("deleted", F.lit(0)).cast("bigint").alias("deleted")))
 
-    return (counts("industry", industry_left, industry_gone)
-            .unionByName(counts("company", company_left, company_gone))
-            .unionByName(counts("filing", filing_left, filing_gone)))
+    return (counts("industry", left["industry"], industry_gone)
+            .unionByName(counts("company", left["company"], company_gone))
+            .unionByName(counts("filing", left["filing"], filing_gone)))
 
 
 def cascade_update_sic_job(spark: SparkSession, tables_dir: str, below_sic: int = 2000,
@@ -91,15 +88,15 @@ def cascade_update_sic_job(spark: SparkSession, tables_dir: str, below_sic: int
     """Renumber kept industries with sic below ``below_sic`` to sic + ``offset``
     and carry the change to their companies.  Returns (cik, sic) per company.
 
-    Writes the updated industry and company tables.
+    Commits the updated industry and company tables together, so no company is
+    ever left with the code of an industry that no longer exists.
     """
     dims = dimensions(spark, tables_dir)
     mapping = dims.industry.where(F.col("sic") < below_sic).select(
         F.col("sic").alias("old"), (F.col("sic") + offset).alias("new"))
     industry, company = cascade_update(dims.industry, dims.company, "sic", mapping)
-    out = output_dir or scratch_dir(spark, "after-update")
-    write_table(industry, f"{out}/industry")
-    return stored(company, f"{out}/company").select("cik", "sic")
+    updated = commit_tables(spark, output_dir or scratch_dir(spark, "after-update"), industry=industry, company=company)
+    return updated["company"].select("cik", "sic")
 
 
 def co_filer_accessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingscope.operators import profiles
 from filingscope.plans.common import dimensions
 from filingscope.session import scratch_dir
-from filingscope.sinks.tables import stored
+from filingscope.sinks.snapshots import commit_tables
 from filingscope.sinks.text import export_lines, exported, profile_lines
 from filingscope.sources.tables import read_table
 
@@ -48,12 +48,12 @@ def profile_urls_job(spark: SparkSession, tables_dir: str,
 
 def upsert_company_profiles_job(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None) -> DataFrame:
-    """Store the company table with each company's newest profile merged in, in
-    one commit, at ``output_dir`` or else in a new shared folder."""
+    """Commit the company table with each company's newest profile merged in, as
+    the next version in ``output_dir`` or else in a new shared folder."""
     dims = dimensions(spark, tables_dir)
     merged = profiles.upsert_company_profiles(
         dims.company, _company_profiles(spark, tables_dir), dims.industry)
-    return stored(merged, output_dir or scratch_dir(spark, "company"))
+    return commit_tables(spark, output_dir or scratch_dir(spark, "company"), company=merged)["company"]
 
 
 PROFILE_URLS_SQL = """

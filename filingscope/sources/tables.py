@@ -11,7 +11,7 @@ def table_path(tables_dir: str, name: str) -> str:
 _READS: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
     """The file system of ``path`` and the path as it names it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -19,12 +19,12 @@ def _located(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches ``pattern``, on any file system Spark reads."""
-    fs, path = _located(spark, pattern)
+    fs, path = located(spark, pattern)
     return bool(fs.globStatus(path))
 
 
 def _modified(spark: SparkSession, path: str) -> int:
-    fs, hadoop_path = _located(spark, path)
+    fs, hadoop_path = located(spark, path)
     return fs.getFileStatus(hadoop_path).getModificationTime()
 
 

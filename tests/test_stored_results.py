@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from filingscope.operators.graphs import co_requested_pairs
 from filingscope.operators.traffic import traffic_filter_summary
 from filingscope.plans import archives, dimensions, exports, logs, profiles, requests
+from filingscope.sinks.snapshots import read_committed
 
 
 def test_base_table_is_stored_and_exported(spark, small_dir, scratch):
@@ -29,11 +30,11 @@ def test_dimension_jobs_store_their_tables(spark, small_dir, scratch):
     outcomes = {(r.table_name, r.outcome): r.lines
                 for r in dimensions.load_dimensions_job(spark, small_dir, f"{scratch}/load").collect()}
     for name in ("industry", "form", "company", "filing"):
-        assert spark.read.parquet(f"{scratch}/load/{name}").count() == outcomes[name, "kept"]
+        assert read_committed(spark, f"{scratch}/load", name).count() == outcomes[name, "kept"]
     rejected = sum(n for (_, outcome), n in outcomes.items() if outcome == "rejected")
-    assert spark.read.parquet(f"{scratch}/load/rejects").count() == rejected
+    assert read_committed(spark, f"{scratch}/load", "rejects").count() == rejected
     for row in dimensions.cascade_delete_industry_job(spark, small_dir, output_dir=f"{scratch}/cut").collect():
-        assert spark.read.parquet(f"{scratch}/cut/{row.table_name}").count() == row.remaining
+        assert read_committed(spark, f"{scratch}/cut", row.table_name).count() == row.remaining
     extract = dimensions.extract_company_job(spark, small_dir, f"{scratch}/extract")
     assert spark.read.text(f"{scratch}/extract").count() == extract.count()
 
@@ -44,7 +45,7 @@ def test_exports_and_profiles_are_written(spark, small_dir, scratch):
     rows = profiles.build_company_profiles_job(spark, small_dir, f"{scratch}/profiles").count()
     assert spark.read.text(f"{scratch}/profiles").count() == rows > 0
     merged = profiles.upsert_company_profiles_job(spark, small_dir, f"{scratch}/company").count()
-    assert spark.read.parquet(f"{scratch}/company").count() == merged > 0
+    assert read_committed(spark, f"{scratch}/company", "company").count() == merged > 0
 
 
 def test_archives_are_not_appended_twice(spark, small_dir, scratch):
