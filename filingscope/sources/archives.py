@@ -1,9 +1,12 @@
 """Reading daily log archives (ZIP files holding one ``.csv`` member each).
 
-A ZIP file cannot be split, so each archive is unpacked whole by one task with
-the standard library's ``zipfile``; archives spread over tasks, and lines come
-out in bounded batches.  Everything after unpacking (splitting fields, typing)
-is built-in Spark expressions.
+A ZIP file cannot be split, so one task unpacks each archive with the standard
+library's ``zipfile``; archives spread over tasks.  Members are decompressed in
+pieces, twice: first only to compare checksums, so that a damaged archive gives
+no lines at all, then to give out lines in bounded batches.  A task so holds the
+compressed archives of one batch and a few pieces, however long the members are.
+Everything after unpacking (splitting fields, typing) is built-in Spark
+expressions.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,70 +41,82 @@ ARCHIVE_STATUS_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-BATCH_LINES = 50_000
+BATCH_LINES = 20_000
+PIECE_BYTES = 1 << 18
 
 
-def _open_members(content: bytes) -> list[tuple[str, bytes]]:
-    """Every ``.csv`` member's bytes; raises when the archive cannot be read whole."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        members = []
+def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [info for info in archive.infolist() if info.filename.endswith(".csv")]
+
+
+def _test(content: memoryview) -> None:
+    """Decompress every member in pieces, keeping none; raises if any cannot be read whole.
+
+    ``zipfile`` compares a member's checksum once its last piece is read.
+    """
+    with zipfile.ZipFile(_opened(content)) as archive:
         for info in archive.infolist():
-            data = archive.read(info)  # reading checks the CRC
-            if info.filename.endswith(".csv"):
-                members.append((info.filename, data))
-        return members
+            with archive.open(info) as member:
+                while member.read(PIECE_BYTES):
+                    pass
 
 
-def member_lines(data: bytes) -> Iterator[str]:
+def _opened(content: memoryview) -> io.BufferedIOBase:
+    return pa.BufferReader(content)  # reads the value where it lies
+
+
+def _data_lines(member: io.BufferedIOBase) -> Iterator[str]:
     """Data lines of one member: UTF-8, split at LF with one CR before it
     dropped, the header (first line) and empty lines skipped."""
-    text = data.decode("utf-8", errors="replace")
-    for i, line in enumerate(text.split("\n")):
-        if line.endswith("\r"):
-            line = line[:-1]
-        if i == 0 or line == "":
-            continue
-        yield line
+    for i, line in enumerate(io.BufferedReader(member, PIECE_BYTES)):
+        line = line.removesuffix(b"\n").removesuffix(b"\r")
+        if i and line:
+            yield line.decode("utf-8", errors="replace")
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out: dict[str, list] = {f.name: [] for f in ARCHIVE_LINE_SCHEMA.fields}
+def _lines_of(name: str, content: memoryview) -> Iterator[tuple[str, str, int, str, int]]:
+    with zipfile.ZipFile(_opened(content)) as archive:
+        for info in _members(archive):
+            with archive.open(info) as member:
+                for number, line in enumerate(_data_lines(member), start=1):
+                    yield name, info.filename, number, line, line.count(",") + 1
 
-    def flush():
-        frame = pd.DataFrame(out)
-        for values in out.values():
-            values.clear()
-        return frame
 
+def _error(content: memoryview | None) -> str | None:
+    """Why the archive cannot be read whole, or None if it can."""
+    if content is None:
+        return "no content"
+    try:
+        _test(content)
+    except Exception as error:  # a damaged file can make the codec fail in any way
+        return f"{type(error).__name__}: {error}"
+    return None
+
+
+def _each_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview | None]]:
     for batch in batches:
-        for name, content in zip(batch["archive_name"], batch["content"]):
-            try:
-                members = _open_members(bytes(content))
-            except Exception:
-                continue
-            for member, data in members:
-                for number, line in enumerate(member_lines(data), start=1):
-                    out["archive_name"].append(name)
-                    out["member_name"].append(member)
-                    out["line_number"].append(number)
-                    out["line"].append(line)
-                    out["field_count"].append(line.count(",") + 1)
-                    if len(out["line"]) >= BATCH_LINES:
-                        yield flush()
-    if out["line"]:
-        yield flush()
-
-
-def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for name, content in zip(batch["archive_name"], batch["content"]):
-            try:
-                _open_members(bytes(content))
-                rows.append((name, True, None))
-            except Exception as exc:
-                rows.append((name, False, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(rows, columns=["archive_name", "readable", "error"])
+        for name, content in zip(batch.column(0), batch.column(1), strict=True):
+            yield name.as_py(), memoryview(content.as_buffer()) if content.is_valid else None
+
+
+def _batches(rows: Iterator[tuple], schema: T.StructType) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of at most ``BATCH_LINES`` rows."""
+    types = [pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.bool_() if isinstance(f.dataType, T.BooleanType)
+             else pa.string() for f in schema.fields]
+    while held := list(islice(rows, BATCH_LINES)):
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*held, strict=True), types, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines = (line for name, content in _each_archive(batches) if _error(content) is None
+             for line in _lines_of(name, content))
+    return _batches(lines, ARCHIVE_LINE_SCHEMA)
+
+
+def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    errors = ((name, _error(content)) for name, content in _each_archive(batches))
+    return _batches(((name, error is None, error) for name, error in errors), ARCHIVE_STATUS_SCHEMA)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -110,12 +126,12 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     archive_name, member_name, line_number (1 for the first data line),
     line (untrimmed, without its line end) and field_count.
     """
-    return archives.select("archive_name", "content").mapInPandas(_unpack, ARCHIVE_LINE_SCHEMA)
+    return archives.select("archive_name", "content").mapInArrow(_unpack, ARCHIVE_LINE_SCHEMA)
 
 
 def archive_status(archives: DataFrame) -> DataFrame:
     """Whether each archive can be read whole, with the error when it cannot."""
-    return archives.select("archive_name", "content").mapInPandas(_check, ARCHIVE_STATUS_SCHEMA)
+    return archives.select("archive_name", "content").mapInArrow(_check, ARCHIVE_STATUS_SCHEMA)
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(path))
 
 
+def paths_in(spark: SparkSession, pattern: str) -> set[str]:
+    """Every path that matches ``pattern``."""
+    fs, path = located(spark, pattern)
+    return {status.getPath().toString() for status in fs.globStatus(path) or []}
+
+
 def _modified(spark: SparkSession, path: str) -> int:
     fs, hadoop_path = located(spark, path)
     return fs.getFileStatus(hadoop_path).getModificationTime()

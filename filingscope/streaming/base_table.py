@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filingscope.plans.daily import (
     publish_days,
+    published_days,
     read_published,
     rows_for_days,
 )
@@ -34,10 +35,6 @@ def _dates(rows: DataFrame) -> set[dt.date]:
     return {r[0] for r in rows.select("access_date").distinct().collect() if r[0] is not None}
 
 
-def _published_days(spark: SparkSession, out: str) -> set[dt.date]:
-    return _dates(read_published(spark, out)) if path_exists(spark, f"{out}/base_table") else set()
-
-
 def _dates_of_files(spark: SparkSession, staged_dir: str, files: list[str]) -> set[dt.date]:
     if not files or not path_exists(spark, staged_dir):
         return set()
@@ -51,13 +48,12 @@ def publish_complete_days(spark: SparkSession, staged_dir: str, filing_complete:
     published yet, and again those published days that are ``changed``."""
     out = output_dir.rstrip("/")
     staged = read_staged(spark, staged_dir)
-    published = _published_days(spark, out)
+    published = published_days(spark, out)
     days = {d for d in _dates(staged) if through is None or d <= through} - published
     days |= published & changed
     if not days:
         return []
-    publish, _, _ = rows_for_days(staged, filing_complete, days)
-    publish_days(spark, publish, None, None, days, out)
+    publish_days(spark, rows_for_days(staged, filing_complete, days), days, out)
     return sorted(days)
 
 

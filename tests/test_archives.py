@@ -7,9 +7,12 @@ empty lines, a member that is not ``.csv`` and a truncated archive.
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
-from filingscope.sources.archives import archive_lines, typed_archive_lines, unreadable_archives
+import pyarrow as pa
+
+from filingscope.sources.archives import _unpack, archive_lines, typed_archive_lines, unreadable_archives
 
 HEADER = "ip,date,time,zone,cik,accession,extention,code,size,idx,norefer,noagent,find,crawler,browser"
 
@@ -74,3 +77,29 @@ def test_typed_archive_lines(spark):
     assert rows[("good.zip", 3)]["browser"] == "win"
     assert rows[("good.zip", 4)]["ip_address"] == "nocommas"
     assert rows[("good.zip", 4)]["access_date"] is None
+
+
+def test_member_far_larger_than_memory_use():
+    """Unpacking a member of 50 MB takes a few MB."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z, z.open("log20160101.csv", "w") as member:
+        member.write(HEADER.encode() + b"\n")
+        piece = b"1.2.3.abc,2016-01-01,00:00:01,0,100,0000000100-15-000001,.txt,200,5,0,0,0,0,0,\n" * 10_000
+        for _ in range(60):
+            member.write(piece)
+    archive = pa.RecordBatch.from_pydict({"archive_name": ["long.zip"], "content": [buf.getvalue()]})
+    tracemalloc.start()
+    lines = sum(len(batch) for batch in _unpack(iter([archive])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lines == 600_000
+    assert peak < 20 << 20
+
+
+def test_wrong_checksum_gives_no_lines(spark):
+    """The last bytes of the second member are damaged; the first one is whole."""
+    good = bytearray(_zip({"a.csv": HEADER + "\nx,y", "b.csv": HEADER + "\n" + "1,2,3\n" * 5000}))
+    good[good.rindex(b"PK\x01\x02", 0, good.rindex(b"PK\x01\x02")) - 3] ^= 0xFF
+    stored = spark.createDataFrame([("bad.zip", good), ("none.zip", None)], "archive_name string, content binary")
+    assert archive_lines(stored).count() == 0
+    assert {r[0] for r in unreadable_archives(stored).collect()} == {"bad.zip", "none.zip"}

@@ -3,8 +3,16 @@ flagship plan, filters and column pruning reach the scans."""
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import re
+
+from pyspark.sql import functions as F
+
+from filingscope.operators.staging import stage_request_log
 from filingscope.plans.common import base_table
-from filingscope.plans.daily import daily_rows
+from filingscope.plans.log_store import add_log_files, read_lines
+from tests.compare import rows_of_spark
 
 
 def _plan(df) -> str:
@@ -18,8 +26,19 @@ def test_flagship_plan(spark, small_dir):
     assert "SinglePartition" not in plan
 
 
-def test_daily_run_reads_only_needed_columns(spark, small_dir):
-    publish, _, _ = daily_rows(spark, small_dir, ["2016-01-05"])
-    plan = _plan(publish)
-    scan = [line for line in plan.splitlines() if "request_log" in line and "ReadSchema" in line]
-    assert scan and all("size" not in line and "idx" not in line for line in scan)
+def test_one_day_run_reads_that_day_and_new_files(spark, small_dir, tmp_path):
+    log = spark.read.parquet(f"{small_dir}/request_log.parquet")
+    store = str(tmp_path / "log")
+    day = dt.date(2016, 1, 5)
+    late = F.col("file_name").startswith("log20160107")
+    add_log_files(spark, store, log.where(~late))
+    before = set(glob.glob(f"{store}/lines/*/*.parquet"))
+    assert {dt.date(2016, 1, 7)} <= add_log_files(spark, store, log.where(late)) < {
+        dt.date(2016, 1, 1) + dt.timedelta(days=i) for i in range(14)}
+    # The second run added files and wrote no other anew.
+    assert before < set(glob.glob(f"{store}/lines/*/*.parquet"))
+    plan = _plan(read_lines(spark, store, [day]))
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and "ip_address" in line)
+    assert re.search(r"PartitionFilters: \[[^]]*access_date#\d+ = 2016-01-05", scan)
+    assert rows_of_spark(read_lines(spark, store)) == rows_of_spark(stage_request_log(log))
+    assert add_log_files(spark, store, log) == set()
