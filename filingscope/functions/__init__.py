@@ -1,6 +1,6 @@
 """Column functions: text parsing and formatting, all built-in Spark expressions."""
 
-from filingscope.functions.formatting import csv_field, delimited_line, pipe_field
+from filingscope.functions.formatting import csv_field, delimited_line, pipe_field, plain_field
 from filingscope.functions.parsing import (
     clean_text,
     date_time_text,
@@ -17,5 +17,5 @@ from filingscope.functions.parsing import (
 __all__ = [
     "clean_text", "csv_field", "date_time_text", "delimited_line", "fixed_width",
     "is_clock_time", "null_if_token", "parse_date", "parse_int", "parse_timestamp",
-    "pipe_field", "profile_url", "whole_time",
+    "pipe_field", "plain_field", "profile_url", "whole_time",
 ]

@@ -55,6 +55,21 @@ def profile_urls(keys: DataFrame, template: str = PROFILE_URL_TEMPLATE) -> DataF
             .select("cik", profile_url(F.col("cik"), template).alias("url")))
 
 
+def profiles_to_fetch(keys: DataFrame, pages: DataFrame, template: str = PROFILE_URL_TEMPLATE) -> DataFrame:
+    """The listed keys without a fetched page yet: ``cik, url, attempts, last_status``.
+
+    A key counts once however often it is listed.  One page fetched without error
+    is enough, whatever later attempts gave; so a stopped crawl can go on from here.
+    """
+    fetched = (F.col("status") < 400) & F.col("html").isNotNull()
+    tried = pages.groupBy("cik").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max_by("status", "fetched_at").alias("last_status"),
+        F.max(F.coalesce(fetched, F.lit(False))).alias("done"))
+    return (profile_urls(keys, template).distinct().join(tried, "cik", "left")
+            .where(~F.coalesce("done", F.lit(False)))
+            .select("cik", "url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_status"))
+
+
 def latest_profiles(profiles: DataFrame) -> DataFrame:
     """Per cik, the profile with the latest fetched_at (a two-phase ``max_by``)."""
     cols = [c for c in profiles.columns if c != "cik"]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filingscope.functions import fixed_width
 from filingscope.operators import graphs, reports
@@ -17,7 +18,8 @@ from filingscope.plans.common import DIMENSIONS_SQL, dimensions, filing_complete
 from filingscope.session import scratch_dir
 from filingscope.sinks.snapshots import commit_tables
 from filingscope.sinks.tables import stored
-from filingscope.sinks.text import export_delimited
+from filingscope.sinks.text import export_delimited, export_extract
+from filingscope.sources.delimited import read_extract
 
 
 def load_dimensions_job(spark: SparkSession, tables_dir: str,
@@ -165,6 +167,20 @@ def extract_company_job(spark: SparkSession, tables_dir: str,
     return extract
 
 
+FILING_EXTRACT_SCHEMA = T.StructType([
+    T.StructField("accession", T.StringType()), T.StructField("cik", T.LongType()),
+    T.StructField("filing_date", T.DateType()), T.StructField("form", T.StringType())])
+
+
+def extract_filing_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                       quoted: bool = True) -> DataFrame:
+    """Write the kept filings as headerless comma-separated text, the form in which
+    other systems take them, and return the typed rows read back from it."""
+    path = output_dir or scratch_dir(spark, "filing-extract")
+    export_extract(dimensions(spark, tables_dir).filing.select(*FILING_EXTRACT_SCHEMA.names), path, quoted)
+    return read_extract(spark, path, FILING_EXTRACT_SCHEMA, quoted)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -236,3 +252,5 @@ SELECT cik, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY c
 
 EXTRACT_COMPANY_SQL = with_blocks(DIMENSIONS_SQL, """
 SELECT cik, rtrim(substr(name, 1, 40)) AS name FROM company_kept""")
+
+EXTRACT_FILING_SQL = with_blocks(DIMENSIONS_SQL, "SELECT accession, cik, filing_date, form FROM filing_kept")

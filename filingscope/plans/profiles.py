@@ -46,6 +46,12 @@ def profile_urls_job(spark: SparkSession, tables_dir: str,
     return profiles.profile_urls(read_table(spark, tables_dir, "scrape_key"), template)
 
 
+def profiles_to_fetch_job(spark: SparkSession, tables_dir: str,
+                          template: str = profiles.PROFILE_URL_TEMPLATE) -> DataFrame:
+    return profiles.profiles_to_fetch(read_table(spark, tables_dir, "scrape_key"),
+                                      read_table(spark, tables_dir, "profile_page"), template)
+
+
 def upsert_company_profiles_job(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None) -> DataFrame:
     """Commit the company table with each company's newest profile merged in, as
@@ -61,3 +67,11 @@ SELECT CAST(regexp_extract(trim(cik), '^([0-9]+)', 1) AS BIGINT) AS cik,
        'https://registry.example.test/company/detail?cik='
          || CAST(CAST(regexp_extract(trim(cik), '^([0-9]+)', 1) AS BIGINT) AS VARCHAR) || '&view=full' AS url
 FROM scrape_key WHERE regexp_matches(trim(cik), '^[0-9]+(\\.[0-9]+)?$')"""
+
+
+PROFILES_TO_FETCH_SQL = f"""
+WITH listed AS (SELECT DISTINCT cik, url FROM ({PROFILE_URLS_SQL})),
+tried AS (SELECT cik, count(*) AS attempts, arg_max(status, fetched_at) AS last_status,
+                 count(*) FILTER (WHERE status < 400 AND html IS NOT NULL) AS fetched FROM profile_page GROUP BY cik)
+SELECT l.cik, l.url, coalesce(t.attempts, 0) AS attempts, t.last_status
+FROM listed l LEFT JOIN tried t ON l.cik = t.cik WHERE coalesce(t.fetched, 0) = 0"""

@@ -8,11 +8,11 @@ NULL.  ``inferSchema`` is never used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filingscope.functions import clean_text, parse_int
+from filingscope.functions import clean_text, null_if_token, parse_date, parse_int
 from filingscope.schemas import LOG_FIELDS, RAW_LOG_SCHEMA
 
 
@@ -61,16 +61,33 @@ def read_dimension(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return df.select(*typed, F.monotonically_increasing_id().alias("line_no"))
 
 
-def read_extract(spark: SparkSession, path: str, columns: list[str],
-                 null_mark: str = r"\N", quoted: bool = True) -> DataFrame:
-    """Headerless comma-separated extracts (a whole folder of part files)."""
-    opts = {"header": False, "nullValue": null_mark,
-            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    if not quoted:
-        opts.update(quote="", escape="")
+# Stands for a missing field while reading; no text holds it.
+_MISSING = "\0missing\0"
+
+
+def _typed(column: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.LongType | T.IntegerType):
+        return parse_int(column, data_type.simpleString())
+    return parse_date(column) if isinstance(data_type, T.DateType) else column
+
+
+def read_extract(spark: SparkSession, path: str, schema: T.StructType, quoted: bool = True) -> DataFrame:
+    """The typed rows of a headerless comma-separated extract (a folder of text files).
+
+    Reads what ``sinks.text.export_extract`` writes.  Quoted fields may hold
+    commas, quotes and line breaks; a missing field is NULL and ``""`` an empty
+    text.  Without quotes, fields split at every comma and ``\\N`` is NULL.
+    A file of the quoted form is read by one task, as its records can span lines.
+    """
+    if quoted:
+        options = {"header": False, "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"', "nullValue": _MISSING,
+                   "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST"}
+        fields = spark.read.schema(_all_strings(schema.names)).options(**options).csv(path)
     else:
-        opts.update(quote='"', escape='"')
-    return spark.read.schema(_all_strings(columns)).options(**opts).csv(path)
+        parts = F.split("value", ",", -1)
+        fields = spark.read.option("lineSep", "\n").text(path).select(*[
+            null_if_token(parts[i], r"\N").alias(name) for i, name in enumerate(schema.names)])
+    return fields.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_key_list(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
-MODULES = ["requests", "logs", "dimensions", "profiles", "exports", "analytics", "daily"]
+MODULES = ["requests", "logs", "dimensions", "profiles", "exports", "analytics", "daily", "interest"]
 SQL_NAMES = {"build_base_table": "BASE_TABLE_ROWS_SQL"}
 
 
