@@ -12,11 +12,13 @@ share a shingle within their first few (the prefix), so only those are indexed.
 A family of n near copies would give n * n / 2 pairs.  As only the connected
 components are wanted, every set is first compared with a few pivots of each
 common shingle.  Then only pairs that are still in different components are
-enumerated, all of them, so no link between components is lost.
+enumerated, all that can reach the threshold, so no link between components is
+lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,7 @@ from filingscope.tasks import ship_by_value
 WORDS = 5
 PERCENT = 75
 PIVOTS = 12
+BAND = 1.1             # ratio of the greatest to the smallest size in a band
 _BUCKET_BITS = 18  # shingles are counted by so many bits of their hash
 
 
@@ -41,27 +44,38 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def common_shingles(documents: DataFrame) -> np.ndarray:
-    """How common the shingles of each hash bucket are; 0 for all but widespread ones.
+    """How often shingles of each hash bucket occur in all documents.
 
     The order of shingles puts rare ones first, so that a passage that many
-    documents share does not make candidates of them all.  Any order gives the
-    same links, so it is enough to notice what stands out within a task.
+    documents share does not make candidates of them all.  Each task counts into
+    one array; its blocks are then added up over all tasks, a few blocks per task.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _BUCKET_BITS, np.int64)
+    size = 1 << (_BUCKET_BITS - 6)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _BUCKET_BITS, np.int32)
         for batch in batches:
             for _, offsets, data in blocks(batch.column(0)):
-                counts += np.bincount(_bucket(shingles(data, offsets, WORDS)[0]), minlength=len(counts))
-        usual = counts.mean()
-        found = np.flatnonzero(counts > usual + 5 * np.sqrt(usual) + 5)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
+                counts += np.bincount(_bucket(shingles(data, offsets, WORDS)[0]), minlength=len(counts)).astype(np.int32)
+        parts = [(i, part.tobytes()) for i, part in enumerate(counts.reshape(-1, size)) if part.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int64()),
+                                          pa.array([part for _, part in parts], pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for block, part in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                totals.setdefault(block, np.zeros(size, np.int64))
+                totals[block] += np.frombuffer(part.as_buffer(), np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()),
+                                          pa.array([part.tobytes() for part in totals.values()], pa.binary())], ["block", "counts"])
 
-    found = (documents.select("text").mapInArrow(count, "bucket long, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).collect())  # at most 2**18 rows
-    counts = np.zeros(1 << _BUCKET_BITS, np.int64)
-    for bucket, n in found:
-        counts[bucket] = n
-    return counts
+    found = (documents.select("text").mapInArrow(tally, "block long, counts binary").repartition("block")
+             .mapInArrow(add, "block long, counts binary").collect())  # 64 rows of 32 KB
+    counts = np.zeros((64, size), np.int64)
+    for block, part in found:
+        counts[block] = np.frombuffer(part, np.int64)
+    return counts.ravel()
 
 
 def _set_key(hashes: np.ndarray) -> int:
@@ -91,17 +105,15 @@ def shingle_index(documents: DataFrame, common: np.ndarray, percent: int) -> Dat
                        "doc_id long, n long, key long, group long, prefix array<long>", index)
 
 
-def _promising(pairs: DataFrame, percent: int, depth: float = 1.0) -> DataFrame:
+def _promising(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs that can still reach the threshold.
 
     Sets that need m common shingles share at least k of them among the first
     size - m + k of both, so only those count.  What they share there and the
-    most that can follow must suffice.  A larger k rejects more pairs but reads
-    more rows; ``depth`` is its share of the largest k that prefixes allow.
+    most that can follow must suffice.  k is the largest that prefixes allow.
     """
     needed = F.ceil(F.lit(percent) * (F.col("na") + F.col("nb")) / (100 + percent))
-    largest = needed - F.ceil(F.lit(percent) * F.greatest("na", "nb") / 100) + 1
-    k = F.greatest(F.lit(1), F.floor(largest * depth))
+    k = F.greatest(F.lit(1), needed - F.ceil(F.lit(percent) * F.greatest("na", "nb") / 100) + 1)
     # A row of weight w stands for w common shingles that end at its place.
     early = lambda place, size: F.col(place) - F.col("weight") + 1 < F.col(size) - needed + k
     following = F.least(F.col("na") - F.max("pa") - 1, F.col("nb") - F.max("pb") - 1, needed - k)
@@ -146,6 +158,52 @@ def _confirmed(documents: DataFrame, classes: DataFrame, pairs: DataFrame, perce
     return documents.sparkSession.read.parquet(f"{folder}/links")
 
 
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each set with the pivots of its shingles.
+
+    All shingles rank sets in the same random order, so sets that share many
+    shingles meet the same pivots.
+    """
+    pivots = members.groupBy("token").agg(F.array_distinct(F.array(*[
+        F.min(F.struct(F.xxhash64("class", F.lit(i)).alias("order"), "class", "n", "place"))
+        for i in range(PIVOTS)])).alias("pivots"))
+    pairs = (members.join(pivots, "token").withColumn("pivot", F.explode(F.array_distinct(F.transform(
+                "pivots", lambda p: F.struct(p["class"].alias("class"), p["n"].alias("n"), p["place"].alias("place"))))))
+             .where(F.col("class") != F.col("pivot.class")))
+    ordered = F.col("class") < F.col("pivot.class")
+    choose = lambda one_side, other: F.when(ordered, F.col(one_side)).otherwise(F.col(other))
+    return pairs.select(
+        "token", choose("class", "pivot.class").alias("a"), choose("pivot.class", "class").alias("b"),
+        choose("n", "pivot.n").alias("na"), choose("pivot.n", "n").alias("nb"),
+        choose("place", "pivot.place").alias("pa"), choose("pivot.place", "place").alias("pb"), "weight").distinct()
+
+
+def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different components that can reach the threshold.
+
+    Take the first shingle that two linked sets share: all that they share stands
+    there or later, in both.  So what a set has from there on bounds the sizes of
+    its partners.  Sets of a widespread passage that start with many shingles of
+    their own therefore meet only the few partners that are short enough.
+    """
+    band = lambda size: F.floor(F.log(size.cast("double")) / math.log(BAND))
+    needed = F.ceil(F.lit(percent) * (F.col("na") + F.col("nb")) / (100 + percent))
+    # A row of weight w stands for w common shingles that end at its place.
+    following = F.col("n") - F.col("place") + F.col("weight") - 1
+    sets = lambda side: [F.col("class").alias(side), F.col("n").alias(f"n{side}"), F.col("component").alias(f"c{side}"),
+                         following.alias(f"f{side}")]
+    smallest = F.ceil(F.col("na") * percent / 100)
+    largest = F.least(F.col("na"), F.floor(F.col("fa") * (100 + percent) / percent) - F.col("na"))
+    larger = (members.select("token", *sets("a")).where(largest >= smallest)
+              .withColumn("band", F.explode(F.sequence(band(smallest), band(largest)))))
+    smaller = (members.select("token", *sets("b")).where(F.col("fb") >= F.ceil(F.lit(2 * percent) * F.col("nb") / (100 + percent)))
+               .withColumn("band", band(F.col("nb"))))
+    in_order = (F.col("nb") < F.col("na")) | ((F.col("nb") == F.col("na")) & (F.col("b") < F.col("a")))
+    return (larger.join(smaller, ["token", "band"])
+            .where((F.col("ca") != F.col("cb")) & in_order & (F.least("fa", "fb") >= needed)
+                   & (F.col("nb") * 100 >= F.col("na") * percent)).select("a", "b").distinct())
+
+
 def _components(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     return connected_components(nodes, links).toDF("class", "component")
@@ -187,32 +245,13 @@ def _named_classes(spark: SparkSession, documents: DataFrame, percent: int) -> t
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    pivots = members.groupBy("token").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64("class", F.lit(i)).alias("order"), "class", "n", "place"))
-        for i in range(PIVOTS)])).alias("pivots"))
-    pairs = (members.join(pivots, "token").withColumn("pivot", F.explode(F.array_distinct(F.transform(
-                "pivots", lambda p: F.struct(p["class"].alias("class"), p["n"].alias("n"), p["place"].alias("place"))))))
-             .where(F.col("class") != F.col("pivot.class")))
-    ordered = F.col("class") < F.col("pivot.class")
-    choose = lambda one_side, other: F.when(ordered, F.col(one_side)).otherwise(F.col(other))
-    pairs = pairs.select(
-        "token", choose("class", "pivot.class").alias("a"), choose("pivot.class", "class").alias("b"),
-        choose("n", "pivot.n").alias("na"), choose("pivot.n", "n").alias("nb"),
-        choose("place", "pivot.place").alias("pa"), choose("pivot.place", "place").alias("pb"), "weight").distinct()
-    links = _confirmed(documents, classes, _promising(pairs, percent), percent, f"{folder}/pivots")
-
+    links = _confirmed(documents, classes, _promising(_pivot_pairs(members), percent), percent, f"{folder}/pivots")
     placed = (members.join(_components(links), "class", "left")
               .withColumn("component", F.coalesce("component", "class")))
     split = (placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where(F.col("x") < F.col("y")).select("token"))
     placed.join(split, "token").write.parquet(f"{folder}/split")
-    placed = spark.read.parquet(f"{folder}/split")
-    left = placed.select("token", F.col("class").alias("a"), F.col("n").alias("na"), F.col("place").alias("pa"),
-                         F.col("component").alias("ca"), "weight")
-    right = placed.select("token", F.col("class").alias("b"), F.col("n").alias("nb"), F.col("place").alias("pb"),
-                          F.col("component").alias("cb"))
-    facing = left.join(right.select("token", "cb").distinct(), "token").where(F.col("ca") < F.col("cb"))
-    rest = _confirmed(documents, classes, _promising(facing.join(right, ["token", "cb"]), percent, 0.5), percent,
+    rest = _confirmed(documents, classes, _remaining_pairs(spark.read.parquet(f"{folder}/split"), percent), percent,
                       f"{folder}/rest")
     components = _components(links.unionByName(rest))
     (classes.join(components, "class", "left").select("n", "key", F.coalesce("component", "class").alias("component_id"))
