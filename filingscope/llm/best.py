@@ -13,8 +13,9 @@ _NO_ID = (1 << 63) - 1  # after every id
 class BestRows:
     """The ``top`` rows of highest score for each question, equal scores by smaller id."""
 
-    def __init__(self, questions: int, top: int) -> None:
-        self.scores = np.full((questions, top), LEAST, np.int64)
+    def __init__(self, questions: int, top: int, kind: type = np.int64) -> None:
+        self._none = LEAST if kind is np.int64 else -np.inf
+        self.scores = np.full((questions, top), self._none, kind)
         self.ids = np.full((questions, top), _NO_ID, np.int64)
 
     @property
@@ -42,7 +43,7 @@ class BestRows:
 
     def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Question, score and id of every row in the lists, best first."""
-        questions, places = np.nonzero(self.scores > LEAST)
+        questions, places = np.nonzero(self.scores > self._none)
         return questions, self.scores[questions, places], self.ids[questions, places]
 
 

@@ -2,7 +2,7 @@
 
 Every input partition is indexed in shards of a few thousand documents.  Word
 statistics are taken over all shards, so scores from different shards compare
-and the best k of all shards' best k are the exact answer.
+and the best k of all tasks' best k are the exact answer.
 
 Within a shard, each word's postings are cut into blocks of neighbouring
 documents, and the largest score in each block is known.  The sum of these
@@ -17,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingscope.llm.texthash import NOT_LETTERS, blocks, prefix_sums, span_hashes, word_spans
+from filingscope.llm.best import BestRows
+from filingscope.llm.texthash import NOT_ALPHANUMERIC, blocks, prefix_sums, span_hashes, word_spans
 from filingscope.llm.workers import map_batches
 from filingscope.session import scratch_dir
 from filingscope.tasks import ship_by_value
@@ -36,7 +38,7 @@ _SHARD = "docs binary, lengths binary, words binary, firsts binary, places binar
 def _counted(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block of texts: first row, rows, words per row, and (row, word, count) of each distinct word."""
     for row, offsets, data in blocks(texts):
-        starts, stops, rows = word_spans(data, offsets, NOT_LETTERS)
+        starts, stops, rows = word_spans(data, offsets, NOT_ALPHANUMERIC)
         words = span_hashes(prefix_sums(data, lower=True), starts, stops)
         lengths = np.diff(rows)
         owner = np.repeat(np.arange(len(lengths)), lengths)
@@ -91,14 +93,14 @@ def _document_counts(shards: DataFrame, wanted: np.ndarray) -> DataFrame:
             .groupBy("word").agg(F.sum("documents").alias("documents")))
 
 
-def best_in_shard(arrays: list[np.ndarray], queries: tuple[np.ndarray, ...], average: float,
-                  top: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its (id, documents, scores) best in the shard.
+def search_shard(arrays: list[np.ndarray], queries: tuple[np.ndarray, ...], average: float, best: BestRows) -> None:
+    """Offer the shard's documents to the queries' ``best`` rows, whose scores bound what is opened.
 
     ``queries``: ids, first word of each, then hash and weight of every word.
     """
     docs, lengths, words, firsts, places, counts = arrays
-    ids, starts, query_words, weights = queries
+    _, starts, query_words, weights = queries
+    top = best.scores.shape[1]
     at = np.minimum(np.searchsorted(words, query_words), max(0, len(words) - 1))
     known = words[at] == query_words if len(words) else np.zeros(len(at), bool)
     usual = K1 * (1 - B + B * lengths / average)
@@ -113,7 +115,7 @@ def best_in_shard(arrays: list[np.ndarray], queries: tuple[np.ndarray, ...], ave
     block, closes = block[opens], np.append(opens[1:], len(places))
     spread = lambda first, stop: np.repeat(first - np.append(0, np.cumsum(stop - first)[:-1]), stop - first) + np.arange(
         (stop - first).sum())
-    for query, first, stop in zip(ids, starts[:-1], starts[1:], strict=True):
+    for query, (first, stop) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
         mine = np.flatnonzero(known[first:stop]) + first
         if not len(mine):
             continue
@@ -121,7 +123,7 @@ def best_in_shard(arrays: list[np.ndarray], queries: tuple[np.ndarray, ...], ave
         held = spread(left, right)
         weight = np.repeat(weights[mine], right - left)
         limit = np.bincount(block[held], weight * bounds[held], minlength=(len(docs) >> BLOCK) + 1)
-        total, least = np.zeros(len(docs)), 0.0
+        total, least = np.zeros(len(docs)), max(0.0, best.least[query])
         order = np.argsort(-limit, kind="stable")
         done = 0
         while done < len(order) and limit[order[done]] > 0 and limit[order[done]] * (1 + 1e-9) >= least:
@@ -135,16 +137,32 @@ def best_in_shard(arrays: list[np.ndarray], queries: tuple[np.ndarray, ...], ave
             total += np.bincount(places[postings], np.repeat(weight[opened], b - a) * scores[postings],
                                  minlength=len(docs))
             if len(docs) > top:
-                least = np.partition(total, -top)[-top]
+                least = max(least, np.partition(total, -top)[-top])
         found = np.flatnonzero((total > 0) & (total >= least))
-        found = found[np.lexsort((docs[found], -total[found]))[:top]]
-        yield query, docs[found], total[found]
+        best.add(np.full(len(found), query), total[found], docs[found])
+
+
+def _best_of_tasks(shards: DataFrame, sent: Broadcast, average: float, top: int) -> DataFrame:
+    """Each task's best documents for every query.  What one shard has found bounds the next."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (np.int64, np.int64, np.uint64, np.int64, np.uint16, np.uint32)
+        best = BestRows(len(sent.value[0]), top, np.float64)
+        for batch in batches:
+            for row in range(len(batch)):
+                search_shard([np.frombuffer(column[row].as_buffer(), kind)
+                              for column, kind in zip(batch.columns, kinds, strict=True)], sent.value, average, best)
+        query, score, doc = best.found()
+        yield pa.RecordBatch.from_arrays([pa.array(sent.value[0][query]), pa.array(doc), pa.array(score)],
+                                         ["query_id", "doc_id", "score"])
+
+    return shards.mapInArrow(run, "query_id long, doc_id long, score double")
 
 
 def search(spark: SparkSession, documents: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` documents for every query text: ``query_id, rank, doc_id, score``.
 
-    All words of a query count, as often as they occur in it.  Ties go to the
+    All words of a query count, as often as they occur in it; words are runs of
+    letters, digits and non-ASCII characters.  Ties go to the
     smaller id.  Null and empty texts match nothing; rows without an id are
     neither found nor used as queries.  Queries are searched in passes over the
     stored index, so that what each task holds of them stays bounded.
@@ -161,7 +179,7 @@ def search(spark: SparkSession, documents: DataFrame, queries: DataFrame, top: i
         [int(np.frombuffer(x.as_buffer(), np.int64).sum()) for x in batch.column(0)], pa.int64())}])).agg(
             F.sum("words")).first()[0] or 0
     average = max(1.0, total / max(1, size))
-    found = None
+    found = f"{folder}/found"
     for i in range(passes):
         part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == i)
         hashes = part.select("word").distinct().toArrow()["word"].to_numpy()
@@ -174,21 +192,11 @@ def search(spark: SparkSession, documents: DataFrame, queries: DataFrame, top: i
         ids, firsts = np.unique(table["query_id"].to_numpy()[order], return_index=True)
         sent = spark.sparkContext.broadcast((ids, np.append(firsts, len(order)), table["word"].to_numpy().view(
             np.uint64)[order], table["weight"].to_numpy()[order]))  # about QUERY_WORDS words
-
-        def run(batch: pa.RecordBatch, sent=sent) -> Iterator[dict]:
-            kinds = (np.int64, np.int64, np.uint64, np.int64, np.uint16, np.uint32)
-            for row in range(len(batch)):
-                arrays = [np.frombuffer(column[row].as_buffer(), kind)
-                          for column, kind in zip(batch.columns, kinds, strict=True)]
-                best = list(best_in_shard(arrays, sent.value, average, top))
-                yield {"query_id": np.repeat(np.array([q for q, _, _ in best], np.int64), [len(d) for _, d, _ in best]),
-                       "doc_id": np.concatenate([np.empty(0, np.int64), *[d for _, d, _ in best]]),
-                       "score": np.concatenate([np.empty(0), *[s for _, _, s in best]])}
-
-        result = map_batches(shards, "query_id long, doc_id long, score double", run)
-        found = result if found is None else found.unionByName(result)
+        _best_of_tasks(shards, sent, average, top).write.parquet(f"{found}/block={i}")
+        sent.destroy()
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    rows = spark.read.schema("query_id long, doc_id long, score double").parquet(found)
+    return (rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("query_id", "rank", "doc_id", "score"))
 
 

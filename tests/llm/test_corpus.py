@@ -37,7 +37,7 @@ def _texts() -> list[str | None]:
     texts = [prose(dice.randint(1, 200)) for _ in range(25)]
     texts += [texts[3], texts[3], texts[4] + " " + prose(2), passage + "\n" + prose(30), prose(9) + passage]
     long = prose(4000)
-    return texts + [None, "", " \n\t", "One", "a b c d", long, long.replace(words[0], "X", 1), "z" * 3000]
+    return texts + [None, "", " \n\t", "12 34", "One", "a b c d", long, long.replace(words[0], "X", 1), "z" * 3000]
 
 
 @pytest.fixture(scope="module")
@@ -205,7 +205,7 @@ def test_fingerprints_follow_the_text(spark, documents, texts):
 
 
 def test_search_equals_scoring_everything(spark, documents, texts):
-    words = {k: Counter(re.findall(r"[^\x00-\x40\x5b-\x60\x7b-\x7f]+", _lower(t))) for k, t in texts.items()}
+    words = {k: Counter(re.findall(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", _lower(t))) for k, t in texts.items()}
     seen = Counter(w for counts in words.values() for w in counts)
     size, mean = len(words), sum(sum(c.values()) for c in words.values()) / len(words)
     found = search.search(spark, documents, documents, top=4).toPandas()
