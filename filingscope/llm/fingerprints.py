@@ -1,10 +1,10 @@
 """Fingerprints of documents that reflect edit distance (order MinHash).
 
 A text is cut into short pieces; k consecutive pieces are a k-mer, numbered by
-how often it occurred before.  Numbered k-mers are ordered by hash, then by
-number; the hash also deals them into slots.  Each
-slot keeps its two smallest, in the order they have in the text, and hashes
-that tuple.  Two texts agree in a slot only if the same k-mers are smallest
+how often it occurred before.  K-mer and number are hashed together, so each
+occurrence has a place of its own in the order of hashes, which also deals them
+into slots.  Each slot keeps its two smallest, in the order they have in the
+text, and hashes that tuple.  Two texts agree in a slot only if the same k-mers are smallest
 *and* stand in the same order, so moved passages lower the likeness, which a
 plain MinHash would not notice.  Only built-in functions are used.
 """
@@ -38,16 +38,23 @@ def with_fingerprint(frame: DataFrame, text: str, out: str) -> DataFrame:
     the next reads more than once, so that Spark computes it once per row.
     """
     pieces, kmers = F.col(f"__{out}_pieces"), F.col(f"__{out}_kmers")
+    equal, firsts = F.col(f"__{out}_equal"), F.col(f"__{out}_firsts")
+    slot = lambda value: F.shiftrightunsigned(value, _SLOT_SHIFT)
+    place = lambda value: value.bitwiseAND(F.lit(_PLACE))
     frame = frame.withColumn(f"__{out}_pieces", F.regexp_extract_all(
         F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(0)))
     whole = F.greatest(F.size(pieces) - (KMER - 1), F.least(F.size(pieces), F.lit(1)))
     # Sorted, equal k-mers stand together in text order, so the n-th of a run is
     # the k-mer's n-th occurrence.
-    frame = frame.withColumn(f"__{out}_kmers", F.sort_array(F.transform(
+    frame = frame.withColumn(f"__{out}_equal", F.sort_array(F.transform(
         F.slice(pieces, F.lit(1), whole),
         lambda piece, i: _packed(F.xxhash64(piece, *[F.get(pieces, i + j) for j in range(1, KMER)]), i))))
-    slot = lambda value: F.shiftrightunsigned(value, _SLOT_SHIFT)
-    place = lambda value: value.bitwiseAND(F.lit(_PLACE))
+    frame = frame.withColumn(f"__{out}_firsts", F.array_compact(F.transform(
+        equal, lambda value, i: F.when((i == 0) | (_high(F.get(equal, i - 1)) != _high(value)), i))))
+    occurrences = lambda first, j: F.transform(
+        F.slice(equal, first + 1, F.coalesce(F.get(firsts, j + 1), F.size(equal)) - first),
+        lambda value, n: _packed(F.xxhash64(_high(value), n), place(value)))
+    frame = frame.withColumn(f"__{out}_kmers", F.sort_array(F.flatten(F.transform(firsts, occurrences))))
 
     def entry(value: Column, i: Column) -> Column:
         """The slot's two smallest k-mers, hashed in text order, behind the slot's number."""
@@ -60,7 +67,7 @@ def with_fingerprint(frame: DataFrame, text: str, out: str) -> DataFrame:
     return frame.withColumn(out, F.lower(F.array_join(F.transform(
         kmers, lambda value, i: F.when(
             (i == 0) | (slot(F.get(kmers, i - 1)) != slot(value)), entry(value, i))), ","))).drop(
-                f"__{out}_pieces", f"__{out}_kmers")
+                f"__{out}_pieces", f"__{out}_equal", f"__{out}_firsts", f"__{out}_kmers")
 
 
 def likeness(a: Column, b: Column) -> Column:

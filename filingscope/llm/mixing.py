@@ -115,10 +115,11 @@ def mix_sources(spark: SparkSession, documents: DataFrame, **options) -> DataFra
     """The mixed documents: every column of ``documents``, each row repeated as
     often as the mix takes it (possibly not at all)."""
     _, rates = mixing_rates(spark, documents, **options)
-    rates = rates.select("source", "__whole", "__part", "__seed")
-    return (_with_rates(documents, rates)
-            .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), _copies().cast("int"))))
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+    # Whole rows travel as one column, so no name of theirs can clash with a rate's.
+    rows = documents.select("doc_id", "source", F.struct("*").alias("document"))
+    return (_with_rates(rows, rates)
+            .select(F.explode(F.array_repeat("document", _copies().cast("int"))).alias("document"))
+            .select("document.*"))
 
 
 def mixed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

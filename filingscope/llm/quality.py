@@ -1,10 +1,10 @@
 """Tell well-formed text from junk without reviewed examples.
 
 Simple heuristics, such as "mostly capitals" or "the same words over and over",
-each recognise some kinds of junk.  Expectation-maximisation over a sample
-estimates how far each can be trusted (see weaklabels), and a linear model over
-hashed word shapes learns from the resulting probabilities, so that it can also
-judge texts on which no heuristic fires.
+each recognise some kinds of junk.  Expectation-maximisation over the votes on
+all documents estimates how far each can be trusted (see weaklabels), and a
+linear model over hashed word shapes learns from the resulting probabilities, so
+that it can also judge texts on which no heuristic fires.
 """
 
 from __future__ import annotations
@@ -61,27 +61,59 @@ def _shapes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield shares, table / total[:, None]
 
 
-def train_quality(documents: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Weights of the shapes, the constant last, of a model for junk."""
-    share = min(1.0, sample / max(1, documents.count()))
-    limits = np.array(list(HEURISTICS.values()))
+def vote_patterns(documents: DataFrame) -> DataFrame:
+    """``pattern, n``: how many documents each combination of heuristics calls junk.
 
+    Bit i of a pattern is the vote of the i-th heuristic, so there are at most
+    2 ** 6 rows, however many documents there are.
+    """
     def vote(batch: pa.RecordBatch) -> Iterator[dict]:
+        for shares, _ in _shapes(batch.column(0)):
+            yield {"pattern": _patterns(shares)}
+
+    return map_batches(documents.select("text"), "pattern int", vote).groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def _patterns(shares: np.ndarray) -> pa.Array:
+    votes = shares >= np.array(list(HEURISTICS.values()))
+    return pa.array((votes << np.arange(votes.shape[1])).sum(axis=1), pa.int32())
+
+
+def train_quality(documents: DataFrame, sample: int = SAMPLE) -> np.ndarray:
+    """Weights of the shapes, the constant last, of a model for junk.
+
+    How far each heuristic can be trusted is estimated from the votes on all
+    documents; only the linear model is fitted on about ``sample`` of them.
+    """
+    seen = vote_patterns(documents).toPandas()
+    if not len(seen):
+        return np.append(np.zeros(WIDTH), -3.0)
+    votes = (seen.pattern.to_numpy()[:, None] >> np.arange(len(HEURISTICS))) & 1 > 0
+    junk = np.zeros(1 << len(HEURISTICS))
+    junk[seen.pattern] = posterior_labels(votes, 0.1, counts=seen.n.to_numpy())
+
+    def describe(batch: pa.RecordBatch) -> Iterator[dict]:
         for shares, table in _shapes(batch.column(0)):
-            yield {"votes": pa.array((shares >= limits).tolist(), pa.list_(pa.bool_())),
+            yield {"pattern": _patterns(shares),
                    "shapes": pa.array([np.flatnonzero(t).astype(np.int32) for t in table], pa.list_(pa.int32())),
                    "shares": pa.array([t[t > 0] for t in table], pa.list_(pa.float64()))}
 
+    share = min(1.0, sample / int(seen.n.sum()))
     chosen = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    found = map_batches(chosen.select("text"), "votes array<boolean>, shapes array<int>, shares array<double>",
-                        vote).toArrow()  # bounded: at most about `sample` rows
+    found = map_batches(chosen.select("text"), "pattern int, shapes array<int>, shares array<double>",
+                        describe).toArrow()  # bounded: at most about `sample` rows
     if not len(found):
         return np.append(np.zeros(WIDTH), -3.0)
-    votes = np.array(found["votes"].to_pylist())
     shapes = [np.asarray(x, np.int64) for x in found["shapes"].to_pylist()]
     rows = np.repeat(np.arange(len(shapes)), [len(x) for x in shapes])
     return fit_linear(rows, np.concatenate(shapes), np.concatenate([np.asarray(x, float) for x in
-                      found["shares"].to_pylist()]), posterior_labels(votes, 0.1), WIDTH)
+                      found["shares"].to_pylist()]), junk[found["pattern"].to_numpy()], WIDTH)
+
+
+def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.empty(0), *[
+        1 / (1 + np.exp(np.clip(table @ weights[:-1] + weights[-1], -30, 30))) for _, table in _shapes(texts)]])
 
 
 def judge_quality(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -94,18 +126,22 @@ def judge_quality(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [1 / (1 + np.exp(np.clip(table @ weights[:-1] + weights[-1], -30, 30)))
-                      for _, table in _shapes(batch.column(text))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.empty(0), *scores]))],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_scores(batch.column(text), weights))],
                                              [*batch.schema.names, "quality_score"])
 
     return documents.mapInArrow(score, StructType([*documents.schema, StructField("quality_score", DoubleType())]))
 
 
-def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the classifier does not reject, with the columns they came with."""
-    return judge_quality(documents).where(F.col("quality_score") >= KEEP).select(
-        *[F.col(f"`{c}`") for c in documents.columns])
+def keep_good_documents(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The documents that the classifier does not reject, with all columns they came with."""
+    weights = train_quality(documents, sample)
+    text = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), weights) >= KEEP))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

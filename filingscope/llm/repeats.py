@@ -30,7 +30,7 @@ from filingscope.session import scratch_dir
 from filingscope.tasks import ship_by_value
 
 LENGTH = 400
-BATCHES = 2
+BATCH_ROWS = 100_000  # an index of up to so many documents takes two batches
 _SEGMENT = 1 << 23    # longer texts are indexed in overlapping segments of so many bytes
 _PLACE = np.uint64((1 << 24) - 1)
 _ENTRY = "pick long, bytes long, text_key long, start long, windows long"
@@ -97,7 +97,7 @@ class SuffixFamily:
     """Sorted suffix arrays of all batches so far, as tables in the warehouse.
 
     Tables are bucketed and sorted by pick, so scanning one against another
-    moves no data.  ``close`` drops them.
+    moves no data.  ``close``, or the end of a ``with`` block, drops them.
     """
 
     def __init__(self, spark: SparkSession, length: int) -> None:
@@ -135,6 +135,12 @@ class SuffixFamily:
         for name in names:
             self._spark.sql(f"DROP TABLE {name}")
 
+    def __enter__(self) -> SuffixFamily:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.close()
+
     def close(self) -> None:
         self._drop(*[name for _, name in self._levels])
         self._levels = []
@@ -155,25 +161,33 @@ def _finish(text: bytes, covers: list, length: int) -> tuple[int, int, bytes]:
     return removed, spans, b"".join([*pieces, text[free:]])
 
 
+def batches_for(rows: int) -> int:
+    """Batches for so many documents: another one each time their number quadruples.
+
+    Every batch reads the texts again, so their number must grow slowly.
+    """
+    return 2 + ((rows // BATCH_ROWS).bit_length() + 1) // 2
+
+
 def _marked_texts(spark: SparkSession, documents: DataFrame, length: int, batches: int) -> DataFrame:
     """``doc_id, text_key, text`` with the runs that repeat as a ``whole`` and
     those that are ``open``, both as [first window, windows]."""
     folder = scratch_dir(spark, "repeats")
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", text_key(F.col("text")))
-    family = SuffixFamily(spark, length)
-    for i in range(batches):
-        part = texts.where(F.pmod("text_key", F.lit(batches)) == i).select("text_key", "text")
-        family.add(part).write.parquet(f"{folder}/found/batch={i}")
+    with SuffixFamily(spark, length) as family:
+        for i in range(batches):
+            part = texts.where(F.pmod("text_key", F.lit(batches)) == i).select("text_key", "text")
+            family.add(part).write.parquet(f"{folder}/found/batch={i}")
     found = spark.read.parquet(f"{folder}/found").drop("batch").distinct()
-    family.close()
 
     kinds = found.groupBy("pick", "bytes").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "start")).alias("example"))
     mixed = kinds.groupBy("pick").agg((F.count(F.lit(1)) > 1).alias("mixed"))
+    kinds = kinds.join(mixed, "pick")
     run = F.array("start", "windows")
     copies = texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    marks = (found.join(kinds, ["pick", "bytes"]).join(mixed, "pick")
+    marks = (found.join(kinds, ["pick", "bytes"])
              .select("text_key", F.when(F.col("n") > 1, run).alias("whole"),
                      F.when(F.col("mixed") & (F.col("example") == F.struct("text_key", "start")), run).alias("open"),
                      F.lit(False).alias("copied"))
@@ -190,14 +204,16 @@ def _marked_texts(spark: SparkSession, documents: DataFrame, length: int, batche
 
 
 def repeated_passages(spark: SparkSession, documents: DataFrame, length: int = LENGTH,
-                      batches: int = BATCHES) -> DataFrame:
+                      batches: int | None = None) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts elsewhere.
 
     Returns per row of ``documents``: ``doc_id, n_bytes, n_removed, n_spans,
     kept_sha256`` and the remaining bytes ``kept``.  Strings are judged on the
     input, lie within one text and may overlap; a removed passage is removed
-    everywhere.  A null text counts as empty.
+    everywhere.  A null text counts as empty.  Unless given, the number of
+    ``batches`` in which texts are indexed follows that of the documents.
     """
+    batches = batches or batches_for(documents.count())
     with in_steps(spark):
         marked = _marked_texts(spark, documents, length, batches)
 
@@ -241,8 +257,12 @@ def repeated_passages(spark: SparkSession, documents: DataFrame, length: int = L
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing repeated passages of 400 bytes takes from each stored document."""
-    return repeated_passages(spark, spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("kept")
+    """What removing repeated passages of 400 bytes takes from each stored document.
+
+    ``kept_text`` is what remains; a character cut in two shows as a replacement mark.
+    """
+    found = repeated_passages(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return found.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 ship_by_value(__name__)

@@ -7,9 +7,12 @@ import numpy as np
 from filingscope.tasks import ship_by_value
 
 
-def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50,
+                     counts: np.ndarray | None = None) -> np.ndarray:
     """Probability that each row is positive, from boolean ``votes[row, voter]``.
 
+    With ``counts``, a row stands for that many equal ones.
+
     Expectation-maximisation over a generative model: given the unseen label,
     each voter fires with a rate of its own.  Voters that fire together more
     often than the labels explain tell the same thing, so each voter's say is
@@ -19,21 +22,24 @@ def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50) -> np.nd
     votes = votes.astype(float)
     if not votes.size:
         return np.full(len(votes), prior)
+    counts = np.ones(len(votes)) if counts is None else counts.astype(float)
     positive = np.where(votes.any(axis=1), 0.9, 0.1 * prior)
     for _ in range(rounds):
-        share = np.clip(positive.mean(), 0.001, 0.999)
-        rates = [(weight @ votes + 0.5) / (weight.sum() + 1.0) for weight in (positive, 1 - positive)]
-        say = 1 / np.maximum(1, _shared_say(votes, positive, rates))
+        share = np.clip(np.average(positive, weights=counts), 0.001, 0.999)
+        rates = [(weight @ votes + 0.5) / (weight.sum() + 1.0)
+                 for weight in (counts * positive, counts * (1 - positive))]
+        say = 1 / np.maximum(1, _shared_say(votes, positive, rates, counts))
         evidence = np.log(share / (1 - share)) + (
             votes * np.log(rates[0] / rates[1]) + (1 - votes) * np.log((1 - rates[0]) / (1 - rates[1]))) @ say
         positive = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
     return positive
 
 
-def _shared_say(votes: np.ndarray, positive: np.ndarray, rates: list[np.ndarray]) -> np.ndarray:
+def _shared_say(votes: np.ndarray, positive: np.ndarray, rates: list[np.ndarray],
+                counts: np.ndarray) -> np.ndarray:
     """1 + the sum of each voter's positive correlations with the others, given the label."""
     left = votes - positive[:, None] * rates[0] - (1 - positive)[:, None] * rates[1]
-    covariance = left.T @ left / len(left)
+    covariance = left.T @ (left * counts[:, None]) / counts.sum()
     spread = np.sqrt(np.diag(covariance)) + 1e-9
     correlation = np.clip(covariance / spread / spread[:, None], 0, 1)
     np.fill_diagonal(correlation, 1)

@@ -23,6 +23,7 @@ from filingscope.llm import (
     search,
     toxicity,
     url_rules,
+    weaklabels,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, __text string"
@@ -241,6 +242,43 @@ def test_classifiers_on_held_out_labels(spark, medium_dir):
     assert keep[judged.quality == 1].mean() > 0.98 and keep[judged.quality == 0].mean() < 0.4
 
 
+def test_batches_grow_slowly_with_the_documents():
+    assert [repeats.batches_for(n) for n in (0, 99_999, 100_000, 10 ** 6, 10 ** 10)] == [2, 2, 3, 4, 11]
+
+
+def test_repeated_kmers_are_separate_occurrences(spark):
+    rows = [(0, "a b " * 30), (1, "a b " * 300), (2, "a b " * 30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r[0]: r[1].split(",") for r in fingerprints.with_fingerprint(frame, "text", "f").select("doc_id", "f").collect()}
+    assert found[0] == found[2] and 20 < len(found[0]) <= 60 and len(found[1]) > len(found[0])
+
+
+def test_patterns_of_votes_count_like_single_votes():
+    votes = np.random.default_rng(3).random((500, 4)) < [0.1, 0.3, 0.2, 0.05]
+    patterns, place, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    assert np.allclose(weaklabels.posterior_labels(votes, 0.1),
+                       weaklabels.posterior_labels(patterns, 0.1, counts=counts)[place.ravel()])
+
+
+def test_junk_is_dropped_and_columns_stay(spark):
+    dice = random.Random(6)
+    prose = lambda n: " ".join("".join(dice.choices("abcdefgh", k=5)) for _ in range(n)) + "."
+    rows = [(i, prose(60) if i % 5 else "BUY NOW !!! " * 40, 7.0) for i in range(400)] + [(400, None, None), (401, "", 1.0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, quality_score double")
+    kept = {r["doc_id"]: r for r in quality.keep_good_documents(documents).collect()}
+    assert set(kept) == {i for i in range(402) if i % 5 or i == 400}
+    assert kept[1] == documents.where("doc_id = 1").first() and kept[400]["text"] is None
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    rows = [(i, "one two", "ab"[i % 2], i, "x", i, -i, 0.5) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, __seed long, __source string, "
+                                            "__whole long, __copy long, target double")
+    mixed = mixing.mix_sources(spark, documents)
+    assert mixed.schema == documents.schema
+    assert mixed.distinct().exceptAll(documents).count() == 0 and mixed.count() > 200
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
