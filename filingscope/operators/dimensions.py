@@ -102,6 +102,36 @@ def load_dimensions(industry: DataFrame, form: DataFrame, company: DataFrame,
     return LoadedDimensions(industry_kept, form_kept, company_kept, filing_kept, rejects)
 
 
+_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def repair_filing_lines(filing: DataFrame, forms: DataFrame) -> DataFrame:
+    """Filing lines with misspelt forms and dates put right, ready to be loaded.
+
+    ``form`` and ``filing_date`` lose surrounding spaces.  A form that is none of
+    ``forms``, but equals exactly one of them when the case of A-Z is ignored,
+    becomes that one; dates written YYYYMMDD or YYYY/M/D become YYYY-M-D.
+    Whatever else is wrong stays as it is, for the load to refuse.  Adds
+    ``form_repaired`` (more than trailing spaces changed) and ``date_repaired``
+    (the date can be read only now).
+    """
+    small = lambda c: F.translate(c, _CAPITALS, _SMALL)
+    known = (forms.where("form IS NOT NULL").groupBy(small(F.trim("form")).alias("__small"))
+             .agg(F.collect_set("form").alias("__forms")))
+    was, form = F.rtrim("form"), F.trim("form")
+    alike = F.filter("__forms", lambda f: small(f) == small(form))
+    repaired = (F.when(F.array_contains("__forms", was), was).when(F.array_contains("__forms", form), form)
+                .when(F.size(alike) == 1, F.get(alike, F.lit(0))).otherwise(form))
+    date = F.regexp_replace(F.trim("filing_date"), r"^([0-9]{4})(?:([0-9]{2})([0-9]{2})|/([0-9]{1,2})/([0-9]{1,2}))\z",
+                            "$1-$2$4-$3$5")
+    return (filing.join(known, small(form) == F.col("__small"), "left")
+            .withColumns({"__form": repaired, "__date": date})
+            .withColumns({"form_repaired": F.coalesce(F.col("__form") != was, F.lit(False)),
+                          "date_repaired": parse_date("__date").isNotNull() & parse_date("filing_date").isNull()})
+            .withColumns({"form": F.col("__form"), "filing_date": F.col("__date")})
+            .drop("__small", "__forms", "__form", "__date"))
+
+
 def load_outcomes(dims: LoadedDimensions) -> DataFrame:
     """Lines per (table_name, outcome) with outcome ``kept`` or ``rejected``;
     all eight combinations appear, zero counts included."""

@@ -7,7 +7,7 @@ incorporation, business address and phone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.functions import profile_url
@@ -112,3 +112,37 @@ def upsert_company_profiles(company: DataFrame, profiles: DataFrame,
         F.when(F.col("__sic_ok").isNotNull(), new_sic)).alias("sic")
     return merged.select("cik", out[0], sic, out[1], out[2], out[3],
                          F.when(known, F.col("line_no")).alias("line_no"))
+
+
+DETAILS = ("name", "address", "phone", "state_inc")
+
+
+def company_history(company: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every version of each company's details:
+    ``cik, version, name, address, phone, state_inc, valid_from, valid_to``.
+
+    The first version is the company's loaded row, without ``valid_from``; its
+    profiles follow by ``fetched_at``.  A profile's value replaces the current one
+    unless it is null, blank or differs only in white space, and a profile that
+    replaces any starts a version.  A company known from profiles alone starts
+    with its first value.
+    """
+    rows = (company.select("cik", *DETAILS, F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(True).alias("loaded"))
+            .unionByName(profiles.select("cik", *DETAILS, F.col("fetched_at").cast("timestamp_ntz").alias("valid_from"),
+                                         F.lit(False).alias("loaded"))))
+    in_time = Window.partitionBy("cik").orderBy(F.col("loaded").desc(), "valid_from", *DETAILS)
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    # White space aside, the current value is always the last one that was not blank.
+    letters = {f: F.regexp_replace(f, r"(?U)\s+", "") for f in DETAILS}
+    rows = rows.withColumns({f"__{f}": F.when(letters[f] != "", letters[f]) for f in DETAILS})
+    rows = rows.withColumns({f"new_{f}": ~F.col("loaded") & F.col(f"__{f}").isNotNull() & ~F.col(f"__{f}").eqNullSafe(
+        F.last(f"__{f}", ignorenulls=True).over(before)) for f in DETAILS})
+    rows = rows.withColumns({f: F.last(F.when(F.col("loaded") | F.col(f"new_{f}"), F.col(f)), ignorenulls=True).over(so_far)
+                             for f in DETAILS})
+    starts = F.col("loaded")
+    for f in DETAILS:
+        starts = starts | F.col(f"new_{f}")
+    return rows.where(starts).select(
+        "cik", F.row_number().over(in_time).alias("version"), *DETAILS, "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"))

@@ -7,10 +7,10 @@ rules could not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingscope.functions import clean_text, is_clock_time, parse_date, parse_int
+from filingscope.functions import clean_text, is_clock_time, parse_date, parse_int, whole_time
 from filingscope.operators.cleaning import REQUEST_LIMIT, STATUS_LIMIT, requests_per_client
 from filingscope.schemas import LOG_FIELDS, LOG_INT_FIELDS
 
@@ -187,3 +187,38 @@ __all__ = [
     "status_code_summary", "traffic_filter_summary", "unmatched_requests",
     "unreadable_values", "LOG_FIELDS",
 ]
+
+
+def log_completeness(logs: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Per server and log day, whether its file came and how long it was silent:
+    ``server, log_day, delivered, lines, silence_start, silence_seconds``.
+
+    A file ``log20160105_w002.csv`` is server w002's for that day; lines count for
+    the day they are dated, whichever of the server's files holds them.  The
+    silence is the longest stretch of the day without a line, the earliest if
+    several are equally long.  Lines are first counted per second, so that a busy
+    day is ordered as at most 86,400 rows.
+    """
+    name = r"^log([0-9]{8})_(\w+)\.csv\z"
+    lines = (logs.where(F.col("file_name").rlike(name))
+             .select(F.regexp_extract("file_name", name, 2).alias("server"),
+                     F.to_date(F.regexp_extract("file_name", name, 1), "yyyyMMdd").alias("file_day"),
+                     F.col("access_date").alias("log_day"), whole_time("access_date", "access_time").alias("time"))
+             .groupBy("server", "file_day", "log_day",
+                      (F.hour("time") * 3600 + F.minute("time") * 60 + F.second("time")).alias("second"))
+             .agg(F.count(F.lit(1)).alias("lines")))
+    days = F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("log_day")
+    grid = lines.select("server").distinct().select("server", days)
+    files = lines.select("server", F.col("file_day").alias("log_day"), F.lit(True).alias("delivered")).distinct()
+    none = F.lit(0).cast("long").alias("lines")
+    moments = (lines.select("server", "log_day", "second", "lines")
+               .unionByName(grid.select("server", "log_day", F.explode(F.array(F.lit(0), F.lit(86400))).alias("second"), none)))
+    after = Window.partitionBy("server", "log_day").orderBy("second")
+    silence = F.struct((F.lead("second").over(after) - F.col("second")).alias("seconds"), (-F.col("second")).alias("start"))
+    longest = (moments.groupBy("server", "log_day", "second").agg(F.sum("lines").alias("lines"))
+               .withColumn("silence", F.when(F.col("second").isNotNull(), silence))
+               .groupBy("server", "log_day").agg(F.sum("lines").alias("lines"), F.max("silence").alias("silence")))
+    start = F.col("log_day").cast("timestamp_ntz") + F.make_dt_interval(secs=-F.col("silence.start"))
+    return (grid.join(longest, ["server", "log_day"]).join(files, ["server", "log_day"], "left")
+            .select("server", "log_day", F.coalesce("delivered", F.lit(False)).alias("delivered"), "lines",
+                    start.alias("silence_start"), F.col("silence.seconds").cast("long").alias("silence_seconds")))

@@ -121,7 +121,7 @@ def _sql_int(expr: str, type_name: str) -> str:
             f"TRY_CAST(regexp_extract({expr}, '^([+-]?[0-9]+)', 1) AS {type_name}) END")
 
 
-def _sql_date(expr: str) -> str:
+def sql_date(expr: str) -> str:
     return (f"CASE WHEN regexp_matches({expr}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') "
             f"THEN TRY_CAST({expr} AS DATE) END")
 
@@ -137,7 +137,7 @@ def _typed_field(name: str) -> str:
         kind = "BIGINT" if LOG_INT_FIELDS[name] == "bigint" else "INTEGER"
         return f"{_sql_int(text, kind)} AS {name}"
     if name == "access_date":
-        return f"{_sql_date(text)} AS {name}"
+        return f"{sql_date(text)} AS {name}"
     return f"{text} AS {name}"
 
 
@@ -188,7 +188,7 @@ company_kept AS (
   QUALIFY row_number() OVER (PARTITION BY cik ORDER BY line_no) = 1
 ),
 filing_kept AS (
-  SELECT rtrim(accession) AS accession, cik, {_sql_date("rtrim(filing_date)")} AS filing_date,
+  SELECT rtrim(accession) AS accession, cik, {sql_date("rtrim(filing_date)")} AS filing_date,
          rtrim(form) AS form, line_no
   FROM filing
   WHERE accession IS NOT NULL AND cik IS NOT NULL

@@ -12,14 +12,15 @@ from pyspark.sql import types as T
 
 from filingscope.functions import fixed_width
 from filingscope.operators import graphs, reports
-from filingscope.operators.dimensions import load_outcomes
+from filingscope.operators.dimensions import load_dimensions, load_outcomes, repair_filing_lines
 from filingscope.operators.integrity import cascade_delete, cascade_update
-from filingscope.plans.common import DIMENSIONS_SQL, dimensions, filing_complete, with_blocks
+from filingscope.plans.common import DIMENSIONS_SQL, dimensions, filing_complete, sql_date, with_blocks
 from filingscope.session import scratch_dir
 from filingscope.sinks.snapshots import commit_tables
 from filingscope.sinks.tables import stored
 from filingscope.sinks.text import export_delimited, export_extract
 from filingscope.sources.delimited import read_extract
+from filingscope.sources.tables import read_table
 
 
 def load_dimensions_job(spark: SparkSession, tables_dir: str,
@@ -49,6 +50,15 @@ def dimension_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions(spark, tables_dir).rejects
 
 
+def repair_filings_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the filing lines after putting misspelt forms and dates right, and store them."""
+    dims = dimensions(spark, tables_dir)
+    lines = repair_filing_lines(read_table(spark, tables_dir, "filing"), dims.form)
+    loaded = load_dimensions(dims.industry, dims.form, dims.company, lines).filing
+    return stored(loaded.select("accession", "cik", "filing_date", "form", "line_no", "form_repaired", "date_repaired"),
+                  output_dir or scratch_dir(spark, "repaired-filings"))
+
+
 def build_filing_complete_job(spark: SparkSession, tables_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Store the kept filings with their company's name."""
@@ -254,3 +264,27 @@ EXTRACT_COMPANY_SQL = with_blocks(DIMENSIONS_SQL, """
 SELECT cik, rtrim(substr(name, 1, 40)) AS name FROM company_kept""")
 
 EXTRACT_FILING_SQL = with_blocks(DIMENSIONS_SQL, "SELECT accession, cik, filing_date, form FROM filing_kept")
+
+
+def _small(expr: str) -> str:
+    return f"translate({expr}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+REPAIR_FILINGS_SQL = with_blocks(DIMENSIONS_SQL, f"""
+, alike AS (SELECT {_small("form")} AS small, min(form) AS form FROM form_kept GROUP BY ALL HAVING count(*) = 1),
+spelt AS (
+  SELECT rtrim(l.accession) AS accession, l.cik, l.line_no, rtrim(l.form) AS was,
+         CASE WHEN rtrim(l.form) IN (SELECT form FROM form_kept) THEN rtrim(l.form)
+              WHEN trim(l.form) IN (SELECT form FROM form_kept) THEN trim(l.form)
+              ELSE coalesce(a.form, trim(l.form)) END AS form,
+         {sql_date("rtrim(l.filing_date)")} AS read_date,
+         regexp_replace(regexp_replace(trim(l.filing_date), '^([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})$', '\\1-\\2-\\3'),
+                        '^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})$', '\\1-\\2-\\3') AS date_text
+  FROM filing l LEFT JOIN alike a ON {_small("trim(l.form)")} = a.small)
+SELECT accession, cik, {sql_date("date_text")} AS filing_date, form, line_no,
+       coalesce(form <> was, false) AS form_repaired,
+       {sql_date("date_text")} IS NOT NULL AND read_date IS NULL AS date_repaired
+FROM spelt
+WHERE accession IS NOT NULL AND cik IN (SELECT cik FROM company_kept)
+  AND (form IS NULL OR form IN (SELECT form FROM form_kept))
+QUALIFY row_number() OVER (PARTITION BY accession, cik ORDER BY line_no) = 1""")

@@ -13,10 +13,13 @@ from filingscope.operators.cleaning import requests_per_client
 from filingscope.operators.staging import current_lines
 from filingscope.plans.common import (
     BASE_TABLE_SQL,
+    LOG_FIRST_DAY,
+    LOG_LAST_DAY,
     PROCESSED_LOGS_SQL,
     TYPED_LOG_SQL,
     filing_complete,
     processed_logs,
+    sql_whole_time,
     typed_log,
     with_blocks,
 )
@@ -81,6 +84,12 @@ def unreadable_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.unreadable_values(current_lines(read_table(spark, tables_dir, "request_log")))
 
 
+def log_completeness_job(spark: SparkSession, tables_dir: str, first_day: str = LOG_FIRST_DAY,
+                         last_day: str = LOG_LAST_DAY) -> DataFrame:
+    """Missing files and the longest silence per log server and day."""
+    return traffic.log_completeness(typed_log(spark, tables_dir), first_day, last_day)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -188,3 +197,28 @@ PARSE_FAILURES_SQL = with_blocks(TYPED_LOG_SQL, " UNION ALL ".join(
     f"SELECT '{n}' AS field_name, count(*) FILTER (WHERE {p}) AS present, "
     f"count(*) FILTER (WHERE {p} AND NOT {r}) AS unreadable FROM current_lines"
     for n in traffic.PARSED_FIELDS for p, r in [_sql_reading(n)]))
+
+
+LOG_COMPLETENESS_SQL = with_blocks(TYPED_LOG_SQL, f"""
+, lines AS (
+  SELECT regexp_extract(file_name, '_(\\w+)\\.csv$', 1) AS server,
+         CAST(strptime(regexp_extract(file_name, '^log([0-9]+)', 1), '%Y%m%d') AS DATE) AS file_day,
+         access_date AS log_day, {sql_whole_time("access_date", "access_time")} AS time
+  FROM typed_log WHERE regexp_matches(file_name, '^log[0-9]{{8}}_\\w+\\.csv$')),
+grid AS (SELECT server, CAST(day AS DATE) AS log_day FROM (SELECT DISTINCT server FROM lines),
+         range(TIMESTAMP '2016-01-01', TIMESTAMP '2016-01-15', INTERVAL 1 DAY) t(day)),
+moments AS (
+  SELECT server, log_day, time FROM lines WHERE time IS NOT NULL
+  UNION ALL SELECT server, log_day, CAST(log_day AS TIMESTAMP) FROM grid
+  UNION ALL SELECT server, log_day, CAST(log_day AS TIMESTAMP) + INTERVAL 1 DAY FROM grid),
+silences AS (
+  SELECT server, log_day, time,
+         date_diff('second', time, lead(time) OVER (PARTITION BY server, log_day ORDER BY time)) AS seconds FROM moments),
+longest AS (
+  SELECT * FROM silences WHERE seconds IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY server, log_day ORDER BY seconds DESC, time) = 1)
+SELECT g.server, g.log_day,
+       EXISTS (SELECT 1 FROM lines l WHERE l.server = g.server AND l.file_day = g.log_day) AS delivered,
+       (SELECT count(*) FROM lines l WHERE l.server = g.server AND l.log_day = g.log_day) AS lines,
+       s.time AS silence_start, s.seconds AS silence_seconds
+FROM grid g JOIN longest s ON g.server = s.server AND g.log_day = s.log_day""")

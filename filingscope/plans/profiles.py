@@ -11,6 +11,7 @@ from filingscope.operators import profiles
 from filingscope.plans.common import dimensions
 from filingscope.session import scratch_dir
 from filingscope.sinks.snapshots import commit_tables
+from filingscope.sinks.tables import stored
 from filingscope.sinks.text import export_lines, exported, profile_lines
 from filingscope.sources.tables import read_table
 
@@ -62,6 +63,12 @@ def upsert_company_profiles_job(spark: SparkSession, tables_dir: str,
     return commit_tables(spark, output_dir or scratch_dir(spark, "company"), company=merged)["company"]
 
 
+def company_history_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of each company's details, from the loaded row to the newest profile."""
+    return stored(profiles.company_history(dimensions(spark, tables_dir).company, _company_profiles(spark, tables_dir)),
+                  output_dir or scratch_dir(spark, "company-history"))
+
+
 PROFILE_URLS_SQL = """
 SELECT CAST(regexp_extract(trim(cik), '^([0-9]+)', 1) AS BIGINT) AS cik,
        'https://registry.example.test/company/detail?cik='
