@@ -53,8 +53,10 @@ def with_fingerprint(frame: DataFrame, text: str, out: str) -> DataFrame:
         equal, lambda value, i: F.when((i == 0) | (_high(F.get(equal, i - 1)) != _high(value)), i))))
     occurrences = lambda first, j: F.transform(
         F.slice(equal, first + 1, F.coalesce(F.get(firsts, j + 1), F.size(equal)) - first),
-        lambda value, n: _packed(F.xxhash64(_high(value), n), place(value)))
-    frame = frame.withColumn(f"__{out}_kmers", F.sort_array(F.flatten(F.transform(firsts, occurrences))))
+        lambda value, n: F.when(n == 0, value).otherwise(_packed(F.xxhash64(_high(value), n), place(value))))
+    # First occurrences keep their hash, so a text that repeats nothing is in order already.
+    frame = frame.withColumn(f"__{out}_kmers", F.when(F.size(firsts) == F.size(equal), equal).otherwise(
+        F.sort_array(F.flatten(F.transform(firsts, occurrences)))))
 
     def entry(value: Column, i: Column) -> Column:
         """The slot's two smallest k-mers, hashed in text order, behind the slot's number."""
