@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +29,17 @@ LENGTH = 2048
 # lengths, so larger blocks would save well under one sequence in a hundred.
 BLOCK = 16_384
 _WEIGHTS = (1.0, 0.01, 0.01)  # of tokens, documents and attention cost in the norm
-_CACHED_WORDS = 300_000  # per Python worker, about 100 MB
+_CACHED_PARTS = 500_000  # of words, per Python worker: about 100 MB
+_TEXT_BYTES = 8 << 20  # encoded together
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-&(-/:-@\[-`{-~]"
+_PLAIN = re.compile(f"{_LETTERS}+|{_MARKS}+")
 
 
 class WordEncoder:
-    """Token ids of texts, encoding each distinct word once.
+    """Token ids of texts, encoding each distinct word of a batch once.
 
     For tokenizers that drop white space and never join characters across it: a
-    text's ids are then those of its space-separated parts in order.
+    text's ids are then those of its space-separated words in order.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,52 +47,70 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._whole = Tokenizer.from_file(path)
-        # Words of plain letters need no normalisation beyond lower case, so
-        # their merges can be looked up directly, if the tokenizer agrees.
+        # Plain letters need no normalisation beyond lower case, and the last
+        # token of a word is marked as such: many words can then go through the
+        # merges as one text, if the tokenizer agrees.
         self._merges = Tokenizer(self._whole.model)
-        self._merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?]*)")
-        sample = ["Word", "Übergröße,", "ÊTRE!!", "niño.", "a?!"]
-        if [self._ids(self._whole, [word])[0] for word in sample] != self._split_ids(sample):
-            self._plain = re.compile("(?!)()()")
-        self._known: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {"": b""}
-
-    @staticmethod
-    def _ids(tokenizer, words: list[str]) -> list[bytes]:
-        return [array("I", encoding.ids).tobytes() for encoding in tokenizer.encode_batch_fast(
-            words, add_special_tokens=False)]
-
-    def _split_ids(self, words: list[str]) -> list[bytes]:
-        parts = [self._plain.fullmatch(word).groups() for word in words]
-        return [a + b for a, b in zip(self._ids(self._merges, [a.lower() for a, _ in parts]),
-                                      self._ids(self._merges, [b for _, b in parts]), strict=True)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words, taking letters and closing marks apart."""
-        plain, other = [], []
-        for word in words:
-            match = self._plain.fullmatch(word)
-            if match:
-                plain.append((word, match[1].lower(), match[2]))
-            else:
-                other.append(word)
-        stems = self._stems
-        new = list({part for _, *parts in plain for part in parts if part not in stems})
-        stems.update(zip(new, self._ids(self._merges, new), strict=True))
-        self._known.update((word, stems[letters] + stems[marks]) for word, letters, marks in plain)
-        self._known.update(zip(other, self._ids(self._whole, other), strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        self._merges.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = self._whole.model.end_of_word_suffix
+        vocabulary = self._whole.get_vocab()
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._joined = bool(suffix)
+        self._parts = {"": b""}
+        sample = ["Word", "Übergröße,", "ÊTRE!!", "niño.", "a?!", "x_(#"]
+        if self._joined and list(self.encode(pa.array(sample))) != self._encode_each(sample):
+            self._joined, self._parts = False, {"": b""}
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        return [array("I", encoding.ids).tobytes()
+                for encoding in self._whole.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_joined(self, parts: list[str]) -> Iterator[bytes]:
+        """Ids of parts that are all letters or all marks, cut after each last token."""
+        for at in range(0, len(parts), 1000):
+            text = " ".join(parts[at:at + 1000])
+            ids = np.array(self._merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (4 * np.flatnonzero(self._last[ids]) + 4).tolist()
+            held = ids.tobytes()
+            yield from (held[start:end] for start, end in zip([0, *ends], ends))
+
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of distinct parts, of which new ones are encoded and kept."""
+        if len(self._parts) > _CACHED_PARTS:
+            self._parts = {"": b""}
+        known = self._parts
+        new = [part for part in parts if part not in known]
+        plain = [part for part in new if _PLAIN.fullmatch(part)] if self._joined else []
+        known.update(zip(plain, self._encode_joined(plain), strict=True))
+        other = [part for part in new if part not in known]
+        known.update(zip(other, self._encode_each(other), strict=True))
+        return [known[part] for part in parts]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Per text, its ids as unsigned 32-bit numbers in the machine's order."""
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-            self._stems = {"": b""}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(list({word for words in split for word in words if word not in known}))
-        for words in split:
-            yield b"".join([known[word] for word in words])
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        first, second = words.dictionary, pa.array([""] * len(words.dictionary), pa.string())
+        if self._joined:  # take letters and closing marks apart: far fewer differ
+            found = pc.extract_regex(first, f"^(?P<letters>{_LETTERS}+)(?P<marks>{_MARKS}*)$")
+            first = pc.coalesce(pc.utf8_lower(pc.struct_field(found, "letters")), first)
+            second = pc.fill_null(pc.struct_field(found, "marks"), "")
+        parts = pa.concat_arrays([first, second]).dictionary_encode()
+        encoded = self._part_ids(parts.dictionary.to_pylist())
+        pool = np.frombuffer(b"".join(encoded), np.uint32)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        # The two parts of every word in turn, and each one's ids from the pool.
+        numbers = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
+        counts = sizes[numbers]
+        ends = np.append(0, np.cumsum(counts))
+        shifts = (np.cumsum(sizes) - sizes)[numbers] - ends[:-1]
+        ids = pool[np.arange(ends[-1]) + np.repeat(shifts, counts)]
+        offsets = split.offsets.to_numpy()
+        bounds = ends[2 * (offsets - offsets[0])].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield ids[start:end].tobytes()
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = 0) -> DataFrame:
@@ -102,10 +124,12 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = LENGTH,
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         encoder = worker_state("encoder:" + tokenizer, lambda: WordEncoder(tokenizer))
         ids, texts = batch.column(0), batch.column(1)
-        for at in range(0, len(texts), 256):
+        # Texts are encoded together up to a size, so that long ones fit in memory.
+        group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // _TEXT_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for at, until in zip(bounds, bounds[1:]):
             rows, places, starts, lengths, sums = [], [], [], [], []
-            part = [text or "" for text in texts.slice(at, 256).to_pylist()]
-            for row, encoded in enumerate(encoder.encode(part), at):
+            for row, encoded in enumerate(encoder.encode(texts.slice(at, until - at)), at):
                 encoded += end
                 for piece, start in enumerate(range(0, len(encoded), 4 * length)):
                     held = encoded[start:start + 4 * length]
@@ -114,8 +138,9 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = LENGTH,
                     starts.append(start // 4)
                     lengths.append(len(held) // 4)
                     sums.append(zlib.crc32(held))
-            yield {"doc_id": ids.take(pa.array(rows)), "piece": pa.array(places, pa.int32()),
-                   "start": starts, "length": lengths, "ids_crc32": sums}
+            yield {"doc_id": ids.take(pa.array(rows, pa.int64())), "piece": pa.array(places, pa.int32()),
+                   "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()),
+                   "ids_crc32": pa.array(sums, pa.int64())}
 
     return map_batches(documents.select(F.col("doc_id").cast("long"), "text"),
                        "doc_id long, piece int, start long, length long, ids_crc32 long", cut)
