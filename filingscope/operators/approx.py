@@ -3,9 +3,7 @@
 * distinct counts: HyperLogLog++ (``approx_count_distinct``) with a relative
   standard deviation well inside the allowed error;
 * percentiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters: Misra-Gries summaries built per task over Arrow batches and
-  merged by a sum, which keeps every estimate within n / (k + 1) below the
-  true count;
+* heavy hitters: mergeable frequent-items sketches (``approx_top_k``);
 * sampling: a per-line Bernoulli draw from a hash of the line's unique id and
   a seed, so the sample does not depend on partitioning or task order.
 """
@@ -13,16 +11,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from filingscope.tasks import ship_by_value
-
-ship_by_value(__name__)
 
 
 def approx_unique_clients_per_company(base_table: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -58,52 +49,27 @@ def approx_size_percentiles(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
                     F.col("__q")[2].cast("bigint").alias("p99")))
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("cik", T.LongType()),
-    T.StructField("accession", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[tuple, int] = {}
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch.groupby(["cik", "accession"], dropna=False).size()
-            for key, c in counts.items():
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        rows = [(key[0], key[1], c, False) for key, c in counters.items()]
-        rows.append((None, None, seen, True))
-        frame = pd.DataFrame(rows, columns=["cik", "accession", "count", "is_total"])
-        frame["cik"] = frame["cik"].astype("Int64")
-        yield frame
-    return summarise
-
-
 def approx_top_filings(base_table: DataFrame, report_share: float = 0.005,
-                       drop_share: float = 0.0025, counters: int = 2000) -> DataFrame:
+                       drop_share: float = 0.0025, tracked: int = 5000) -> DataFrame:
     """Filings with at least ``report_share`` of all rows, with estimated counts.
 
-    Each task keeps at most ``counters`` Misra-Gries counters over its rows;
-    summed over tasks, every estimate is at most n / (counters + 1) below the
-    true count.  Filings are reported when the estimate reaches the midpoint
-    of the two shares, so every filing above ``report_share`` is reported and
-    none below ``drop_share`` is, as long as n / (counters + 1) is smaller
-    than half the gap between the shares.
+    One pass keeps a frequent-items sketch of at most ``tracked`` filings per
+    task and merges the sketches.  An estimate differs from the true count by at
+    most 2.7 / ``tracked`` of all rows.  Filings are reported when it reaches the
+    midpoint of the two shares: every filing above ``report_share`` is then
+    reported and none below ``drop_share`` is.  Rows without a company key or
+    accession count towards the total only.
     """
-    summaries = (base_table.select("cik", "accession")
-                 .mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA).cache())
-    total = summaries.where("is_total").agg(F.sum("count")).scalar()
-    threshold = total * F.lit((report_share + drop_share) / 2)
-    merged = (summaries.where(~F.col("is_total")).groupBy("cik", "accession")
-              .agg(F.sum("count").alias("requests_estimate")))
-    return merged.where(F.col("requests_estimate") >= threshold)
+    filing = F.when(F.col("cik").isNotNull(), F.concat(F.col("cik").cast("string"), F.lit(" "), "accession"))
+    most = math.ceil(1 / drop_share)  # so many filings can reach the share
+    found = base_table.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.call_function("approx_top_k", filing, F.lit(most), F.lit(tracked)).alias("top"))
+    return (found.select("total", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * ((report_share + drop_share) / 2)))
+            .select(F.substring_index("item", " ", 1).cast("bigint").alias("cik"),
+                    F.expr("substring(item, instr(item, ' ') + 1)").alias("accession"),
+                    F.col("count").alias("requests_estimate")))
 
 
 def sample_lines(rows: DataFrame, fraction: float, seed: int, id_column: str = "line_id") -> DataFrame:

@@ -2,10 +2,10 @@
 
 A stateful operator keyed by client-day keeps the running line count and, on
 the batch where the count reaches the limit, finds the line id of the
-limit-th line (the smallest ids of the batch, gathered with a bounded heap, so
-a very busy client-day never has to fit in memory at once).  State lives in
-the query's state store under its checkpoint, so an alert is raised once even
-across restarts.
+limit-th line.  Before the shuffle, each task condenses its lines to a count and
+the smallest line ids of every client-day, so that a very busy client-day sends
+few rows to the task that keeps its state.  State lives in the query's state
+store under its checkpoint, so an alert is raised once even across restarts.
 """
 
 from __future__ import annotations
@@ -39,6 +39,19 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+def _condense(limit: int):
+    """Per batch of lines, keep the ``limit`` smallest ids of each client-day; the
+    first of them carries the number of its lines, the others carry zero."""
+    def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.sort_values("line_id", ignore_index=True)
+            client_days = batch.groupby(["ip_address", "access_date"], dropna=False, sort=False)
+            place = client_days.cumcount()
+            sizes = client_days.ngroup().map(client_days.ngroup().value_counts())
+            yield batch.assign(lines=sizes.where(place == 0, 0))[place < limit]
+    return condense
+
+
 def _alert_state(limit: int):
     def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before, alert_id = state.get if state.exists else (0, None)
@@ -47,7 +60,7 @@ def _alert_state(limit: int):
         added = 0
         for chunk in chunks:
             ids = chunk["line_id"]
-            added += len(ids)
+            added += int(chunk["lines"].sum())
             if alert_id is None and needed > 0:
                 smallest = heapq.nsmallest(needed, list(smallest) + ids.tolist())
         total = before + added
@@ -68,7 +81,9 @@ def bot_alerts(lines: DataFrame, limit: int = REQUEST_LIMIT) -> DataFrame:
     one update per alerted client-day per batch, with its running line count."""
     keyed = lines.where(F.col("ip_address").isNotNull()).select(
         "ip_address", "access_date", "line_id")
-    return keyed.groupBy("ip_address", "access_date").applyInPandasWithState(
+    condensed = keyed.mapInPandas(
+        _condense(limit), "ip_address string, access_date date, line_id long, lines long")
+    return condensed.groupBy("ip_address", "access_date").applyInPandasWithState(
         _alert_state(limit), ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
