@@ -35,14 +35,15 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], form: str = "parquet") -> None:
     """Overwrite only the partitions present in ``df``; others stay as they were.
+    ``form`` is the files' format.
 
     Spark's dynamic partition overwrite stages the new files and swaps each
     partition in at commit, so a job stopped mid-write leaves the old data.
     """
     (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+     .partitionBy(*partition_by).format(form).save(path))
 
 
 def overwrite_table(df: DataFrame, table: str) -> None:
