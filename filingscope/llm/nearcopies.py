@@ -7,7 +7,8 @@ share a shingle within their first few (the prefix), so only those are indexed.
 1. Documents with equal prefixes and sizes form one group, indexed once.
 2. Shingles that several groups have in their prefixes give candidate pairs,
    filtered by size and by where the common shingles stand.
-3. Groups are expanded and the full sets of candidates compared.
+3. Groups are expanded. Short sketches of the sets rule out most candidates, and
+   the full sets of the others are compared.
 
 A family of n near copies would give n * n / 2 pairs.  As only the connected
 components are wanted, every set is first compared with a few pivots of each
@@ -84,25 +85,43 @@ def _set_key(hashes: np.ndarray) -> int:
     return int(mix(hashes + mix(places)).sum().astype(np.uint64).view(np.int64)) if len(hashes) else 0
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """A sketch of a set: for each value of the hashes' low bits, whether an odd
+    number of hashes has it.  It has two to four bits for each member of the set."""
+    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length()) if len(hashes) else 64
+    return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
+
+
+def least_difference(left: np.ndarray, right: np.ndarray) -> int:
+    """How many members at least are in only one of two sets, by their sketches."""
+    if len(left) < len(right):
+        left, right = right, left
+    while len(left) > len(right):
+        left = left[:len(left) // 2] ^ left[len(left) // 2:]
+    return int(np.unpackbits(left ^ right).sum())
+
+
 def shingle_index(documents: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """``doc_id, n, key, group, prefix``: size and hash of each document's set,
-    hash of its group, and the group's prefix, once per group and batch."""
+    """``doc_id, n, key, sketch, group, prefix``: size, hash and sketch of each document's
+    set, hash of its group, and the group's prefix, once per group and batch."""
     def index(batch: pa.RecordBatch) -> Iterator[dict]:
-        sizes, keys, groups, prefixes, seen = [], [], [], [], set()
+        sizes, keys, sketches, groups, prefixes, seen = [], [], [], [], [], set()
         for hashes in shingle_sets(batch.column(1), WORDS):
             n = len(hashes)
             length = n - -(-percent * n // 100) + 1 if n else 0
             prefix = hashes[np.argsort(common[_bucket(hashes)], kind="stable")[:length]]
             sizes.append(n)
             keys.append(_set_key(hashes))
+            sketches.append(parities(hashes).tobytes())
             groups.append(_set_key(np.append(prefix, np.uint64(n))) if n else 0)
             prefixes.append(prefix.view(np.int64) if n and groups[-1] not in seen else None)
             seen.add(groups[-1])
         yield {"doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "key": pa.array(keys, pa.int64()),
+               "sketch": pa.array(sketches, pa.binary()),
                "group": pa.array(groups, pa.int64()), "prefix": pa.array(prefixes, pa.list_(pa.int64()))}
 
     return map_batches(documents.select(F.col("doc_id").cast("long"), "text"),
-                       "doc_id long, n long, key long, group long, prefix array<long>", index)
+                       "doc_id long, n long, key long, sketch binary, group long, prefix array<long>", index)
 
 
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
@@ -123,9 +142,32 @@ def _promising(pairs: DataFrame, percent: int) -> DataFrame:
             .where(F.col("most") >= needed).select("a", "b"))
 
 
-def _confirmed(documents: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int, folder: str) -> DataFrame:
+def _similar_sketches(index: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs(a, b)`` without those whose sketches differ more than linked sets can."""
+    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+              .join(classes.select(F.col("class").alias("doc_id"), "n", "key"), "doc_id"))
+    sketches = index.join(wanted, ["doc_id", "n", "key"]).select("doc_id", "n", "sketch").distinct()
+
+    def compare(batch: pa.RecordBatch) -> Iterator[dict]:
+        near = []
+        for na, nb, left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(),
+                                       batch.column(4), batch.column(5), strict=True):
+            needed = -(-percent * (na + nb) // (100 + percent))
+            left, right = (np.frombuffer(side.as_buffer(), np.uint8) for side in (left, right))
+            near.append(least_difference(left, right) <= na + nb - 2 * needed)
+        mask = pa.array(near, pa.bool_())
+        yield {"a": batch.column(0).filter(mask), "b": batch.column(1).filter(mask)}
+
+    return map_batches(pairs.join(sketches.toDF("a", "na", "left"), "a").join(sketches.toDF("b", "nb", "right"), "b")
+                       .select("a", "b", "na", "nb", "left", "right"), "a long, b long", compare).distinct()
+
+
+def _confirmed(documents: DataFrame, index: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int,
+               folder: str) -> DataFrame:
     """The ``pairs(a, b)`` of sets, named by a document, that reach the threshold."""
-    pairs.write.parquet(f"{folder}/pairs")
+    pairs.write.parquet(f"{folder}/candidates")
+    candidates = documents.sparkSession.read.parquet(f"{folder}/candidates")
+    _similar_sketches(index, classes, candidates, percent).write.parquet(f"{folder}/pairs")
     pairs = documents.sparkSession.read.parquet(f"{folder}/pairs")
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
               .join(classes.select("class", "key"), "class"))
@@ -245,14 +287,14 @@ def _named_classes(spark: SparkSession, documents: DataFrame, percent: int) -> t
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    links = _confirmed(documents, classes, _promising(_pivot_pairs(members), percent), percent, f"{folder}/pivots")
+    links = _confirmed(documents, index, classes, _promising(_pivot_pairs(members), percent), percent, f"{folder}/pivots")
     placed = (members.join(_components(links), "class", "left")
               .withColumn("component", F.coalesce("component", "class")))
     split = (placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where(F.col("x") < F.col("y")).select("token"))
     placed.join(split, "token").write.parquet(f"{folder}/split")
-    rest = _confirmed(documents, classes, _remaining_pairs(spark.read.parquet(f"{folder}/split"), percent), percent,
-                      f"{folder}/rest")
+    rest = _confirmed(documents, index, classes, _remaining_pairs(spark.read.parquet(f"{folder}/split"), percent),
+                      percent, f"{folder}/rest")
     components = _components(links.unionByName(rest))
     (classes.join(components, "class", "left").select("n", "key", F.coalesce("component", "class").alias("component_id"))
      .write.parquet(f"{folder}/named"))

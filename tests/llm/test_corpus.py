@@ -73,6 +73,32 @@ def test_near_copies_equal_all_pairs(spark, documents, texts):
     assert {r[0] for r in nearcopies.drop_near_copies(spark, documents).collect()} == set(label.values())
 
 
+def test_sketches_rule_out_only_sets_too_different_to_link():
+    rng = np.random.default_rng(5)
+    for size in (1, 5, 70, 900):
+        own = [np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64)) for _ in range(3)]
+        for shared in np.linspace(0, size, 8).astype(int):
+            sets = own[0], np.append(own[0][:shared], own[1][shared:]), np.append(own[0], own[2][:shared])
+            for other in sets[1:]:
+                different = len(np.setxor1d(sets[0], other))
+                found = nearcopies.least_difference(nearcopies.parities(sets[0]), nearcopies.parities(other))
+                assert found <= different
+    few = nearcopies.least_difference(nearcopies.parities(own[0]), nearcopies.parities(own[1]))
+    assert few > 2 * 900 - 2 * 772  # 772 common ones would link them
+
+
+def test_full_sets_are_stored_only_for_similar_sketches(spark, tmp_path):
+    # Made-up texts: a common passage of 40 words, then 60 words of their own.
+    passage = " ".join(f"same{i}" for i in range(40))
+    docs = spark.createDataFrame(
+        [(d, f"{passage} " + " ".join(f"own{d}x{i}" for i in range(60))) for d in range(6)], "doc_id long, text string")
+    index = nearcopies.shingle_index(docs, np.zeros(1 << 18, np.int64), 75).localCheckpoint()
+    classes = index.select("n", "key", "group", index.doc_id.alias("class"))
+    pairs = spark.createDataFrame([(a, b) for a in range(6) for b in range(a)], "a long, b long")
+    assert nearcopies._confirmed(docs, index, classes, pairs, 75, str(tmp_path)).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/sets").count() == 0
+
+
 @pytest.mark.parametrize("length, batches", [(40, 1), (400, 4)])
 def test_repeated_passages_equal_counting_every_window(spark, documents, texts, length, batches):
     data = {key: text.encode() for key, text in texts.items()}
