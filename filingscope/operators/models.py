@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.functions import is_clock_time
+from filingscope.session import checkpoint_dir
 
 def _rows():
     """Row count of a group."""
@@ -106,7 +107,12 @@ def score_clients(model: PipelineModel, features: DataFrame) -> DataFrame:
 def client_segments(features: DataFrame, k: int = 3, seed: int = 11) -> DataFrame:
     """Cluster addresses into ``k`` behaviour segments (k-means on scaled,
     log-compressed features) and name them by their centres: the heaviest
-    hitters are scrapers, the broadest readers researchers, the rest casual."""
+    hitters are scrapers, the broadest readers researchers, the rest casual.
+
+    The features, one row per address, are stored first: fitting and naming the
+    segments read them several times."""
+    checkpoint_dir(features.sparkSession)
+    features = features.checkpoint(eager=True)
     used = ["lines", "lines_per_day", "max_day_lines", "days", "filings", "companies",
             "error_share", "index_share", "hours"]
     logged = features.select("ip_address", *[F.log1p(F.col(c)).alias(c) for c in used])

@@ -34,3 +34,9 @@ def test_forecast_beats_the_day_before(spark, large_dir):
                            .agg(F.sum(F.abs(F.col("forecast") - F.col("actual"))),
                                 F.sum(F.abs(F.col("before") - F.col("actual"))), F.min("forecast")).first())
     assert error <= 0.9 * naive and least >= 0
+
+
+def test_segments_read_the_log_once(spark, small_dir):
+    segments = models.client_behavior_clusters_job(spark, small_dir)
+    assert "FileScan" not in segments._jdf.queryExecution().executedPlan().toString()
+    assert segments.where("segment IS NULL").isEmpty() and not segments.isEmpty()
