@@ -64,7 +64,8 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, work_dir: str)
                        .where(F.col("file_name").isin(files) & (F.col("batch_id") < batch_id)))
             combined = earlier.unionByName(typed)
         latest = combined.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-        current = combined.join(latest, ["file_name", "loaded_at"], "left_semi")
+        # One row for each of ``files``: the lines need no shuffle.
+        current = combined.join(F.broadcast(latest), ["file_name", "loaded_at"], "left_semi")
         current.write.mode("overwrite").parquet(staged)
     replace_partitions(spark.read.parquet(staged), table_dir, ["file_name"])
     return files
