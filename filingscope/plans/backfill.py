@@ -29,7 +29,7 @@ def backfill_archives(spark: SparkSession, tables_dir: str, output_dir: str) ->
     """
     out = output_dir.rstrip("/")
     archives = read_table(spark, tables_dir, "log_archive")
-    days = add_log_files(spark, f"{out}/log", read_table(spark, tables_dir, "request_log"))
+    days = add_log_files(spark, f"{out}/log", read_table(spark, tables_dir, "request_log"), whole_log=True)
     days |= add_archives(spark, f"{out}/archived_log", archives)
     write_table(unreadable_archives(archives), f"{out}/quarantine")
     publish_lines(spark, days, filing_complete(spark, tables_dir), out)
