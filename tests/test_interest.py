@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from filingscope.operators import interest, profiles
+from filingscope.operators import interest, profiles, reports
 from filingscope.schemas import BASE_TABLE_SCHEMA
 
 DAY = dt.date(2016, 1, 5)
@@ -68,3 +68,17 @@ def test_fetched_keys_are_not_fetched_again(spark):
          (3, 200, None, at(1))], "cik long, status int, html string, fetched_at timestamp_ntz")
     found = profiles.profiles_to_fetch(keys, pages, "u{cik}")
     assert _rows(found) == [(1, "u1", 2, 404), (3, "u3", 1, 200)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_day_before_and_first_visit_need_no_second_reading(spark):
+    days = [DAY + dt.timedelta(days=i) for i in (0, 1, 3)]
+    rows = _table(spark, *[_request("a", 0, 1, "x", day=day) for day in days], _request("b", 0, 2, "x", day=days[1]))
+    ranks, visits = reports.company_daily_rank(rows), reports.new_vs_returning_clients(rows)
+    assert _rows(ranks.select("access_date", "cik", "rank", "prev_rank")) == [
+        (days[0], 1, 1, None), (days[1], 1, 1, 1), (days[1], 2, 2, None), (days[2], 1, 1, None)]
+    assert _rows(visits) == [(days[0], 1, 0), (days[1], 1, 1), (days[2], 0, 1)]
+    assert "Join" not in _plan(ranks) + _plan(visits)

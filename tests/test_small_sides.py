@@ -7,6 +7,7 @@ import pytest
 from filingscope.operators.cleaning import clean_logs
 from filingscope.operators.staging import stage_request_log
 from filingscope.session import measured_side
+from filingscope.sources.tables import spread
 
 
 @pytest.fixture()
@@ -30,3 +31,9 @@ def test_only_few_rows_are_broadcast(unestimated):
         joined = unestimated.range(100).join(measured_side(rows, limit), "id", "left_semi")
         assert join in joined._jdf.queryExecution().executedPlan().toString()
         assert joined.count() == 20
+
+
+def test_only_inputs_that_leave_cores_idle_are_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, 1, cores - 1)).rdd.getNumPartitions() == cores - 1
+    assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
