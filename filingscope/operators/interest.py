@@ -7,9 +7,13 @@ another filing's date is looked up by key, so there are no range joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingscope.session import checkpoint_dir
+
 STEP_MINUTES = 30
 REACH_DAYS = 7
 TRAILING_DAYS = 7
@@ -140,6 +144,40 @@ def recover_requests(processed_logs: DataFrame, filing_complete: DataFrame) -> D
                     "name", "requested_cik"))
 
 
+_CUBE = ("access_date", "sic", "form")
+_CUBE_DISTINCT = {"clients": ["ip_address"], "companies": ["cik"], "filings": ["cik", "accession"]}
+# The columns that each kind of total keeps.  Those of one line are prefixes of
+# one order of the columns, so that one sort serves them all.
+_CUBE_ORDERS = {("access_date", "sic", "form"): (0, 1, 2, 3), ("sic", "form", "access_date"): (1, 2),
+                ("form", "access_date", "sic"): (1, 2)}
+_CUBE_TOTALS = [order[:n] for order, lengths in _CUBE_ORDERS.items() for n in lengths]
+
+
+def _total(kept: tuple[str, ...]) -> Column:
+    """The total that a row belongs to if only the columns ``kept`` count."""
+    levels = [F.lit(name in kept).alias(by) for name, by in zip(_CUBE, ("by_date", "by_sic", "by_form"), strict=True)]
+    return F.struct(*levels, *[(F.col(name) if name in kept else F.lit(None).cast(kind)).alias(name)
+                               for name, kind in zip(_CUBE, ("date", "long", "string"), strict=True)])
+
+
+def _first_of_each(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per day, industry and form, how many distinct ``keys`` first occur there, for each
+    of ``_CUBE_TOTALS``: added up over a total, they count its clients, companies or filings.
+
+    Distinct rows are brought together by ``keys`` once.  A row counts for a total
+    if it is the first there with its keys, so no row is copied for the totals.
+    """
+    seen = rows.select(*keys, *_CUBE).dropna(subset=keys).distinct().repartition(*keys)
+    first = []
+    for order, lengths in _CUBE_ORDERS.items():
+        for n in lengths:
+            # Distinct rows are the first of their kind.
+            place = F.row_number().over(Window.partitionBy(*keys, *order[:n]).orderBy(*order[n:])) if n < len(order) else F.lit(1)
+            seen = seen.withColumn(f"place_{len(first)}", place)
+            first.append(F.count(F.when(F.col(f"place_{len(first)}") == 1, 1)))
+    return seen.groupBy(*_CUBE).agg(F.array(*first).alias("counts"))
+
+
 def interest_cube(base_table: DataFrame, company: DataFrame) -> DataFrame:
     """Requests, and distinct clients, companies and filings, for every combination of
     day, industry and form, with all totals.
@@ -147,10 +185,16 @@ def interest_cube(base_table: DataFrame, company: DataFrame) -> DataFrame:
     ``by_date``, ``by_sic`` and ``by_form`` say which columns a row is about; a
     NULL in one of these is a value of its own.
     """
-    rows = base_table.join(company.select("cik", "sic"), "cik", "left")
-    level = lambda name: (F.grouping(name) == 0)
-    return rows.cube("access_date", "sic", "form").agg(
-        level("access_date").alias("by_date"), level("sic").alias("by_sic"), level("form").alias("by_form"),
-        _count().alias("requests"), F.count_distinct("ip_address").alias("clients"),
-        F.count_distinct("cik").alias("companies"), F.count_distinct("cik", "accession").alias("filings")).select(
-            "by_date", "by_sic", "by_form", "access_date", "sic", "form", "requests", "clients", "companies", "filings")
+    rows = (base_table.select("ip_address", "access_date", "cik", "accession", "form")
+            .join(company.select("cik", "sic"), "cik", "left"))
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    requests = rows.groupBy(*_CUBE).agg(F.array_repeat(_count(), len(_CUBE_TOTALS)).alias("counts"))
+    measures = {"requests": requests} | {name: _first_of_each(rows, keys) for name, keys in _CUBE_DISTINCT.items()}
+    parts = [cells.select(F.explode(F.array(*[F.struct(_total(kept).alias("total"), F.col("counts")[i].alias("n"))
+                                              for i, kept in enumerate(_CUBE_TOTALS)])).alias("part"))
+             .select("part.total.*", *[(F.col("part.n") if name == other else F.lit(0).cast("long")).alias(other)
+                                       for other in measures]) for name, cells in measures.items()]
+    counts = reduce(DataFrame.unionByName, parts)
+    levels = ["by_date", "by_sic", "by_form", *_CUBE]
+    return counts.groupBy(*levels).agg(*[F.sum(name).alias(name) for name in measures])

@@ -74,6 +74,21 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_cube_counts_people_once_per_total_without_copying_requests(spark):
+    rows = _table(spark, _request("a", 0, 1, "x"), _request("a", 1, 1, "y", None), _request("a", 0, 2, "x", None, None),
+                  _request("b", 0, 1, "x"))
+    company = spark.createDataFrame([(1, 7), (2, None)], "cik long, sic long")
+    cube = interest.interest_cube(rows, company)
+    found = {tuple(row)[:6]: tuple(row)[6:] for row in cube.collect()}
+    assert found[False, False, False, None, None, None] == (4, 2, 2, 3)
+    assert found[True, False, False, DAY, None, None] == (3, 2, 1, 2)
+    assert found[False, True, False, None, None, None] == (1, 1, 1, 1)
+    assert found[False, False, True, None, None, None] == (2, 1, 2, 2)
+    assert found[True, True, True, DAY, 7, "8-K"] == (2, 2, 1, 1)
+    assert len(found) == 1 + 2 + 2 + 2 + 2 + 3 + 3 + 3
+    assert "Expand" not in _plan(cube)
+
+
 def test_day_before_and_first_visit_need_no_second_reading(spark):
     days = [DAY + dt.timedelta(days=i) for i in (0, 1, 3)]
     rows = _table(spark, *[_request("a", 0, 1, "x", day=day) for day in days], _request("b", 0, 2, "x", day=days[1]))
