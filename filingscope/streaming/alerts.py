@@ -1,101 +1,82 @@
 """Live alerts for clients reaching the daily request limit.
 
-A stateful operator keyed by client-day keeps the running line count and, on
-the batch where the count reaches the limit, finds the line id of the
-limit-th line.  Before the shuffle, each task condenses its lines to a count and
-the smallest line ids of every client-day, so that a very busy client-day sends
-few rows to the task that keeps its state.  State lives in the query's state
-store under its checkpoint, so an alert is raised once even across restarts.
+Each batch adds its line counts per client-day to a table by date, under the
+query's checkpoint.  With the counts of earlier batches for the same dates, this
+tells which client-days reach the limit now; only for those is the limit-th line
+looked up.  So a batch costs about as much as the lines of its own days, and a
+very busy client's lines are counted before they are shuffled.  A replayed batch
+writes its own counts and alerts again, so an alert is raised once even across
+restarts.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from filingscope.operators.cleaning import REQUEST_LIMIT
-from filingscope.tasks import ship_by_value
-
-ship_by_value(__name__)
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("ip_address", T.StringType()),
-    T.StructField("access_date", T.DateType()),
-    T.StructField("alert_line_id", T.LongType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("raised_now", T.BooleanType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("lines", T.LongType()),
-    T.StructField("alert_line_id", T.LongType()),
-])
-
-
-def _condense(limit: int):
-    """Per batch of lines, keep the ``limit`` smallest ids of each client-day; the
-    first of them carries the number of its lines, the others carry zero."""
-    def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.sort_values("line_id", ignore_index=True)
-            client_days = batch.groupby(["ip_address", "access_date"], dropna=False, sort=False)
-            place = client_days.cumcount()
-            sizes = client_days.ngroup().map(client_days.ngroup().value_counts())
-            yield batch.assign(lines=sizes.where(place == 0, 0))[place < limit]
-    return condense
-
-
-def _alert_state(limit: int):
-    def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before, alert_id = state.get if state.exists else (0, None)
-        needed = limit - before
-        smallest: list[int] = []
-        added = 0
-        for chunk in chunks:
-            ids = chunk["line_id"]
-            added += int(chunk["lines"].sum())
-            if alert_id is None and needed > 0:
-                smallest = heapq.nsmallest(needed, list(smallest) + ids.tolist())
-        total = before + added
-        raised = False
-        if alert_id is None and total >= limit:
-            alert_id = int(smallest[needed - 1])
-            raised = True
-        state.update((total, alert_id))
-        if alert_id is not None:
-            yield pd.DataFrame([{
-                "ip_address": key[0], "access_date": key[1], "alert_line_id": alert_id,
-                "lines": total, "raised_now": raised}])
-    return update
-
-
-def bot_alerts(lines: DataFrame, limit: int = REQUEST_LIMIT) -> DataFrame:
-    """Alerts from a stream of typed log lines (ip_address, access_date, line_id):
-    one update per alerted client-day per batch, with its running line count."""
-    keyed = lines.where(F.col("ip_address").isNotNull()).select(
-        "ip_address", "access_date", "line_id")
-    condensed = keyed.mapInPandas(
-        _condense(limit), "ip_address string, access_date date, line_id long, lines long")
-    return condensed.groupBy("ip_address", "access_date").applyInPandasWithState(
-        _alert_state(limit), ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+from filingscope.sources.tables import path_exists
+
+ALERT_SCHEMA = "ip_address string, access_date date, alert_line_id long, lines long, raised_now boolean"
+_COUNTS_SCHEMA = "ip_address string, added long, batch long, access_date date"
+
+
+def _same_client_day(left: DataFrame, right: DataFrame):
+    return (left["ip_address"] == right["ip_address"]) & left["access_date"].eqNullSafe(right["access_date"])
+
+
+def bot_alerts(lines: DataFrame, batch_id: int, counts_dir: str, earlier: DataFrame,
+               limit: int = REQUEST_LIMIT) -> DataFrame:
+    """Alerts from one batch of typed log lines (ip_address, access_date, line_id):
+    a row for each of its client-days that is at the limit, with its running line count.
+
+    Counts are kept in ``counts_dir``; ``earlier`` holds the alerts of the batches before.
+    """
+    spark = lines.sparkSession
+    lines = lines.where(F.col("ip_address").isNotNull()).select("ip_address", "access_date", "line_id")
+    (lines.groupBy("ip_address", "access_date").agg(F.count(F.lit(1)).alias("added"))
+     .write.mode("overwrite").partitionBy("access_date").parquet(f"{counts_dir}/batch={batch_id}"))
+    counts = spark.read.schema(_COUNTS_SCHEMA).parquet(counts_dir).where(F.col("batch") <= batch_id)
+    days = [row[0] for row in counts.where(F.col("batch") == batch_id).select("access_date").distinct().collect()]
+    of_days = F.col("access_date").isin([F.lit(day) for day in days if day is not None])
+    if None in days:
+        of_days = of_days | F.col("access_date").isNull()
+    now = F.coalesce(F.sum(F.when(F.col("batch") == batch_id, F.col("added"))), F.lit(0))
+    reached = (counts.where(of_days).groupBy("ip_address", "access_date")
+               .agg(F.sum("added").alias("lines"), now.alias("now"))
+               .where((F.col("now") > 0) & (F.col("lines") >= limit))
+               .withColumn("needed", limit - F.col("lines") + F.col("now")))
+    raised = reached.where(F.col("needed") > 0)
+    place = F.row_number().over(Window.partitionBy("ip_address", "access_date").orderBy("line_id"))
+    first = (lines.join(raised, _same_client_day(lines, raised), "left_semi")
+             .withColumn("place", place).where(F.col("place") <= limit))
+    found = (first.join(raised, _same_client_day(first, raised) & (first["place"] == raised["needed"]))
+             .select(first["ip_address"], first["access_date"], F.col("line_id").alias("alert_line_id"), "lines",
+                     F.lit(True).alias("raised_now")))
+    before = earlier.where("raised_now").select("ip_address", "access_date", "alert_line_id")
+    again = reached.where(F.col("needed") <= 0)
+    return found.unionByName(again.join(before, _same_client_day(again, before)).select(
+        again["ip_address"], again["access_date"], "alert_line_id", "lines", F.lit(False).alias("raised_now")))
 
 
 def alert_stream(lines: DataFrame, out_dir: str, checkpoint: str, limit: int = REQUEST_LIMIT,
                  trigger: dict | None = None) -> StreamingQuery:
     """Write alert updates to ``out_dir/batch=<id>`` (a replayed batch rewrites
     its own folder)."""
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
+    out = out_dir.rstrip("/")
 
-    writer = (bot_alerts(lines, limit).writeStream.outputMode("update").foreachBatch(on_batch)
-              .option("checkpointLocation", os.path.join(checkpoint, "query")))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = (spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(out).where(F.col("batch") < batch_id)
+                   if path_exists(spark, out) else spark.createDataFrame([], ALERT_SCHEMA))
+        alerts = bot_alerts(batch, batch_id, os.path.join(checkpoint, "counts"), earlier, limit)
+        alerts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(on_batch).option(
+        "checkpointLocation", os.path.join(checkpoint, "query"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
