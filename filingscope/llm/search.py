@@ -4,11 +4,12 @@ Every input partition is indexed in shards of a few thousand documents.  Word
 statistics are taken over all shards, so scores from different shards compare
 and the best k of all tasks' best k are the exact answer.
 
-Within a shard, each word's postings are cut into blocks of neighbouring
-documents, and the largest score in each block is known.  The sum of these
-bounds over a query's words tells the best score a block can hold.  The most
-promising blocks are scored first; a block whose bound does not reach the k-th
-best score so far is never opened (block-max WAND).
+Within a shard, neighbouring documents form blocks.  The largest score that each
+word has in a block tells the best total a block can hold for a query; a block
+whose bound does not reach the k-th best score so far is never opened (block-max
+WAND).  Queries are searched many at once: the scores of frequent words form a
+matrix, so that bounds and opened blocks are matrix products in short numbers.
+Documents that may be among the best are then scored exactly.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from filingscope.tasks import ship_by_value
 K1, B = 1.2, 0.75
 TOP = 10
 SHARD = 4096          # documents per shard, at most
-BLOCK = 5             # 2**5 neighbouring documents form a block
+BLOCK = 6             # 2**6 neighbouring documents form a block
+QUERIES = 256         # searched together
+FREQUENT = 1024       # words of a shard with a row in its matrix, at most
 QUERY_WORDS = 4 << 20  # words of all queries searched in one pass, about
 _SHARD = "docs binary, lengths binary, words binary, firsts binary, places binary, counts binary"
 
@@ -93,6 +96,12 @@ def _document_counts(shards: DataFrame, wanted: np.ndarray) -> DataFrame:
             .groupBy("word").agg(F.sum("documents").alias("documents")))
 
 
+def _spread(first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """All places from first[i] up to stop[i], for each i in turn."""
+    sizes = stop - first
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def search_shard(arrays: list[np.ndarray], queries: tuple[np.ndarray, ...], average: float, best: BestRows) -> None:
     """Offer the shard's documents to the queries' ``best`` rows, whose scores bound what is opened.
 
@@ -100,46 +109,69 @@ def search_shard(arrays: list[np.ndarray], queries: tuple[np.ndarray, ...], aver
     """
     docs, lengths, words, firsts, places, counts = arrays
     _, starts, query_words, weights = queries
-    top = best.scores.shape[1]
-    at = np.minimum(np.searchsorted(words, query_words), max(0, len(words) - 1))
-    known = words[at] == query_words if len(words) else np.zeros(len(at), bool)
+    if not len(words):
+        return
+    size, top = len(docs), best.scores.shape[1]
+    at = np.minimum(np.searchsorted(words, query_words), len(words) - 1)
+    known = words[at] == query_words
     usual = K1 * (1 - B + B * lengths / average)
     scores = counts * (K1 + 1) / (counts + usual[places])
-    # Blocks of postings: same word, neighbouring documents.
-    block = places >> BLOCK
-    new = np.append(True, block[1:] != block[:-1])
-    new[firsts[:-1]] = True
-    opens = np.flatnonzero(new[:len(places)])
-    bounds = np.maximum.reduceat(scores, opens) if len(opens) else scores
-    word_blocks = np.searchsorted(opens, firsts)
-    block, closes = block[opens], np.append(opens[1:], len(places))
-    spread = lambda first, stop: np.repeat(first - np.append(0, np.cumsum(stop - first)[:-1]), stop - first) + np.arange(
-        (stop - first).sum())
-    for query, (first, stop) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
-        mine = np.flatnonzero(known[first:stop]) + first
-        if not len(mine):
-            continue
-        left, right = word_blocks[at[mine]], word_blocks[at[mine] + 1]
-        held = spread(left, right)
-        weight = np.repeat(weights[mine], right - left)
-        limit = np.bincount(block[held], weight * bounds[held], minlength=(len(docs) >> BLOCK) + 1)
-        total, least = np.zeros(len(docs)), max(0.0, best.least[query])
-        order = np.argsort(-limit, kind="stable")
-        done = 0
-        while done < len(order) and limit[order[done]] > 0 and limit[order[done]] * (1 + 1e-9) >= least:
-            step = order[done:done + max(4, done)]
-            done += len(step)
-            chosen = np.zeros(len(limit), bool)
-            chosen[step[limit[step] * (1 + 1e-9) >= least]] = True
-            opened = np.flatnonzero(chosen[block[held]])
-            a, b = opens[held[opened]], closes[held[opened]]
-            postings = spread(a, b)
-            total += np.bincount(places[postings], np.repeat(weight[opened], b - a) * scores[postings],
-                                 minlength=len(docs))
-            if len(docs) > top:
-                least = max(least, np.partition(total, -top)[-top])
-        found = np.flatnonzero((total > 0) & (total >= least))
-        best.add(np.full(len(found), query), total[found], docs[found])
+    # Frequent words have a score for many documents: a row of a matrix each.
+    held = np.diff(firsts)
+    frequent = np.argsort(-held, kind="stable")[:FREQUENT]
+    frequent = frequent[held[frequent] * 32 >= size]
+    row_of = np.full(len(words), -1)
+    row_of[frequent] = np.arange(len(frequent))
+    postings = _spread(firsts[frequent], firsts[frequent + 1])
+    table = np.zeros((len(frequent), size), np.float32)
+    table[np.repeat(np.arange(len(frequent)), held[frequent]), places[postings]] = scores[postings]
+    # Blocks of neighbouring documents, with each word's highest score in them.
+    block_starts = np.arange(0, size, 1 << BLOCK)
+    highest = np.maximum.reduceat(table, block_starts, axis=1)
+    # The same postings by document, for those that come into question.
+    order = np.argsort(places, kind="stable")
+    own_words, own_scores = np.repeat(np.arange(len(words)), held)[order], scores[order]
+    own = np.append(0, np.cumsum(np.bincount(places, minlength=size)))
+    asked = np.zeros(len(words))
+    for query in range(0, len(starts) - 1, QUERIES):
+        bounds = starts[query:query + QUERIES + 1]
+        n = len(bounds) - 1
+        mine = np.flatnonzero(known[bounds[0]:bounds[-1]]) + bounds[0]
+        asker = np.searchsorted(bounds, mine, "right") - 1
+        row = row_of[at[mine]]
+        often = row >= 0
+        wanted = np.bincount(asker[often] * len(frequent) + row[often], weights[mine[often]], n * len(frequent))
+        wanted = wanted.reshape(n, -1).astype(np.float32)
+        rare, asker = mine[~often], asker[~often]
+        first, stop = firsts[at[rare]], firsts[at[rare] + 1]
+        postings = _spread(first, stop)
+        limit = np.bincount(np.repeat(asker * size, stop - first) + places[postings],
+                            np.repeat(weights[rare], stop - first) * scores[postings], n * size)
+        limit = limit.reshape(n, size).astype(float)
+        # Sums of so many short numbers are off by less than this share.
+        slack = (np.diff(bounds) + 8) * 2.0 ** -22
+        least = (best.least[query:query + n] * (1 - slack))[:, None]
+        reached = wanted @ highest + np.maximum.reduceat(limit, block_starts, axis=1) >= least
+        for i in np.flatnonzero(reached.any(axis=0)):
+            askers, part = np.flatnonzero(reached[:, i]), slice(i << BLOCK, i + 1 << BLOCK)
+            limit[askers, part] += wanted[askers] @ table[:, part]
+        opened = (limit > 0) & (limit >= least)
+        hits = []
+        for i in np.flatnonzero(opened.any(axis=1)):
+            found = np.flatnonzero(opened[i])
+            if len(found) > top:
+                near = limit[i, found]
+                found = found[near >= np.partition(near, -top)[-top] * (1 - 2 * slack[i])]
+            terms = np.arange(bounds[i], bounds[i + 1])[known[bounds[i]:bounds[i + 1]]]
+            np.add.at(asked, at[terms], weights[terms])
+            first, stop = own[found], own[found + 1]
+            postings = _spread(first, stop)
+            total = np.bincount(np.repeat(np.arange(len(found)), stop - first),
+                                asked[own_words[postings]] * own_scores[postings], len(found))
+            asked[at[terms]] = 0
+            hits.append((np.full(len(found), query + i), total, docs[found]))
+        if hits:
+            best.add(*map(np.concatenate, zip(*hits)))
 
 
 def _best_of_tasks(shards: DataFrame, sent: Broadcast, average: float, top: int) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from filingscope.llm import (
+    best,
     fingerprints,
     mixing,
     nearcopies,
@@ -245,6 +246,25 @@ def test_search_equals_scoring_everything(spark, documents, texts):
         assert np.allclose(got, [s for s in scores[:4] if s > 0])
 
 
+def test_blocks_of_a_shard_lose_no_hit():
+    # Made-up postings: 300 documents in several blocks, 40 frequent words and 400 rare ones.
+    dice = np.random.default_rng(3)
+    counts = dice.poisson(np.repeat([0.7, 0.01], [40, 400])[:, None], (440, 300))
+    word, place = np.nonzero(counts)
+    words = np.sort(dice.integers(1, 1 << 62, 440)).astype(np.uint64)
+    held, lengths = np.unique(word), counts.sum(axis=0)
+    shard = [np.arange(300) * 2, lengths, words[held], np.searchsorted(word, [*held, 440]), place.astype(np.uint16),
+             counts[word, place].astype(np.uint32)]
+    weights = np.where(dice.random((600, 440)) < 0.1, dice.random((600, 440)), 0)
+    query, asked = np.nonzero(weights)
+    found = best.BestRows(600, 10, np.float64)
+    search.search_shard(shard, (np.arange(600), np.searchsorted(query, np.arange(601)), words[asked],
+                                weights[query, asked]), lengths.mean(), found)
+    scores = weights @ (counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean())))
+    assert np.allclose(found.scores, -np.sort(-scores)[:, :10])
+    assert np.allclose(np.take_along_axis(scores, found.ids // 2, 1), found.scores)
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://X.net/a", "https://a.example.net/en/x?q", "http://example.net/en", "ftp://notexample.com/de/",
             "http://example.com/de/#x", "http://w.org/fr/", "http://net", "nothing", None, "http://X.net/a"]
