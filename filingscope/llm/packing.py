@@ -30,7 +30,7 @@ LENGTH = 2048
 BLOCK = 16_384
 _WEIGHTS = (1.0, 0.01, 0.01)  # of tokens, documents and attention cost in the norm
 _CACHED_PARTS = 500_000  # of words, per Python worker: about 100 MB
-_TEXT_BYTES = 8 << 20  # encoded together
+_TEXT_BYTES = 1 << 20  # encoded together; each byte takes some fifty of memory
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-&(-/:-@\[-`{-~]"
 _PLAIN = re.compile(f"{_LETTERS}+|{_MARKS}+")
 

@@ -246,6 +246,21 @@ def test_search_equals_scoring_everything(spark, documents, texts):
         assert np.allclose(got, [s for s in scores[:4] if s > 0])
 
 
+def test_texts_are_encoded_in_small_groups(spark, monkeypatch):
+    class Sizes:  # gives each text as many ids as its group has kilobytes
+        def __init__(self, path):
+            pass
+
+        def encode(self, group):
+            size = sum(len(text) for text in group.to_pylist()) >> 10
+            return iter([bytes(4 * size)] * len(group))
+
+    monkeypatch.setattr(packing, "WordEncoder", Sizes)
+    docs = spark.range(40, numPartitions=1).selectExpr("id AS doc_id", "repeat('ab c', 25000) AS text")
+    ends = packing.tokenized_pieces(docs, "sizes").selectExpr("max(start + length)").first()[0]
+    assert 0 < ends <= 1200
+
+
 def test_blocks_of_a_shard_lose_no_hit():
     # Made-up postings: 300 documents in several blocks, 40 frequent words and 400 rare ones.
     dice = np.random.default_rng(3)
