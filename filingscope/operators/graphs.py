@@ -13,21 +13,31 @@ from pyspark.sql import functions as F
 from filingscope.session import checkpoint_dir
 
 
-def co_requested_pairs(base_table: DataFrame) -> DataFrame:
-    """(cik_a < cik_b, client_days): client-days that asked for both companies.
+def _baskets(base_table: DataFrame) -> DataFrame:
+    """(access_date, ciks): the companies that one client asked for on one day, sorted.
 
-    A basket is one client's companies on one day.  Because the cleaning rule
-    keeps only client-days with fewer than 50 lines, a basket holds at most
-    49 companies: that bound is what makes pairing within a basket safe.
+    Because the cleaning rule keeps only client-days with fewer than 50 lines, a
+    basket holds at most 49 companies: that bound is what makes pairing within a
+    basket safe.
     """
-    baskets = (base_table.where(F.col("access_date").isNotNull()).groupBy("ip_address", "access_date")
-               .agg(F.sort_array(F.collect_set("cik")).alias("ciks")))
+    return (base_table.groupBy("ip_address", "access_date").agg(F.sort_array(F.collect_set("cik")).alias("ciks"))
+            .select("access_date", "ciks"))
+
+
+def _pairs(baskets: DataFrame) -> DataFrame:
+    """(cik_a < cik_b, client_days): dated baskets that hold both companies."""
     later = F.slice("ciks", F.col("place") + 2, F.size("ciks"))
-    return (baskets.select("ciks", F.posexplode("ciks").alias("place", "cik_a"))
+    return (baskets.where(F.col("access_date").isNotNull())
+            .select("ciks", F.posexplode("ciks").alias("place", "cik_a"))
             .select("cik_a", F.explode(later).alias("cik_b"))
             .groupBy("cik_a", "cik_b").agg(F.count(F.lit(1)).alias("client_days")))
 
 
+def co_requested_pairs(base_table: DataFrame) -> DataFrame:
+    """(cik_a < cik_b, client_days): client-days that asked for both companies."""
+    return _pairs(_baskets(base_table))
+
+
 def co_requested_companies(base_table: DataFrame, min_client_days: int = 3) -> DataFrame:
     """Pairs of companies looked at by the same client on the same day,
     in at least ``min_client_days`` client-days."""
@@ -45,59 +55,67 @@ BROADCAST_NODE_LIMIT = 2_000_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-12, max_rounds: int = 2000,
-             rounds_per_check: int = 25) -> DataFrame:
-    """Weighted PageRank over an undirected graph, iterated to its fixed point.
+             tolerance: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+    """Weighted PageRank over an undirected graph, solved to its fixed point.
 
     ``nodes(node)`` and ``edges(a, b, w)`` with each undirected edge listed
     once.  Nodes without edges spread their score evenly over all nodes.
 
     Because that spread is uniform, like the random jump, the scores are
     proportional to the solution of x = (1 - d) / N + d * P'x, where P' drops
-    the nodes without edges; x needs no global sum per round, so
-    ``rounds_per_check`` rounds run as one lazy plan between checkpoints, and
-    one sum normalises x at the end.  Iterates until the L1 change of x over a
-    round is below ``tolerance``; it raises rather than return an unconverged
-    result.
+    the nodes without edges; one sum normalises x at the end.  As edges have no
+    direction, this system is symmetric once nodes are weighted by the inverse
+    of their edges' total weight, so conjugate gradients solve it: each round
+    passes over the links once, as a plain PageRank round does, but far fewer
+    rounds are needed.  Ends when one plain round would change x by less than
+    ``tolerance`` in all; it raises rather than return an unconverged result.
     """
+    nodes = _checkpoint(nodes.select("node").distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("score"))
-    directed = (edges.select("a", "b", "w")
-                .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w")))
-    out_weight = directed.groupBy("a").agg(F.sum("w").alias("__out"))
-    links = _checkpoint(directed.join(out_weight, "a")
-                        .select("a", "b", (F.col("w") / F.col("__out")).alias("p")))
-    static = _checkpoint(nodes.select("node").distinct())
+    edges = _checkpoint(edges.select("a", "b", "w"))
+    directed = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     small = n <= BROADCAST_NODE_LIMIT
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    zeros = static.select("node", F.lit(0.0).alias("__in"))
-
-    def step(x: DataFrame) -> DataFrame:
-        # One aggregate per round: every node's incoming share, nodes without
-        # incoming links included through a zero row.
-        contrib = (links.join(side(x.select(F.col("node").alias("a"), "x")), "a")
-                   .select(F.col("b").alias("node"), (F.col("p") * F.col("x")).alias("__in")))
-        return (contrib.unionByName(zeros).groupBy("node").agg(F.sum("__in").alias("__in"))
-                .select("node", (F.lit((1 - damping) / n)
-                                 + F.lit(damping) * F.col("__in")).alias("x")))
-
-    x = _checkpoint(static.select("node", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_rounds:
-        for _ in range(rounds_per_check - 1):
-            x = step(x)
-        before = _checkpoint(x)
-        x = _checkpoint(step(before))
-        done += rounds_per_check
-        delta = (x.join(side(before.select("node", F.col("x").alias("__old"))), "node")
-                 .agg(F.sum(F.abs(F.col("x") - F.col("__old")))).first()[0])
-        if delta < tolerance:
+    totals = _checkpoint(directed.groupBy("a").agg(F.sum("w").cast("double").alias("total")))
+    # The links into a node lie together, so that a round adds them up where they are.
+    links = _checkpoint(directed.join(side(totals), "a").select("a", "b", (F.col("w") / F.col("total")).alias("p"))
+                        .repartition("b"))
+
+    def passed_on(state: DataFrame, column: str) -> DataFrame:
+        """``state`` with ``received``: what each node gets of its neighbours' ``column``."""
+        sent = (links.join(side(state.select(F.col("node").alias("a"), F.col(column).alias("__sent"))), "a")
+                .groupBy(F.col("b").alias("node")).agg(F.sum(F.col("p") * F.col("__sent")).alias("received")))
+        return state.join(sent, "node")
+
+    jump = (1 - damping) / n
+    start = totals.select(F.col("a").alias("node"), "total", F.lit(1.0 / n).alias("x"))
+    rest = F.lit(jump) + damping * F.col("received") - F.col("x")
+    state = passed_on(start, "x").select("node", "total", "x", rest.alias("rest"), rest.alias("way"))
+    for _ in range(max_rounds):
+        moved = _checkpoint(passed_on(state, "way").select(
+            "node", "total", "x", "rest", "way", (F.col("way") - damping * F.col("received")).alias("drop")))
+
+        def product(a: str, b: str):
+            return F.coalesce(F.sum(F.col(a) * F.col(b) / F.col("total")), F.lit(0.0))
+
+        left, rest_rest, way_drop, rest_drop, drop_drop = moved.agg(
+            F.coalesce(F.sum(F.abs("rest")), F.lit(0.0)), product("rest", "rest"), product("way", "drop"),
+            product("rest", "drop"), product("drop", "drop")).first()
+        if left < tolerance:
+            x = moved.select("node", "x").unionByName(
+                nodes.join(totals, nodes["node"] == totals["a"], "left_anti").select("node", F.lit(jump).alias("x")))
             total = x.agg(F.sum("x")).first()[0]
             return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
+        step = rest_rest / way_drop
+        turn = max(rest_rest - 2 * step * rest_drop + step * step * drop_drop, 0.0) / rest_rest
+        rest = F.col("rest") - step * F.col("drop")
+        state = moved.select("node", "total", (F.col("x") + step * F.col("way")).alias("x"), rest.alias("rest"),
+                             (rest + turn * F.col("way")).alias("way"))
     raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
 
@@ -105,10 +123,11 @@ def company_coaccess_rank(base_table: DataFrame, damping: float = 0.85) -> DataF
     """PageRank of companies in the graph of companies looked at together.
 
     Nodes are all companies in ``base_table``; an edge's weight is the number
-    of client-day baskets holding both ends.
+    of client-day baskets holding both ends.  The requests are read once.
     """
-    nodes = base_table.select(F.col("cik").alias("node")).distinct()
-    edges = co_requested_pairs(base_table).select(
+    baskets = _checkpoint(_baskets(base_table))
+    nodes = baskets.select(F.explode("ciks").alias("node"))
+    edges = _pairs(baskets).select(
         F.col("cik_a").alias("a"), F.col("cik_b").alias("b"), F.col("client_days").alias("w"))
     return pagerank(nodes, edges, damping).select(F.col("node").alias("cik"), "score")
 

@@ -34,6 +34,19 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[node] - want[node]) < 1e-9
 
 
+def test_pagerank_needs_few_rounds(spark):
+    # In a path, plain rounds only shrink the error by the damping factor each.
+    nodes = list(range(30))
+    edges = [(n, n + 1, 1 + n % 3) for n in nodes[:-2]]  # the last node has no edges
+    got = {r["node"]: r["score"] for r in pagerank(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame(edges, "a long, b long, w long"), max_rounds=50).collect()}
+    want = _brute_pagerank(nodes, edges)
+    assert got.keys() == want.keys()
+    for node in nodes:
+        assert abs(got[node] - want[node]) < 1e-12
+
+
 def test_connected_components_match_union_find(spark):
     nodes = list(range(1, 13))
     edges = [(5, 3), (3, 9), (9, 12), (2, 2), (7, 8), (8, 11), (11, 1)]
