@@ -35,14 +35,17 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], form: str = "parquet") -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], form: str = "parquet",
+                       gather: bool = True) -> None:
     """Overwrite only the partitions present in ``df``; others stay as they were.
-    ``form`` is the files' format.
+    ``form`` is the files' format.  Without ``gather``, rows are written by the
+    tasks that hold them: for rows that already lie together by partition.
 
     Spark's dynamic partition overwrite stages the new files and swaps each
     partition in at commit, so a job stopped mid-write leaves the old data.
     """
-    (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = _gathered(df, partition_by) if gather else df
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(form).save(path))
 
 

@@ -67,7 +67,8 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, work_dir: str)
         # One row for each of ``files``: the lines need no shuffle.
         current = combined.join(F.broadcast(latest), ["file_name", "loaded_at"], "left_semi")
         current.write.mode("overwrite").parquet(staged)
-    replace_partitions(spark.read.parquet(staged), table_dir, ["file_name"])
+    # The lines of a log file arrive, and were written, together.
+    replace_partitions(spark.read.parquet(staged), table_dir, ["file_name"], gather=False)
     return files
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 
 from filingscope.schemas import STAGED_LOG_SCHEMA
+from filingscope.sinks.tables import replace_partitions
 from filingscope.streaming.staging import merge_batch, read_staged
 
 FIRST = dt.datetime(2016, 1, 2, 1, 0, 0)
@@ -44,3 +45,13 @@ def test_merge_replaces_redelivered_files(spark, tmp_path):
     assert _ids(spark, table) == [3, 10, 11]
     typed = {r["line_id"]: r for r in read_staged(spark, table).collect()}
     assert typed[10]["code"] == 200 and typed[10]["browser"] is None
+
+
+def test_partitions_can_be_written_where_their_rows_lie(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "'a' AS part")
+    replace_partitions(rows.selectExpr("id", "'b' AS part"), table, ["part"])
+    for _ in range(2):  # the second time replaces the first
+        replace_partitions(rows, table, ["part"], gather=False)
+    assert spark.read.parquet(table).groupBy("part").count().orderBy("part").collect() == [("a", 30), ("b", 30)]
+    assert len(list((tmp_path / "table" / "part=a").glob("*.parquet"))) == 3  # one file per task: no shuffle
