@@ -66,14 +66,12 @@ def base_table_stream(lines: DataFrame, filing_complete: DataFrame, output_dir:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.cache()
         newest = batch.agg(F.max("loaded_at")).first()[0]
         # Dates that the batch's files held before and hold now.
         files = [r[0] for r in batch.select("file_name").distinct().collect()]
         changed = _dates_of_files(spark, staged_dir, files)
         merge_batch(batch, batch_id, staged_dir, checkpoint)
         changed |= _dates_of_files(spark, staged_dir, files)
-        batch.unpersist()
         if newest is not None:
             through = newest.date() - dt.timedelta(days=late_days + 2)
             publish_complete_days(spark, staged_dir, filing_complete, out, through, changed)
