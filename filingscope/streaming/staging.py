stream_stage_request_log: write whole deliveries straight into the table

Symptom: Staging a batch read all of its files four times, and wrote every line twice.
Evidence: Spark's event log over 4.45 million lines: the stream ran 94 stages, read 21.7 million rows and wrote 8.75 million. Each use of a batch in foreachBatch reads its files again, with all columns.
Fix: Names and times of a batch's deliveries are read once. Lines that need no merge with earlier ones are written directly, as a replay reads them from the stream again; only other batches go through the per-batch copy. stream_base_table stages its lines the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2500 -> 2092 s, shuffle 4.22 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 10.39 -> 6.47 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 12285 -> 8010 s, shuffle 25.27 -> 25.27 GB, spill 3.38 -> 3.40 GB, read 65.82 -> 40.56 GB, longest task 52 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2708 -> 1822 s, shuffle 4.13 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 6.28 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,21 +8,24 @@ those file partitions.
 
 Restart safety: rows carry the id of the batch that staged them, and a batch
 ignores rows from its own or later ids when merging, so a batch replayed
-after a failure gives the same result.  The merged rows are first written to
-a per-batch folder under the query's checkpoint location and only then swapped
-into the table, so a stop during the swap is repaired by the replay.
+after a failure gives the same result.  A batch of whole deliveries is written
+straight into the table, since a replay reads it from the stream again.  If
+lines of earlier batches stay, or a file comes more than once, the merged rows
+are first written to a per-batch folder under the query's checkpoint location
+and only then swapped into the table, so a stop during the swap is repaired by
+the replay.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from filingscope.operators.staging import type_log_fields
+from filingscope.operators.staging import latest_deliveries, type_log_fields
 from filingscope.schemas import TYPED_LOG_SCHEMA
 from filingscope.sinks.tables import replace_partitions
 
@@ -47,29 +50,46 @@ def _staged_schema(typed: DataFrame) -> T.StructType:
     return T.StructType([*fields, T.StructField("file_name", T.StringType())])
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, work_dir: str) -> list[str]:
+def deliveries_in(batch: DataFrame) -> list[Row]:
+    """For each file of a batch, the times of its ``first`` and ``last`` delivery."""
+    times = F.col("loaded_at")
+    return batch.groupBy("file_name").agg(F.min(times).alias("first"), F.max(times).alias("last")).collect()
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, work_dir: str,
+                deliveries: list[Row] | None = None) -> list[str]:
     """Merge one batch of raw staged lines into the typed table; returns the
-    file names it replaced."""
+    file names it replaced.  ``deliveries`` are those in the batch, if known.
+
+    Every use of a batch reads all of its files again: mostly once for the names
+    and times of its deliveries, and once to write its lines.
+    """
     spark = batch.sparkSession
+    deliveries = deliveries_in(batch) if deliveries is None else deliveries
+    newest = {name: last for name, _, last in deliveries if name is not None and last is not None}
+    if not newest:
+        return []
     typed = type_log_fields(batch, keep=("line_id", "file_name", "loaded_at")) \
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    files = [r[0] for r in batch.select("file_name").distinct().collect()]
-    if not files:
-        return []
-    staged = f"{work_dir.rstrip('/')}/merge/batch={batch_id}"
-    if not _complete(spark, staged):
-        combined = typed
+    merged = f"{work_dir.rstrip('/')}/merge/batch={batch_id}"
+    if not _complete(spark, merged):
+        combined, whole = typed, all(first == last for _, first, last in deliveries)
         if path_exists(spark, table_dir):
             earlier = (spark.read.schema(_staged_schema(typed)).parquet(table_dir)
-                       .where(F.col("file_name").isin(files) & (F.col("batch_id") < batch_id)))
-            combined = earlier.unionByName(typed)
-        latest = combined.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-        # One row for each of ``files``: the lines need no shuffle.
-        current = combined.join(F.broadcast(latest), ["file_name", "loaded_at"], "left_semi")
-        current.write.mode("overwrite").parquet(staged)
+                       .where(F.col("file_name").isin(list(newest)) & (F.col("batch_id") < batch_id)))
+            held = latest_deliveries(earlier).collect()
+            if any(time >= newest[name] for name, time in held):
+                combined, whole = earlier.unionByName(typed), False
+        if whole:
+            known = F.col("file_name").isNotNull() & F.col("loaded_at").isNotNull()
+            replace_partitions(typed.where(known), table_dir, ["file_name"], gather=False)
+            return list(newest)
+        # One row for each file: the lines need no shuffle.
+        latest = F.broadcast(latest_deliveries(combined))
+        combined.join(latest, ["file_name", "loaded_at"], "left_semi").write.mode("overwrite").parquet(merged)
     # The lines of a log file arrive, and were written, together.
-    replace_partitions(spark.read.parquet(staged), table_dir, ["file_name"], gather=False)
-    return files
+    replace_partitions(spark.read.parquet(merged), table_dir, ["file_name"], gather=False)
+    return list(newest)
 
 
 def stage_stream(lines: DataFrame, table_dir: str, checkpoint: str,

@@ -5,6 +5,7 @@ changes nothing.  All log lines here are made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 from filingscope.schemas import STAGED_LOG_SCHEMA
 from filingscope.sinks.tables import replace_partitions
@@ -47,6 +48,48 @@ def test_merge_replaces_redelivered_files(spark, tmp_path):
     assert typed[10]["code"] == 200 and typed[10]["browser"] is None
 
 
+def test_each_line_of_a_batch_is_read_twice_and_written_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [_line(i, f"log2016010{i % 3 + 1}_w000.csv", FIRST, "1.1.1.x") for i in range(9)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), STAGED_LOG_SCHEMA)
+    merge_batch(batch, 0, str(tmp_path / "staged"), str(tmp_path / "work"))
+    assert read.value == 2 * len(rows)
+    assert not (tmp_path / "work").exists()
+    assert _ids(spark, str(tmp_path / "staged")) == list(range(9))
+
+
+def test_stop_while_partitions_are_swapped_loses_no_line(spark, tmp_path):
+    table, work = str(tmp_path / "staged"), str(tmp_path / "work")
+    a, b, c = (f"log20160101_w00{i}.csv" for i in range(3))
+    merge_batch(_batch(spark, [_line(1, a, FIRST, "1.1.1.x"), _line(2, b, FIRST, "1.1.1.x"),
+                               _line(3, c, LATER, "1.1.1.x")]), 0, table, work)
+    # File a's delivery goes on, b is delivered again, and of c a former delivery arrives late.
+    batch = _batch(spark, [_line(4, a, FIRST, "1.1.1.x"), _line(5, b, LATER, "1.1.1.x"), _line(6, c, FIRST, "1.1.1.x")])
+    merge_batch(batch, 1, table, work)
+    assert _ids(spark, table) == [1, 3, 4, 5]
+    for name in (a, c):  # as if stopped after the old partitions were removed
+        shutil.rmtree(tmp_path / "staged" / f"file_name={name}")
+    merge_batch(batch, 1, table, work)
+    assert _ids(spark, table) == [1, 3, 4, 5]
+
+
+def test_lines_without_file_or_time_and_former_deliveries_of_a_batch_are_dropped(spark, tmp_path):
+    table, work = str(tmp_path / "staged"), str(tmp_path / "work")
+    a, b = "log20160101_w000.csv", "log20160101_w001.csv"
+    rows = [_line(1, a, FIRST, "1.1.1.x"), _line(2, a, LATER, None), _line(2, a, LATER, None),
+            _line(3, a, None, "1.1.1.x"), _line(4, None, LATER, "1.1.1.x"), _line(5, b, None, "1.1.1.x")]
+    merge_batch(_batch(spark, rows), 0, table, work)
+    assert _ids(spark, table) == [2, 2]
+    merge_batch(_batch(spark, rows[3:]), 1, table, work)  # nothing to merge
+    merge_batch(_batch(spark, []), 2, table, work)
+    assert _ids(spark, table) == [2, 2]
+
+
 def test_partitions_can_be_written_where_their_rows_lie(spark, tmp_path):
     table = str(tmp_path / "table")
     rows = spark.range(0, 30, 1, 3).selectExpr("id", "'a' AS part")
