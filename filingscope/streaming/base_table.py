stream_base_table: find the days to publish without reading the whole staged log

Symptom: Each batch read the dates of every line staged so far, so the work per batch grew with the log; it also read the batch's files again for its names, its times and the dates before and after the merge.
Evidence: Spark's event log over 448,000 lines: the stream ran 308 stages and read 8.0 million rows, up to 440,000 in one scan of dates.
Fix: The run of days already published is left out as a range, which lets the scan skip their files. Dates of the batch's files are read only if published days are concerned, its names and times once for merge and publishing, and the staged table is read with its known schema.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3606 -> 3186 s, shuffle 12.58 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 19.13 -> 12.17 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 17175 -> 15300 s, shuffle 89.12 -> 89.12 GB, spill 8.44 -> 8.23 GB, read 125.31 -> 80.11 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 3871 -> 2973 s, shuffle 10.65 -> 10.65 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 11.26 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -26,7 +26,7 @@ from filingscope.plans.daily import (
     read_published,
     rows_for_days,
 )
-from filingscope.streaming.staging import merge_batch, path_exists, read_staged
+from filingscope.streaming.staging import deliveries_in, merge_batch, path_exists, read_staged
 
 LATE_DAYS = 2
 
@@ -35,10 +35,37 @@ def _dates(rows: DataFrame) -> set[dt.date]:
     return {r[0] for r in rows.select("access_date").distinct().collect() if r[0] is not None}
 
 
-def _dates_of_files(spark: SparkSession, staged_dir: str, files: list[str]) -> set[dt.date]:
-    if not files or not path_exists(spark, staged_dir):
+def _days_of_files(spark: SparkSession, staged_dir: str, files: list[str], days: set[dt.date]) -> set[dt.date]:
+    """Those of ``days`` that the staged lines of ``files`` are dated."""
+    if not files or not days or not path_exists(spark, staged_dir):
         return set()
-    return _dates(read_staged(spark, staged_dir).where(F.col("file_name").isin(files)))
+    staged = read_staged(spark, staged_dir)
+    return _dates(staged.where(F.col("file_name").isin(files) & F.col("access_date").isin(list(days))))
+
+
+def _longest_run(days: set[dt.date]) -> tuple[dt.date, dt.date]:
+    """First and last day of the longest unbroken run in ``days``."""
+    runs: list[list[dt.date]] = []
+    for day in sorted(days):
+        if runs and day - runs[-1][-1] == dt.timedelta(days=1):
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    longest = max(runs, key=len)
+    return longest[0], longest[-1]
+
+
+def _maybe_unpublished(staged: DataFrame, published: set[dt.date], through: dt.date | None) -> DataFrame:
+    """Staged lines up to ``through`` (all when None), without most of those of ``published`` days.
+
+    The days left out are one range, so the scan skips the files of days published long ago.
+    """
+    if through is not None:
+        staged = staged.where(F.col("access_date") <= F.lit(through))
+    if published:
+        first, last = _longest_run(published)
+        staged = staged.where((F.col("access_date") < F.lit(first)) | (F.col("access_date") > F.lit(last)))
+    return staged
 
 
 def publish_complete_days(spark: SparkSession, staged_dir: str, filing_complete: DataFrame,
@@ -49,7 +76,7 @@ def publish_complete_days(spark: SparkSession, staged_dir: str, filing_complete:
     out = output_dir.rstrip("/")
     staged = read_staged(spark, staged_dir)
     published = published_days(spark, out)
-    days = {d for d in _dates(staged) if through is None or d <= through} - published
+    days = _dates(_maybe_unpublished(staged, published, through)) - published
     days |= published & changed
     if not days:
         return []
@@ -66,12 +93,14 @@ def base_table_stream(lines: DataFrame, filing_complete: DataFrame, output_dir:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = batch.agg(F.max("loaded_at")).first()[0]
-        # Dates that the batch's files held before and hold now.
-        files = [r[0] for r in batch.select("file_name").distinct().collect()]
-        changed = _dates_of_files(spark, staged_dir, files)
-        merge_batch(batch, batch_id, staged_dir, checkpoint)
-        changed |= _dates_of_files(spark, staged_dir, files)
+        deliveries = deliveries_in(batch)
+        files = [name for name, _, _ in deliveries]
+        newest = max((last for _, _, last in deliveries if last is not None), default=None)
+        # Published days of which the batch's files held lines before or hold some now.
+        published = published_days(spark, out)
+        changed = _days_of_files(spark, staged_dir, files, published)
+        merge_batch(batch, batch_id, staged_dir, checkpoint, deliveries)
+        changed |= _days_of_files(spark, staged_dir, files, published)
         if newest is not None:
             through = newest.date() - dt.timedelta(days=late_days + 2)
             publish_complete_days(spark, staged_dir, filing_complete, out, through, changed)

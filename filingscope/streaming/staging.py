@@ -107,4 +107,4 @@ def stage_stream(lines: DataFrame, table_dir: str, checkpoint: str,
 
 def read_staged(spark: SparkSession, table_dir: str) -> DataFrame:
     """The staged typed log, in the seventeen columns of the batch staging job."""
-    return spark.read.parquet(table_dir).select(*TYPED_COLUMNS)
+    return spark.read.schema(TYPED_LOG_SCHEMA).parquet(table_dir).select(*TYPED_COLUMNS)
