rerun_daily: append log lines by day without sorting and spilling them

Symptom: Taking new log files into the stored log spilled to disk, and more so the larger the files.
Evidence: Spark's event log over 4.45 million lines with 4 cores and a 2000 MB heap: 255 MB spilled, all in the step that appends typed lines by day. There each task sorted all of its lines by day first, holding up to 268 MB.
Fix: While appending to a partitioned table, a task keeps the files of up to 16 partitions open and writes rows as they come. Rows of further partitions are still sorted. This applies to run_daily, backfill_archives, refresh_base_table and ingest_log_archives too.
Effect: at 1 GB of input CPU 2024 -> 1487 s, shuffle 6.72 -> 6.71 GB, spill 2.62 -> 0.00 GB, read 4.94 -> 4.88 GB, longest task 55 -> 42 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 7339 -> 7260 s, shuffle 41.60 -> 41.52 GB, spill 15.73 -> 0.00 GB, read 30.49 -> 30.05 GB, longest task 56 -> 46 s, peak JVM execution memory of a task 1141 -> 638 MB; with hot keys, at 1 GB of input CPU 1382 -> 1469 s, shuffle 5.17 -> 5.16 GB, spill 2.56 -> 0.00 GB, read 4.26 -> 4.21 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 940 -> 336 MB.

@@ -27,12 +27,28 @@ def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+# So many partitions' files a task keeps open while it appends rows.
+OPEN_PARTITIONS = 16
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the Parquet table at ``path``."""
+    """Append ``df`` to the Parquet table at ``path``.
+
+    Spark would have each task sort its rows by partition first, for which it
+    must hold or spill all of them.  With a few files open at once, rows are
+    written as they come; only those of further partitions are sorted.
+    """
     writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    former = conf.get(name)
+    conf.set(name, str(OPEN_PARTITIONS))
+    try:
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(name, former)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], form: str = "parquet",
